@@ -44,18 +44,8 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def _is_integer_type(type_name: Column) -> Column:
-    scale0_wide = type_name.rlike(r"^DECIMAL\((19|[2-9][0-9]|[1-9][0-9]{2,}),0\)$")
-    return type_name.isin(*_INTEGER_TYPES) | scale0_wide
-
-
-def _id_text(v: Column) -> tuple[Column, Column]:
-    """(text, type_ok) for an id field held as VARIANT."""
-    t = F.schema_of_variant(v)
-    ok = v.isNull() | t.isin("STRING", "VOID") | _is_integer_type(t)
-    text = F.when(t == "STRING", F.variant_get(v, "$", "string")).when(
-        _is_integer_type(t), F.variant_get(v, "$", "decimal(38,0)").cast("string")
-    )
-    return text, ok
+    wide_integer = type_name.startswith("DECIMAL(") & type_name.rlike(r"^DECIMAL\((19|[2-9][0-9]|[1-9][0-9]{2,}),0\)$")
+    return type_name.isin(*_INTEGER_TYPES) | wide_integer
 
 
 def decode_txn_json(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -66,16 +56,24 @@ def decode_txn_json(df: DataFrame, value_col: str = "value", keep: list[str] | N
     keep = df.columns if keep is None else keep
     parsed = F.from_json(F.col(value_col), _PARSE_SCHEMA, _PARSE_OPTIONS)
     staged = df.select(*keep, parsed.alias("_j"), F.col(value_col).isNull().alias("_vnull"))
-    texts = {}
+    # The JSON type of each variant field, computed once per record.
+    typed = staged.select(
+        *keep,
+        "_j",
+        "_vnull",
+        *[F.schema_of_variant(F.col(f"_j.{name}")).alias(f"_t_{name}") for name in _ID_FIELDS + ["transaction_dt"]],
+    )
     oks = []
+    texts = {}
     for name in _ID_FIELDS:
-        text, ok = _id_text(F.col(f"_j.{name}"))
-        texts[name] = text
-        oks.append(ok)
-    dt = F.col("_j.transaction_dt")
-    dt_type = F.schema_of_variant(dt)
-    oks.append(dt.isNull() | dt_type.isin("STRING", "VOID"))
-    texts["transaction_dt"] = F.when(dt_type == "STRING", F.variant_get(dt, "$", "string"))
+        t = F.col(f"_t_{name}")
+        is_text = t == "STRING"
+        is_int = _is_integer_type(t)
+        oks.append(t.isNull() | (t == "VOID") | is_text | is_int)
+        texts[name] = F.when(is_text | is_int, F.col(f"_j.{name}").cast("string"))
+    t_dt = F.col("_t_transaction_dt")
+    oks.append(t_dt.isNull() | t_dt.isin("STRING", "VOID"))
+    texts["transaction_dt"] = F.when(t_dt == "STRING", F.col("_j.transaction_dt").cast("string"))
     texts["amount"] = F.col("_j.amount")
 
     all_ok = oks[0]
@@ -87,12 +85,12 @@ def decode_txn_json(df: DataFrame, value_col: str = "value", keep: list[str] | N
         | F.col("_j._corrupt_record").isNotNull()
         | ~F.coalesce(all_ok, F.lit(False))
     )
-    staged = staged.withColumn("malformed", malformed)
+    flagged = typed.withColumn("malformed", malformed)
     out = [F.col(c) for c in keep]
     for name in TXN_FIELDS:
         out.append(F.when(~F.col("malformed"), texts[name]).alias(name))
     out.append(F.col("malformed"))
-    return staged.select(*out)
+    return flagged.select(*out)
 
 
 def encode_txn_json() -> Column:

@@ -35,14 +35,42 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardscreen.functions.geo import KM_PER_DEGREE
-from cardscreen.operators.rules import position_free_reason, screening_frame, status_of
+from cardscreen.operators.rules import position_free_reason, screening_frame
 from cardscreen.session import checkpoint_root, ship_package
-from cardscreen.settings import DEFAULT_SETTINGS, FRAUDULENT, GENUINE, NO_HISTORY, OK, SPEED, ScreeningSettings
+from cardscreen.settings import (
+    BAD_TIMESTAMP,
+    DEFAULT_SETTINGS,
+    FRAUDULENT,
+    GENUINE,
+    LOW_SCORE,
+    MALFORMED,
+    MISSING_SCORE,
+    NO_HISTORY,
+    OK,
+    SPEED,
+    UNKNOWN_CARD,
+    UNKNOWN_POSTCODE,
+    ScreeningSettings,
+)
+
+# Verdict of each reason.
+STATUS_OF = {
+    MALFORMED: None,
+    UNKNOWN_CARD: GENUINE,
+    MISSING_SCORE: None,
+    LOW_SCORE: FRAUDULENT,
+    UNKNOWN_POSTCODE: None,
+    BAD_TIMESTAMP: None,
+    NO_HISTORY: GENUINE,
+    SPEED: FRAUDULENT,
+    OK: GENUINE,
+}
 
 SORT_COLUMNS = ["card_id", "kafka_ts", "topic", "kafka_partition", "kafka_offset"]
 
@@ -66,6 +94,7 @@ FOLD_INPUT = [
     "prev_lat",
     "prev_lon",
     "last_epoch_s",
+    "_pre",
 ]
 
 SCORED_SCHEMA = T.StructType(
@@ -166,6 +195,7 @@ def fold_batches(
         pcs = col(idx["postcode"]).to_pylist()
         dts = col(idx["transaction_dt"]).to_pylist()
         seed_cols = [col(idx[c]).to_pylist() for c in ("prev_lat", "prev_lon", "last_epoch_s", "last_postcode", "last_transaction_dt")]
+        decided = col(idx["_pre"]).to_pylist()
         reasons = [None] * n
         kms = [None] * n
         elapsed = [None] * n
@@ -180,6 +210,12 @@ def fold_batches(
                 position = entries.get(key)
                 if position is None:
                     position = seed_position(*(c[i] for c in seed_cols))
+            if decided[i] is not None:
+                # Decided without the position: the lookup's position is reported, nothing moves.
+                reasons[i] = decided[i]
+                prev_pc[i] = seed_cols[3][i]
+                prev_dt[i] = seed_cols[4][i]
+                continue
             prev_pc[i] = position[4]
             prev_dt[i] = position[5]
             epoch = epochs[i]
@@ -191,7 +227,7 @@ def fold_batches(
                 position = (True, lats[i], lons[i], epoch, pcs[i], dts[i])
         if emit_rows:
             computed = {
-                "status": pa.array([FRAUDULENT if r == SPEED else GENUINE for r in reasons], pa.string()),
+                "status": pa.array([STATUS_OF[r] for r in reasons], pa.string()),
                 "reason": pa.array(reasons, pa.string()),
                 "prev_postcode": pa.array(prev_pc, pa.string()),
                 "prev_transaction_dt": pa.array(prev_dt, pa.string()),
@@ -220,6 +256,8 @@ def fold_batches(
 
 
 def _fold(df: DataFrame, entries: dict, settings: ScreeningSettings, emit_rows: bool) -> DataFrame:
+    ship_package(df.sparkSession)
+
     def run(batches):
         return fold_batches(batches, entries, settings, emit_rows)
 
@@ -236,7 +274,11 @@ def _boundary_entries(ranged: DataFrame, settings: ScreeningSettings) -> dict:
     order = F.struct(*[F.col(c) for c in SORT_COLUMNS])
     bounds = (
         ranged.groupBy("_chunk")
-        .agg(F.min("card_id").alias("first"), F.max("card_id").alias("last"), F.max_by(last_row, order).alias("tail"))
+        .agg(
+            F.min("card_id").alias("first"),
+            F.max("card_id").alias("last"),
+            F.max_by(last_row, F.when(F.col("_pre").isNull(), order)).alias("tail"),
+        )
         .collect()
     )
     bounds.sort(key=lambda r: r["_chunk"])
@@ -246,7 +288,8 @@ def _boundary_entries(ranged: DataFrame, settings: ScreeningSettings) -> dict:
     for before, after in zip(bounds, bounds[1:]):
         if before["last"] == after["first"]:
             previous_segment[(after["_chunk"], after["first"])] = (before["_chunk"], before["last"])
-            guesses[(after["_chunk"], after["first"])] = _position_of_row(before["tail"])
+            if before["tail"] is not None:
+                guesses[(after["_chunk"], after["first"])] = _position_of_row(before["tail"])
     if not previous_segment:
         return {}
     spanning = sorted({card for _, card in previous_segment})
@@ -276,46 +319,34 @@ def _boundary_entries(ranged: DataFrame, settings: ScreeningSettings) -> dict:
             return entries
 
 
-def fold_in_arrival_order(fold_rows: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Scored rows of transactions that reach the position check, folded per card in arrival order."""
-    spark = fold_rows.sparkSession
+def fold_in_arrival_order(screen: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Scored rows of a screening frame that carries ``_pre`` (the position-free reason or NULL).
+
+    All rows are range-partitioned and checkpointed once, so the upstream
+    plan (decode, lookup and postcode joins) runs a single time; rows with
+    a position-free reason pass through the fold untouched.
+    """
+    spark = screen.sparkSession
     checkpoint_root(spark)
-    ship_package(spark)
-    ranged = (
-        fold_rows.select(*FOLD_INPUT)
-        .repartitionByRange(*SORT_COLUMNS)
-        .sortWithinPartitions(*SORT_COLUMNS)
-        .withColumn("_chunk", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    # Range partitioning samples its input in a job of its own; keep the
+    # screened rows so that the upstream plan is not evaluated twice.
+    upstream = screen.select(*FOLD_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (
+            upstream.repartitionByRange(*SORT_COLUMNS)
+            .sortWithinPartitions(*SORT_COLUMNS)
+            .withColumn("_chunk", F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
+    finally:
+        upstream.unpersist()
     entries = _boundary_entries(ranged, settings)
     return _fold(ranged, entries, settings, emit_rows=True)
 
 
 def score_screen(screen: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Scored rows (internal columns) of a screening frame."""
-    pre = screen.withColumn("_pre", position_free_reason(settings))
-    decided = pre.where(F.col("_pre").isNotNull()).select(
-        "topic",
-        "kafka_partition",
-        "kafka_offset",
-        "kafka_ts",
-        "card_id",
-        "member_id",
-        "amount",
-        "pos_id",
-        "postcode",
-        "transaction_dt",
-        "ucl",
-        status_of(F.col("_pre")).alias("status"),
-        F.col("_pre").alias("reason"),
-        F.col("last_postcode").alias("prev_postcode"),
-        F.col("last_transaction_dt").alias("prev_transaction_dt"),
-        F.lit(None).cast("double").alias("km"),
-        F.lit(None).cast("bigint").alias("elapsed_s"),
-    )
-    folded = fold_in_arrival_order(pre.where(F.col("_pre").isNull()), settings)
-    return decided.unionByName(folded)
+    return fold_in_arrival_order(screen.withColumn("_pre", position_free_reason(settings)), settings)
 
 
 def score_backlog(

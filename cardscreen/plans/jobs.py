@@ -23,7 +23,7 @@ from cardscreen.session import scratch_path
 from cardscreen.settings import DEFAULT_SETTINGS, ScreeningSettings
 from cardscreen.sinks import outputs
 from cardscreen.sources.postcodes import dedup_postcodes, parse_postcode_lines, postcode_coordinates
-from cardscreen.sources.tables import read_table
+from cardscreen.sources.tables import read_table, spread_small_scan
 
 KEY_COLUMNS = ["topic", "kafka_partition", "kafka_offset"]
 MOD60 = DEFAULT_SETTINGS.with_elapsed("mod60")
@@ -33,11 +33,11 @@ MOD60 = DEFAULT_SETTINGS.with_elapsed("mod60")
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "txn_history")
+    return spread_small_scan(read_table(spark, folder, "txn_history"))
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "txn_messages")
+    return spread_small_scan(read_table(spark, folder, "txn_messages"))
 
 
 def cards(spark: SparkSession, folder: str) -> DataFrame:

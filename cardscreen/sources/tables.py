@@ -21,3 +21,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name not in TABLES:
         raise KeyError(f"unknown table {name!r}; known: {sorted(TABLES)}")
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the cluster has cores.
+
+    A large table arrives in many files and splits, and this is a no-op;
+    a table stored as a single row group would otherwise be decoded and
+    filtered by one task.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -24,10 +24,12 @@ so a micro-batch retried after a failure leaves one copy.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,11 +37,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
 from cardscreen.operators import lookup as lk
-from cardscreen.operators.rules import position_free_reason, screening_frame, status_of
-from cardscreen.operators.scoring import FOLD_INPUT, SCORED_INTERNAL, SCORED_SCHEMA, seed_position, step
+from cardscreen.operators.rules import position_free_reason, screening_frame
+from cardscreen.operators.scoring import SCORED_INTERNAL, SCORED_SCHEMA, STATUS_OF, seed_position, step
 from cardscreen.schemas import LOOKUP, SCORED_COLUMNS
 from cardscreen.session import checkpoint_root, ship_package
-from cardscreen.settings import ARRIVAL_ORDER, DEFAULT_SETTINGS, FRAUDULENT, GENUINE, SPEED, ScreeningSettings
+from cardscreen.settings import (
+    BAD_TIMESTAMP,
+    DEFAULT_SETTINGS,
+    LOW_SCORE,
+    MALFORMED,
+    MISSING_SCORE,
+    UNKNOWN_CARD,
+    UNKNOWN_POSTCODE,
+    ScreeningSettings,
+)
 from cardscreen.sinks.outputs import print_lines, write_batch_folder
 
 STATE_SCHEMA = T.StructType(
@@ -53,10 +64,76 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-# Amounts travel through Python as text so that 64-bit values stay exact.
-_STREAM_FOLD_SCHEMA = T.StructType(
-    [T.StructField(f.name, T.StringType()) if f.name == "amount" else f for f in SCORED_SCHEMA.fields]
+# The fold's input and output per record travel as JSON text: a grouped
+# pandas function pays per column and per group, so three narrow text
+# columns in and two out cost far less than a dozen typed ones.
+_ROW_FIELDS = [
+    "_order",
+    "_pre",
+    "lat",
+    "lon",
+    "epoch_s",
+    "postcode",
+    "transaction_dt",
+    "prev_lat",
+    "prev_lon",
+    "last_epoch_s",
+    "last_postcode",
+    "last_transaction_dt",
+]
+
+_GROUP_OUTPUT = T.StructType([T.StructField("_pass", T.StringType()), T.StructField("_out", T.StringType())])
+
+_OUT_SCHEMA = T.StructType(
+    [
+        T.StructField("status", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("prev_postcode", T.StringType()),
+        T.StructField("prev_transaction_dt", T.StringType()),
+        T.StructField("km", T.DoubleType()),
+        T.StructField("elapsed_s", T.LongType()),
+    ]
+)
+
+# Fields that ride through the fold as one JSON text: pandas conversion
+# costs per column and per group, and a 64-bit amount stays exact in text.
+_PASS_FIELDS = [
+    "topic",
+    "kafka_partition",
+    "kafka_offset",
+    "kafka_ts",
+    "card_id",
+    "member_id",
+    "amount",
+    "pos_id",
+    "postcode",
+    "transaction_dt",
+    "ucl",
+    "last_postcode",
+    "last_transaction_dt",
+]
+_PASS_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("kafka_partition", T.IntegerType()),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("kafka_ts_us", T.LongType()),
+        T.StructField("card_id", T.StringType()),
+        T.StructField("member_id", T.StringType()),
+        T.StructField("amount", T.LongType()),
+        T.StructField("pos_id", T.StringType()),
+        T.StructField("postcode", T.StringType()),
+        T.StructField("transaction_dt", T.StringType()),
+        T.StructField("ucl", T.DoubleType()),
+        T.StructField("last_postcode", T.StringType()),
+        T.StructField("last_transaction_dt", T.StringType()),
+    ]
 )
+_SEED_FIELDS = ["prev_lat", "prev_lon", "last_epoch_s", "last_postcode", "last_transaction_dt"]
+
+# Rows decided without the position are spread over this many groups that hold no state.
+DECIDED_GROUPS = 16
+_DECIDED_PREFIX = "\u0000decided-"
 
 
 def _value(v):
@@ -64,93 +141,121 @@ def _value(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
-        return None
     return v
 
 
 def _fold_group(settings: ScreeningSettings):
     max_speed = float(settings.max_speed_kmps)
     mod60 = settings.elapsed_mode == "mod60"
+    dumps = json.dumps
+    loads = json.loads
 
     def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
+        passes = []
+        rows = []
+        for pdf in pdfs:
+            passes.extend(pdf["_pass"].tolist())
+            rows.extend(loads(r) for r in pdf["_row"].tolist())
+        if not rows:
+            return
+        outs = [None] * len(rows)
+        if key[0].startswith(_DECIDED_PREFIX):
+            for i, r in enumerate(rows):
+                outs[i] = dumps({"status": STATUS_OF[r["_pre"]], "reason": r["_pre"]})
+            yield pd.DataFrame({"_pass": passes, "_out": outs})
             return
-        pdf = pdf.sort_values(list(ARRIVAL_ORDER), kind="stable").reset_index(drop=True)
+        order = sorted(range(len(rows)), key=lambda i: rows[i]["_order"])
         if state.exists:
             s = state.get
             position = (bool(s[0]), _value(s[1]), _value(s[2]), None if _value(s[3]) is None else int(s[3]), s[4], s[5])
         else:
-            first = pdf.iloc[0]
-            epoch = _value(first["last_epoch_s"])
-            position = seed_position(
-                _value(first["prev_lat"]),
-                _value(first["prev_lon"]),
-                None if epoch is None else int(epoch),
-                _value(first["last_postcode"]),
-                _value(first["last_transaction_dt"]),
+            first = rows[order[0]]
+            position = seed_position(*(first.get(f) for f in _SEED_FIELDS))
+        for i in order:
+            r = rows[i]
+            prev_pc, prev_dt = position[4], position[5]
+            epoch = r["epoch_s"]
+            reason, km, gap, advances = step(position, r["lat"], r["lon"], epoch, max_speed, mod60)
+            outs[i] = dumps(
+                {
+                    "status": STATUS_OF[reason],
+                    "reason": reason,
+                    "prev_postcode": prev_pc,
+                    "prev_transaction_dt": prev_dt,
+                    "km": km,
+                    "elapsed_s": gap,
+                }
             )
-        n = len(pdf)
-        reasons, kms, gaps, prev_pc, prev_dt = [None] * n, [None] * n, [None] * n, [None] * n, [None] * n
-        lats, lons = pdf["lat"].tolist(), pdf["lon"].tolist()
-        epochs = [int(e) for e in pdf["epoch_s"].tolist()]
-        pcs, dts = pdf["postcode"].tolist(), pdf["transaction_dt"].tolist()
-        for i in range(n):
-            prev_pc[i], prev_dt[i] = position[4], position[5]
-            reason, km, gap, advances = step(position, lats[i], lons[i], epochs[i], max_speed, mod60)
-            reasons[i], kms[i], gaps[i] = reason, km, gap
             if advances:
-                position = (True, lats[i], lons[i], epochs[i], pcs[i], dts[i])
+                position = (True, r["lat"], r["lon"], epoch, r["postcode"], r["transaction_dt"])
         state.update(position)
-        out = pdf[[c for c in SCORED_INTERNAL if c in pdf.columns]].copy()
-        out["status"] = [FRAUDULENT if r == SPEED else GENUINE for r in reasons]
-        out["reason"] = reasons
-        out["prev_postcode"] = prev_pc
-        out["prev_transaction_dt"] = prev_dt
-        out["km"] = pd.array(kms, dtype="Float64")
-        out["elapsed_s"] = pd.array(gaps, dtype="Int64")
-        yield out[SCORED_INTERNAL]
+        yield pd.DataFrame({"_pass": passes, "_out": outs})
 
     return run
 
 
+def _pass_field(name: str) -> F.Column:
+    # Broker time travels as microseconds: JSON timestamps keep only milliseconds.
+    if name == "kafka_ts":
+        return F.unix_micros("kafka_ts").alias("kafka_ts_us")
+    return F.col(name)
+
+
+def _unpacked(name: str) -> F.Column:
+    if name == "kafka_ts":
+        return F.timestamp_micros(F.col("_p.kafka_ts_us")).alias("kafka_ts")
+    return F.col(f"_p.{name}").alias(name)
+
+
+def _arrival_text() -> F.Column:
+    """Arrival order as one text that sorts like (kafka_ts, topic, kafka_partition, kafka_offset)."""
+    return F.concat(
+        F.lpad(F.unix_micros("kafka_ts").cast("string"), 20, "0"),
+        F.lit("|"),
+        F.col("topic"),
+        F.lit("|"),
+        F.lpad(F.col("kafka_partition").cast("string"), 11, "0"),
+        F.lit("|"),
+        F.lpad(F.col("kafka_offset").cast("string"), 20, "0"),
+    )
+
+
 def score_stream(
     records: DataFrame,
     lookup: DataFrame,
     coordinates: DataFrame,
     settings: ScreeningSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Streaming scored rows (internal columns) of a stream of broker records."""
+    """Streaming scored rows (internal columns) of a stream of broker records.
+
+    One stateful operator sees every record once: rows whose verdict needs
+    the position are grouped by card, the others by a small salt and pass
+    straight through, so the source is read and decoded once per batch.
+    """
     ship_package(records.sparkSession)
     pre = screening_frame(records, lookup, coordinates, settings).withColumn("_pre", position_free_reason(settings))
-    decided = pre.where(F.col("_pre").isNotNull()).select(
-        "topic",
-        "kafka_partition",
-        "kafka_offset",
-        "kafka_ts",
-        "card_id",
-        "member_id",
-        "amount",
-        "pos_id",
-        "postcode",
-        "transaction_dt",
-        "ucl",
-        status_of(F.col("_pre")).alias("status"),
-        F.col("_pre").alias("reason"),
-        F.col("last_postcode").alias("prev_postcode"),
-        F.col("last_transaction_dt").alias("prev_transaction_dt"),
-        F.lit(None).cast("double").alias("km"),
-        F.lit(None).cast("bigint").alias("elapsed_s"),
+    key = F.when(F.col("_pre").isNull(), F.col("card_id")).otherwise(
+        F.concat(F.lit(_DECIDED_PREFIX), (F.abs(F.col("kafka_offset")) % DECIDED_GROUPS).cast("string"))
     )
-    fold_in = pre.where(F.col("_pre").isNull()).select(
-        *[F.col(c).cast("string").alias(c) if c == "amount" else F.col(c) for c in FOLD_INPUT]
+    grouped_in = pre.withColumn("_order", _arrival_text()).select(
+        key.alias("_key"),
+        F.to_json(F.struct(*[F.col(c) for c in _ROW_FIELDS]), {"ignoreNullFields": "false"}).alias("_row"),
+        F.to_json(F.struct(*[_pass_field(c) for c in _PASS_FIELDS]), {"ignoreNullFields": "false"}).alias("_pass"),
     )
-    folded = fold_in.groupBy("card_id").applyInPandasWithState(
-        _fold_group(settings), _STREAM_FOLD_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"
+    folded = grouped_in.groupBy("_key").applyInPandasWithState(
+        _fold_group(settings), _GROUP_OUTPUT, STATE_SCHEMA, "append", "NoTimeout"
     )
-    folded = folded.withColumn("amount", F.col("amount").cast("bigint"))
-    return decided.unionByName(folded)
+    unpacked = folded.select(F.from_json("_pass", _PASS_SCHEMA).alias("_p"), F.from_json("_out", _OUT_SCHEMA).alias("_o"))
+    decided = F.col("_o.reason").isin(MALFORMED, UNKNOWN_CARD, MISSING_SCORE, LOW_SCORE, UNKNOWN_POSTCODE, BAD_TIMESTAMP)
+    return unpacked.select(
+        *[_unpacked(c) for c in SCORED_INTERNAL if c in _PASS_FIELDS],
+        F.col("_o.status").alias("status"),
+        F.col("_o.reason").alias("reason"),
+        F.when(decided, F.col("_p.last_postcode")).otherwise(F.col("_o.prev_postcode")).alias("prev_postcode"),
+        F.when(decided, F.col("_p.last_transaction_dt")).otherwise(F.col("_o.prev_transaction_dt")).alias("prev_transaction_dt"),
+        F.col("_o.km").alias("km"),
+        F.col("_o.elapsed_s").alias("elapsed_s"),
+    ).select(*SCORED_INTERNAL)
 
 
 class BatchFanOut:
@@ -194,8 +299,18 @@ def start_scoring_stream(
     print_console: bool = True,
     on_batch=None,
     query_name: str | None = None,
+    cache_static: bool = True,
 ) -> StreamingQuery:
-    """Start the scoring stream; resumes from ``checkpoint`` when it already holds progress."""
+    """Start the scoring stream; resumes from ``checkpoint`` when it already holds progress.
+
+    The lookup snapshot and the postcode dimension are static for the life
+    of the query; with ``cache_static`` they are persisted so that each
+    micro-batch joins against cached rows instead of re-reading and
+    re-deriving them.
+    """
+    if cache_static:
+        lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+        coordinates = coordinates.persist(StorageLevel.MEMORY_AND_DISK)
     scored = score_stream(records, lookup, coordinates, settings)
     writer = scored.writeStream.foreachBatch(BatchFanOut(output_root, print_console, on_batch)).option(
         "checkpointLocation", checkpoint
