@@ -211,5 +211,5 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
         if status.isDirectory() and p.getName().startswith("snapshot-") and fs.exists(
             jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
         ):
-            names.append(p.toString())
-    return max(names) if names else None
+            names.append(p.getName())
+    return f"{root.rstrip('/')}/{max(names)}" if names else None

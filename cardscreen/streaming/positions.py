@@ -50,7 +50,7 @@ def _list_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
         p = status.getPath()
         name = p.getName()
         if status.isDirectory() and name.startswith("snapshot-b") and fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            found.append((int(name.split("-")[1][1:]), p.toString()))
+            found.append((int(name.split("-")[1][1:]), f"{root.rstrip('/')}/{name}"))
     return sorted(found)
 
 
