@@ -29,6 +29,9 @@ from cardscreen.settings import ARRIVAL_ORDER, GENUINE
 
 _TYPES = {f.name: f.dataType for f in LOOKUP.fields}
 
+# Optional lookup column naming the profile publish that last set a card's position.
+PROFILE_VERSION = "profile_version"
+
 
 def _typed_null(name: str) -> Column:
     return F.lit(None).cast(_TYPES[name]).alias(name)
@@ -126,6 +129,28 @@ def publish_profile(lookup: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
+def stamp_profile_version(lookup: DataFrame, profile: DataFrame, version: str) -> DataFrame:
+    """Publish ``profile`` into ``lookup`` and mark the cards it touched with ``version``.
+
+    A running scoring stream compares this mark with the one its state was
+    seeded from and reseeds a card whose profile was republished.
+    """
+    published = publish_profile(lookup.select(*LOOKUP_COLUMNS), profile)
+    touched = profile.select(F.col("card_id").alias("_tc"), F.lit(version).alias("_tv"))
+    previous = (
+        lookup.select(F.col("card_id").alias("_pc"), F.col(PROFILE_VERSION).alias("_pv"))
+        if PROFILE_VERSION in lookup.columns
+        else None
+    )
+    out = published.join(touched, published["card_id"] == touched["_tc"], "left")
+    if previous is not None:
+        out = out.join(previous, out["card_id"] == previous["_pc"], "left")
+        version_col = F.coalesce(F.col("_tv"), F.col("_pv"))
+    else:
+        version_col = F.col("_tv")
+    return out.select(*LOOKUP_COLUMNS, version_col.alias(PROFILE_VERSION))
+
+
 def _arrival_struct() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 

@@ -59,8 +59,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def enrich(decoded: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Attach each transaction's lookup record (NULLs for unknown or NULL card ids)."""
-    rec = lookup.select(*LOOKUP_COLUMNS)
+    """Attach each transaction's lookup record (NULLs for unknown or NULL card ids).
+
+    Lookup columns beyond the standard ones (such as a profile version) ride along.
+    """
+    rec = lookup.select(*LOOKUP_COLUMNS, *[c for c in lookup.columns if c not in LOOKUP_COLUMNS])
     return decoded.join(rec, "card_id", "left")
 
 

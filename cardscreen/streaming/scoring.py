@@ -39,7 +39,8 @@ from pyspark.sql.streaming.state import GroupState
 from cardscreen.operators import lookup as lk
 from cardscreen.operators.rules import position_free_reason, screening_frame
 from cardscreen.operators.scoring import SCORED_INTERNAL, SCORED_SCHEMA, STATUS_OF, seed_position, step
-from cardscreen.schemas import LOOKUP, SCORED_COLUMNS
+from cardscreen.operators.lookup import PROFILE_VERSION
+from cardscreen.schemas import LOOKUP, LOOKUP_COLUMNS, SCORED_COLUMNS
 from cardscreen.session import checkpoint_root, ship_package
 from cardscreen.settings import (
     BAD_TIMESTAMP,
@@ -61,6 +62,7 @@ STATE_SCHEMA = T.StructType(
         T.StructField("epoch_s", T.LongType()),
         T.StructField("postcode", T.StringType()),
         T.StructField("transaction_dt", T.StringType()),
+        T.StructField("profile_version", T.StringType()),
     ]
 )
 
@@ -80,6 +82,7 @@ _ROW_FIELDS = [
     "last_epoch_s",
     "last_postcode",
     "last_transaction_dt",
+    "_version",
 ]
 
 _GROUP_OUTPUT = T.StructType([T.StructField("_pass", T.StringType()), T.StructField("_out", T.StringType())])
@@ -165,11 +168,13 @@ def _fold_group(settings: ScreeningSettings):
             yield pd.DataFrame({"_pass": passes, "_out": outs})
             return
         order = sorted(range(len(rows)), key=lambda i: rows[i]["_order"])
-        if state.exists:
+        first = rows[order[0]]
+        version = first.get("_version")
+        if state.exists and (version is None or state.get[6] == version):
             s = state.get
             position = (bool(s[0]), _value(s[1]), _value(s[2]), None if _value(s[3]) is None else int(s[3]), s[4], s[5])
         else:
-            first = rows[order[0]]
+            # A new card, or a card whose profile was republished since its state was seeded.
             position = seed_position(*(first.get(f) for f in _SEED_FIELDS))
         for i in order:
             r = rows[i]
@@ -188,7 +193,7 @@ def _fold_group(settings: ScreeningSettings):
             )
             if advances:
                 position = (True, r["lat"], r["lon"], epoch, r["postcode"], r["transaction_dt"])
-        state.update(position)
+        state.update(position + (version,))
         yield pd.DataFrame({"_pass": passes, "_out": outs})
 
     return run
@@ -233,7 +238,12 @@ def score_stream(
     straight through, so the source is read and decoded once per batch.
     """
     ship_package(records.sparkSession)
-    pre = screening_frame(records, lookup, coordinates, settings).withColumn("_pre", position_free_reason(settings))
+    if PROFILE_VERSION in lookup.columns:
+        lookup = lookup.withColumn("_version", F.col(PROFILE_VERSION).cast("string"))
+    else:
+        lookup = lookup.withColumn("_version", F.lit(None).cast("string"))
+    screen = screening_frame(records, lookup.select(*LOOKUP_COLUMNS, "_version"), coordinates, settings)
+    pre = screen.withColumn("_pre", position_free_reason(settings))
     key = F.when(F.col("_pre").isNull(), F.col("card_id")).otherwise(
         F.concat(F.lit(_DECIDED_PREFIX), (F.abs(F.col("kafka_offset")) % DECIDED_GROUPS).cast("string"))
     )

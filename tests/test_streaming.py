@@ -90,3 +90,29 @@ def test_published_positions(spark, tmp_path):
     expected_seen = sorted(tuple(r) for r in card_last_seen(batch_scored).collect())
     assert sorted(tuple(r) for r in seen_pub.latest(spark).collect()) == expected_seen
     assert read_scored(spark, out).count() == messages.count()
+
+
+def test_republished_profile_reseeds_card(spark, tmp_path):
+    from cardscreen.operators.lookup import PROFILE_VERSION, stamp_profile_version
+
+    # One made-up card: seeded at A, then A 10 s later; the second half comes after a refresh.
+    cases = [("reseed", 500, ("A", 0), [("A", 10), ("C", 30)], ["ok", "ok"], ["ok", "ok"])]
+    messages, lookup, coords = fixtures.scoring_inputs(spark, cases)
+    v1 = lookup.withColumn(PROFILE_VERSION, F.lit("v1"))
+    profile = spark.createDataFrame(
+        [(fixtures.card_of(0), 1.0, fixtures.code("C"), fixtures.time_text(20))],
+        "card_id string, ucl double, postcode string, transaction_dt string",
+    )
+    results = {}
+    for label, version in (("same", "v1"), ("new", "v2")):
+        folder = str(tmp_path / label / "in")
+        nxt = _stage(messages.where(F.col("kafka_offset") == 0), folder, 1)
+        out, ckpt = str(tmp_path / label / "out"), str(tmp_path / label / "ckpt")
+        _run(spark, folder, v1, coords, out, ckpt)
+        republished = stamp_profile_version(v1, profile, version)
+        _stage(messages.where(F.col("kafka_offset") == 1), folder, 1, start=nxt)
+        _run(spark, folder, republished, coords, out, ckpt)
+        results[label] = {r["kafka_offset"]: r["reason"] for r in read_scored_view(spark, out).collect()}
+    # Same version: the state wins and C is too far from A.  New version: reseeded at C.
+    assert results["same"] == {0: "ok", 1: "speed"}
+    assert results["new"] == {0: "ok", 1: "ok"}
