@@ -63,3 +63,18 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     expected = _duck(odd).execute(sql).fetchall()
     got = getattr(jobs, name)(spark, odd).collect()
     assert_same_rows(got, expected, tol=CHECKED[name] or 1e-9, columns=name)
+
+
+def test_recency_rank_with_busy_card_split(spark, sf01):
+    """The busiest card spans many range partitions; ranks must still match."""
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    old_coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = jobs.txn_recency_rank(spark, sf01).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old_coalesce)
+    expected = _duck(sf01).execute(reference_sql()["txn_recency_rank"]).fetchall()
+    assert_same_rows(got, expected)
