@@ -96,9 +96,14 @@ def txn_recency_rank(history: DataFrame, settings: ScreeningSettings = DEFAULT_S
 
 
 def _recent_with_epoch(history: DataFrame, settings: ScreeningSettings) -> DataFrame:
-    ranked = _dated_genuine(history, settings).withColumn("rank", F.rank().over(_recency_window()))
+    # Undated rows sort after every dated row of their card, so they never
+    # change a dated row's rank; dropping them above the window parses each
+    # time text once instead of once in a filter and again in the projection.
+    genuine = genuine_history_filter(history).withColumn("epoch_s", epoch_seconds(F.col("transaction_dt"), settings))
+    window = Window.partitionBy("card_id").orderBy(F.col("epoch_s").desc_nulls_last())
+    ranked = genuine.withColumn("rank", F.rank().over(window))
     # A rank filter right above the window lets Spark trim per card before the shuffle.
-    return ranked.where(F.col("rank") <= settings.max_rank)
+    return ranked.where((F.col("rank") <= settings.max_rank) & F.col("epoch_s").isNotNull())
 
 
 def recent_genuine_topk(history: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -108,8 +113,8 @@ def recent_genuine_topk(history: DataFrame, settings: ScreeningSettings = DEFAUL
 
 def latest_genuine_txn(history: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each card's rank-1 rows: all rows at its newest second."""
-    ranked = _dated_genuine(history, settings).withColumn("rank", F.rank().over(_recency_window()))
-    return ranked.where(F.col("rank") == 1).select(*RANKED_COLUMNS)
+    recent = _recent_with_epoch(history, settings)
+    return recent.where(F.col("rank") == 1).select(*RANKED_COLUMNS)
 
 
 def amount_stats(recent: DataFrame) -> DataFrame:
