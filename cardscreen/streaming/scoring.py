@@ -310,6 +310,7 @@ def start_scoring_stream(
     on_batch=None,
     query_name: str | None = None,
     cache_static: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the scoring stream; resumes from ``checkpoint`` when it already holds progress.
 
@@ -317,6 +318,10 @@ def start_scoring_stream(
     of the query; with ``cache_static`` they are persisted so that each
     micro-batch joins against cached rows instead of re-reading and
     re-deriving them.
+
+    ``state_partitions`` sets the number of state partitions of a new
+    checkpoint (Spark takes it from ``spark.sql.shuffle.partitions`` when the
+    query first starts and keeps it in the checkpoint afterwards).
     """
     if cache_static:
         lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
@@ -331,7 +336,15 @@ def start_scoring_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = records.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def read_scored(spark: SparkSession, output_root: str) -> DataFrame:
