@@ -54,10 +54,6 @@ def _dated_genuine(history: DataFrame, settings: ScreeningSettings) -> DataFrame
     return g.where(F.col("epoch_s").isNotNull())
 
 
-def _recency_window():
-    return Window.partitionBy("card_id").orderBy(F.col("epoch_s").desc())
-
-
 def txn_recency_rank(history: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every genuine, dated history row with its rank, newest first (ties share a rank).
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions.jsoncodec import decode_txn_json
 from cardscreen.schemas import SCORED_COLUMNS
-from cardscreen.settings import NO_HISTORY, OK, SPEED
+from cardscreen.settings import OK, SPEED
 
 KEY_COLUMNS = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -58,11 +58,6 @@ def late_events(scored: DataFrame) -> DataFrame:
     )
 
 
-def position_checked(scored: DataFrame) -> DataFrame:
-    """Transactions whose verdict depended on the card's position."""
-    return scored.where(F.col("reason").isin(SPEED, OK, NO_HISTORY))
-
-
 def unknown_postcode_report(decoded: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Per postcode without coordinates: records (redeliveries included) and distinct cards."""
     used = decoded.where(~F.col("malformed") & F.col("postcode").isNotNull()).select("postcode", "card_id")

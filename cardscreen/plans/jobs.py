@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardscreen.functions.jsoncodec import decode_txn_json
-from cardscreen.functions.timeparse import epoch_seconds, parse_txn_time
+from cardscreen.functions.timeparse import parse_txn_time
 from cardscreen.operators import lookup as lk
 from cardscreen.operators import profile as pf
 from cardscreen.operators import reports as rp

@@ -36,12 +36,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
-from cardscreen.operators import lookup as lk
 from cardscreen.operators.rules import position_free_reason, screening_frame
 from cardscreen.operators.scoring import SCORED_INTERNAL, SCORED_SCHEMA, STATUS_OF, seed_position, step
 from cardscreen.operators.lookup import PROFILE_VERSION
 from cardscreen.schemas import LOOKUP, LOOKUP_COLUMNS, SCORED_COLUMNS
-from cardscreen.session import checkpoint_root, ship_package
+from cardscreen.session import ship_package
 from cardscreen.settings import (
     BAD_TIMESTAMP,
     DEFAULT_SETTINGS,
@@ -354,19 +353,3 @@ def read_scored(spark: SparkSession, output_root: str) -> DataFrame:
 
 def read_scored_view(spark: SparkSession, output_root: str) -> DataFrame:
     return read_scored(spark, output_root).select(*SCORED_COLUMNS)
-
-
-def publish_advanced_lookup(spark: SparkSession, base_lookup_path: str, output_root: str, snapshot_root: str) -> str:
-    """Publish the base lookup advanced by every scored batch so far, as a new snapshot."""
-    base = lk.read_snapshot(spark, base_lookup_path, LOOKUP)
-    advanced = lk.advance_lookup(base, read_scored(spark, output_root))
-    return lk.write_snapshot(advanced, snapshot_root)
-
-
-def last_seen_so_far(spark: SparkSession, output_root: str) -> DataFrame:
-    """One row per card: its last-arrived position among scored rows with a verdict."""
-    return lk.card_last_seen(read_scored(spark, output_root))
-
-
-def default_checkpoint(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark)}/{name}"
