@@ -36,10 +36,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
+from cardscreen.operators.lookup import PROFILE_VERSION
 from cardscreen.operators.rules import position_free_reason, screening_frame
 from cardscreen.operators.scoring import SCORED_INTERNAL, SCORED_SCHEMA, STATUS_OF, seed_position, step
-from cardscreen.operators.lookup import PROFILE_VERSION
-from cardscreen.schemas import LOOKUP, LOOKUP_COLUMNS, SCORED_COLUMNS
+from cardscreen.schemas import LOOKUP_COLUMNS, SCORED_COLUMNS
 from cardscreen.session import ship_package
 from cardscreen.settings import (
     BAD_TIMESTAMP,
