@@ -143,3 +143,52 @@ def test_removing_a_fraudulent_row_changes_no_other_verdict(spark):
     }
     before.pop(fraud[0])
     assert before == after
+
+
+def test_busy_card_with_many_rejections_across_chunks(spark):
+    """One made-up card hops between far-apart postcodes every few seconds, so many
+    rows are rejected and a chunk's last row is often not the position the next
+    chunk starts from; the fold must still equal a plain sequential walk."""
+    import datetime as dt
+    import json
+    import random
+
+    from cardscreen.schemas import LOOKUP, TXN_MESSAGES
+
+    rng = random.Random(7)
+    places = {"10001": (40.0, -75.0), "10002": (40.01, -75.0), "10003": (10.0, -75.0), "10004": (-30.0, 140.0)}
+    base = dt.datetime(2024, 3, 1)
+    rows = []
+    t = 0
+    for i in range(3000):
+        t += rng.choice([1, 5, 30, 600, 7200])
+        when = base + dt.timedelta(seconds=t + rng.choice([0, 0, 0, -90]))
+        value = json.dumps(
+            {
+                "card_id": "900000000000777" if i % 10 else f"9000000000008{i % 7:02d}",
+                "member_id": "000000000000777",
+                "amount": i,
+                "pos_id": "600000000000001",
+                "postcode": rng.choice(list(places)),
+                "transaction_dt": when.strftime("%d-%m-%Y %H:%M:%S"),
+            }
+        )
+        rows.append(("pos-txn", i % 4, i, base + dt.timedelta(seconds=t), None, value))
+    messages = spark.createDataFrame(rows, TXN_MESSAGES)
+    cards = ["900000000000777"] + [f"9000000000008{k:02d}" for k in range(7)]
+    lookup = spark.createDataFrame([(c, "000000000000777", 700, "10001", "01-03-2024 00:00:00", 1.0) for c in cards], LOOKUP)
+    coords = spark.createDataFrame([(k, *v) for k, v in places.items()], "postcode string, lat double, lon double")
+
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    old_coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["kafka_offset"]: r["reason"] for r in score_backlog(messages, lookup, coords).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old_coalesce)
+    screen = screening_frame(messages, lookup, coords).withColumn("pre", position_free_reason()).toPandas()
+    expected = {k[2]: v for k, v in _brute_force(screen, "total").items()}
+    assert got == expected
+    assert sum(1 for v in got.values() if v == "speed") > 300
