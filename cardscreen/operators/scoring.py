@@ -286,7 +286,8 @@ def _boundary_entries(ranged: DataFrame, settings: ScreeningSettings) -> dict:
     previous_segment = {}
     guesses = {}
     for before, after in zip(bounds, bounds[1:]):
-        if before["last"] == after["first"]:
+        # Rows without a card id are all decided without a position.
+        if before["last"] is not None and before["last"] == after["first"]:
             previous_segment[(after["_chunk"], after["first"])] = (before["_chunk"], before["last"])
             if before["tail"] is not None:
                 guesses[(after["_chunk"], after["first"])] = _position_of_row(before["tail"])

@@ -192,3 +192,28 @@ def test_busy_card_with_many_rejections_across_chunks(spark):
     expected = {k[2]: v for k, v in _brute_force(screen, "total").items()}
     assert got == expected
     assert sum(1 for v in got.values() if v == "speed") > 300
+
+
+def test_many_records_without_card_id(spark):
+    """Made-up broken messages fill several chunks before any card's rows."""
+    import datetime as dt
+
+    from cardscreen.schemas import TXN_MESSAGES
+
+    messages, lookup, coords = fixtures.scoring_inputs(spark)
+    broken = spark.createDataFrame(
+        [("ecom-txn", 0, i, dt.datetime(2024, 1, 11) + dt.timedelta(seconds=i), None, '{"amount":1}') for i in range(400)],
+        TXN_MESSAGES,
+    )
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    old_coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = score_backlog(messages.unionByName(broken), lookup, coords).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old_coalesce)
+    assert sum(1 for r in rows if r["reason"] == "malformed") == 400
+    got = {r["kafka_offset"]: r["reason"] for r in rows if r["topic"] == "pos-txn"}
+    assert got == {k: v[1] for k, v in fixtures.expected_reasons("total").items()}
