@@ -69,7 +69,10 @@ STATE_SCHEMA = T.StructType(
 # pandas function pays per column and per group, so three narrow text
 # columns in and two out cost far less than a dozen typed ones.
 _ROW_FIELDS = [
-    "_order",
+    "_ts_us",
+    "topic",
+    "kafka_partition",
+    "kafka_offset",
     "_pre",
     "lat",
     "lon",
@@ -166,7 +169,11 @@ def _fold_group(settings: ScreeningSettings):
                 outs[i] = dumps({"status": STATUS_OF[r["_pre"]], "reason": r["_pre"]})
             yield pd.DataFrame({"_pass": passes, "_out": outs})
             return
-        order = sorted(range(len(rows)), key=lambda i: rows[i]["_order"])
+        # Arrival order: broker time, then topic (by code point), partition and offset.
+        order = sorted(
+            range(len(rows)),
+            key=lambda i: (rows[i]["_ts_us"], rows[i]["topic"], rows[i]["kafka_partition"], rows[i]["kafka_offset"]),
+        )
         first = rows[order[0]]
         version = first.get("_version")
         if state.exists and (version is None or state.get[6] == version):
@@ -211,19 +218,6 @@ def _unpacked(name: str) -> F.Column:
     return F.col(f"_p.{name}").alias(name)
 
 
-def _arrival_text() -> F.Column:
-    """Arrival order as one text that sorts like (kafka_ts, topic, kafka_partition, kafka_offset)."""
-    return F.concat(
-        F.lpad(F.unix_micros("kafka_ts").cast("string"), 20, "0"),
-        F.lit("|"),
-        F.col("topic"),
-        F.lit("|"),
-        F.lpad(F.col("kafka_partition").cast("string"), 11, "0"),
-        F.lit("|"),
-        F.lpad(F.col("kafka_offset").cast("string"), 20, "0"),
-    )
-
-
 def score_stream(
     records: DataFrame,
     lookup: DataFrame,
@@ -246,7 +240,7 @@ def score_stream(
     key = F.when(F.col("_pre").isNull(), F.col("card_id")).otherwise(
         F.concat(F.lit(_DECIDED_PREFIX), (F.abs(F.col("kafka_offset")) % DECIDED_GROUPS).cast("string"))
     )
-    grouped_in = pre.withColumn("_order", _arrival_text()).select(
+    grouped_in = pre.withColumn("_ts_us", F.unix_micros("kafka_ts")).select(
         key.alias("_key"),
         F.to_json(F.struct(*[F.col(c) for c in _ROW_FIELDS]), {"ignoreNullFields": "false"}).alias("_row"),
         F.to_json(F.struct(*[_pass_field(c) for c in _PASS_FIELDS]), {"ignoreNullFields": "false"}).alias("_pass"),

@@ -116,3 +116,27 @@ def test_republished_profile_reseeds_card(spark, tmp_path):
     # Same version: the state wins and C is too far from A.  New version: reseeded at C.
     assert results["same"] == {0: "ok", 1: "speed"}
     assert results["new"] == {0: "ok", 1: "ok"}
+
+
+def test_stream_orders_topics_by_code_point(spark, tmp_path):
+    """Two made-up topics where one name is a prefix of the other, at the same broker time."""
+    import datetime as dt
+
+    from cardscreen.schemas import LOOKUP
+
+    card = "900000000000555"
+    when = dt.datetime(2024, 1, 12)
+    rows = []
+    # Arrival order is "pos" before "pos-txn": the far-away row in "pos" comes first.
+    for topic, pc, t in [("pos-txn", "10001", "10-01-2024 12:00:20"), ("pos", "10003", "10-01-2024 12:00:10")]:
+        value = json.dumps({"card_id": card, "member_id": "1", "amount": 1, "pos_id": "1", "postcode": pc, "transaction_dt": t})
+        rows.append((topic, 0, 0, when, card, value))
+    messages = spark.createDataFrame(rows, TXN_MESSAGES)
+    lookup = spark.createDataFrame([(card, "1", 500, "10001", "10-01-2024 12:00:00", None)], LOOKUP)
+    coords = spark.createDataFrame([("10001", 40.0, -75.0), ("10003", 10.0, -75.0)], "postcode string, lat double, lon double")
+    folder = str(tmp_path / "in")
+    _stage(messages, folder, 1)
+    _run(spark, folder, lookup, coords, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    streamed = {r["topic"]: r["reason"] for r in read_scored_view(spark, str(tmp_path / "out")).collect()}
+    batch = {r["topic"]: r["reason"] for r in score_backlog(messages, lookup, coords).collect()}
+    assert streamed == batch == {"pos": "speed", "pos-txn": "ok"}
