@@ -48,6 +48,19 @@ def _is_integer_type(type_name: Column) -> Column:
     return type_name.isin(*_INTEGER_TYPES) | wide_integer
 
 
+def _exactly_one_object(value: Column) -> Column:
+    """False when text follows the first JSON object (the parser stops after it).
+
+    A valid object ends with its closing brace; text after a closing brace
+    other than a comma, bracket or brace is parsed again as an array whose
+    elements are the top-level values, which must be exactly one.
+    """
+    ends_with_brace = value.rlike(r"\}\s*$")
+    suspicious = value.rlike(r"\}\s*[^\s,\]}]")
+    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", {"allowNumericLeadingZeros": "true"})
+    return F.coalesce(ends_with_brace & (~suspicious | (F.size(wrapped) == 1)), F.lit(False))
+
+
 def decode_txn_json(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Typed transaction fields and a ``malformed`` flag for every record of ``df``.
 
@@ -55,12 +68,18 @@ def decode_txn_json(df: DataFrame, value_col: str = "value", keep: list[str] | N
     """
     keep = df.columns if keep is None else keep
     parsed = F.from_json(F.col(value_col), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    staged = df.select(*keep, parsed.alias("_j"), F.col(value_col).isNull().alias("_vnull"))
+    staged = df.select(
+        *keep,
+        parsed.alias("_j"),
+        F.col(value_col).isNull().alias("_vnull"),
+        _exactly_one_object(F.col(value_col)).alias("_single"),
+    )
     # The JSON type of each variant field, computed once per record.
     typed = staged.select(
         *keep,
         "_j",
         "_vnull",
+        "_single",
         *[F.schema_of_variant(F.col(f"_j.{name}")).alias(f"_t_{name}") for name in _ID_FIELDS + ["transaction_dt"]],
     )
     oks = []
@@ -84,6 +103,7 @@ def decode_txn_json(df: DataFrame, value_col: str = "value", keep: list[str] | N
         | F.col("_j").isNull()
         | F.col("_j._corrupt_record").isNotNull()
         | ~F.coalesce(all_ok, F.lit(False))
+        | ~F.col("_single")
     )
     flagged = typed.withColumn("malformed", malformed)
     out = [F.col(c) for c in keep]

@@ -77,6 +77,9 @@ DECODE_CASES = [
     ('{"card_id":1.5,"amount":5}', (None, None, None, None, None, None, True)),
     ('{"card_id":true,"amount":5}', (None, None, None, None, None, None, True)),
     ('[{"card_id":"1"}]', (None, None, None, None, None, None, True)),
+    ('{"card_id":"1","amount":5} trailing', (None, None, None, None, None, None, True)),
+    ('{"card_id":"1","amount":5} {"card_id":"2"}', (None, None, None, None, None, None, True)),
+    ('{"card_id":"a}b","amount":5,"device":{"id":"d"}}  ', ("a}b", None, 5, None, None, None, False)),
     ("", (None, None, None, None, None, None, True)),
     (None, (None, None, None, None, None, None, True)),
 ]
