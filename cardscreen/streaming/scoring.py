@@ -308,16 +308,19 @@ def start_scoring_stream(
     """Start the scoring stream; resumes from ``checkpoint`` when it already holds progress.
 
     The lookup snapshot and the postcode dimension are static for the life
-    of the query; with ``cache_static`` they are persisted so that each
-    micro-batch joins against cached rows instead of re-reading and
-    re-deriving them.
+    of the query; with ``cache_static`` the postcode dimension is persisted
+    so that each micro-batch joins against cached rows instead of re-deriving
+    it from the postcode file.
 
     ``state_partitions`` sets the number of state partitions of a new
     checkpoint (Spark takes it from ``spark.sql.shuffle.partitions`` when the
     query first starts and keeps it in the checkpoint afterwards).
     """
     if cache_static:
-        lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+        # The postcode dimension is bounded and derived (parsed and deduplicated),
+        # so it is kept.  The lookup stays a file scan: small lookups are
+        # broadcast anyway, and for a large one Spark can prune the scan with a
+        # runtime filter built from each micro-batch's card ids.
         coordinates = coordinates.persist(StorageLevel.MEMORY_AND_DISK)
     scored = score_stream(records, lookup, coordinates, settings)
     writer = scored.writeStream.foreachBatch(BatchFanOut(output_root, print_console, on_batch)).option(
