@@ -35,8 +35,8 @@ class ScreeningSettings:
     sigmas: the spending limit is mean + sigmas * population std.
     time_pattern: the only accepted time text layout (day first, UTC).
     elapsed_mode: "total" compares distance with the whole time gap;
-        "mod60" keeps only the seconds part of the gap, as the original
-        screening job computed it.
+        "mod60" keeps only the seconds part of the gap (sign kept), a legacy
+        rule under which whole minutes never count as travel time.
     """
 
     max_speed_kmps: float = 0.25
