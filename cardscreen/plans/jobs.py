@@ -33,31 +33,38 @@ MOD60 = DEFAULT_SETTINGS.with_elapsed("mod60")
 
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction history table."""
     return spread_small_scan(read_table(spark, folder, "txn_history"))
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The broker records of the transaction topics."""
     return spread_small_scan(read_table(spark, folder, "txn_messages"))
 
 
 def cards(spark: SparkSession, folder: str) -> DataFrame:
+    """The card master."""
     return read_table(spark, folder, "card_member")
 
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Member credit scores."""
     return read_table(spark, folder, "member_score")
 
 
 def coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """postcode -> (lat, lon) from the postcode file, last valid line winning."""
     return postcode_coordinates(read_table(spark, folder, "zip_lines"))
 
 
 def assembled_lookup(spark: SparkSession, folder: str, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The card lookup built from the card master, card scores and profiles of the history."""
     c = cards(spark, folder)
     return lk.assemble_lookup(c, lk.card_score_join(c, scores(spark, folder)), pf.card_profile(history(spark, folder), settings))
 
 
 def screen(spark: SparkSession, folder: str, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Decoded records with lookup record, coordinates and parsed times: the rules' input."""
     return rl.screening_frame(messages(spark, folder), assembled_lookup(spark, folder, settings), coordinates(spark, folder), settings)
 
 
@@ -70,40 +77,49 @@ def scored(spark: SparkSession, folder: str, settings: ScreeningSettings = DEFAU
 
 
 def genuine_history_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """History rows marked GENUINE in any letter case: card_id, amount, transaction_dt, postcode."""
     return pf.genuine_history_filter(history(spark, folder))
 
 
 def history_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Genuine history rows the profile skips because their time text does not parse."""
     return pf.history_quarantine(history(spark, folder))
 
 
 def txn_time_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every history row's time text with its strict UTC timestamp and epoch seconds (NULL when malformed)."""
     h = history(spark, folder)
     ts = parse_txn_time(F.col("transaction_dt"))
     return h.select("card_id", "transaction_dt", ts.alias("transaction_ts"), F.unix_seconds(ts).alias("epoch_s"))
 
 
 def txn_recency_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's genuine, dated history rows ranked newest first; ties share a rank and leave gaps."""
     return pf.txn_recency_rank(history(spark, folder))
 
 
 def recent_genuine_topk(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's genuine history rows of ranks 1 to 9, ties included: the rows a profile is built from."""
     return pf.recent_genuine_topk(history(spark, folder))
 
 
 def latest_genuine_txn(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's newest genuine history rows (all rows at its latest second)."""
     return pf.latest_genuine_txn(history(spark, folder))
 
 
 def card_amount_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and population standard deviation of each card's recent genuine amounts."""
     return pf.card_amount_stats(history(spark, folder))
 
 
 def card_ucl(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's upper control limit: mean + 3 standard deviations, as decimal(12,2)."""
     return pf.card_ucl(history(spark, folder))
 
 
 def card_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card: spending limit and the postcode and time of its latest genuine transaction."""
     return pf.card_profile(history(spark, folder))
 
 
@@ -117,10 +133,12 @@ def table_materialize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def postcode_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the valid lines of the postcode file (header and broken lines dropped)."""
     return parse_postcode_lines(read_table(spark, folder, "zip_lines"))
 
 
 def postcode_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per postcode: its last valid line in the file."""
     return dedup_postcodes(parse_postcode_lines(read_table(spark, folder, "zip_lines")))
 
 
@@ -128,6 +146,7 @@ def postcode_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def card_score_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Card master rows joined with their member's credit score (inner join on member id)."""
     return lk.card_score_join(cards(spark, folder), scores(spark, folder))
 
 
@@ -140,18 +159,22 @@ def member_lookup_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_assemble(spark: SparkSession, folder: str) -> DataFrame:
+    """The card lookup: holder, score, last genuine position and limit, one row per card."""
     return assembled_lookup(spark, folder)
 
 
 def lookup_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup's four-column profile view: card_id, postcode, transaction_dt, ucl."""
     return lk.lookup_profile_view(assembled_lookup(spark, folder))
 
 
 def lookup_get(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup record of every distinct card id seen as a message key; misses give NULL fields."""
     return lk.lookup_get(messages(spark, folder).select(F.col("msg_key").alias("card_id")), assembled_lookup(spark, folder))
 
 
 def profile_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The member lookup with each card's profile position and limit published into it."""
     c = cards(spark, folder)
     base = lk.member_lookup(c, lk.card_score_join(c, scores(spark, folder)))
     return lk.publish_profile(base, pf.card_profile(history(spark, folder)))
@@ -204,6 +227,7 @@ def lookup_advance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def card_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Each card's last-arrived postcode and time among scored transactions that got a verdict."""
     return lk.card_last_seen(scored(spark, folder))
 
 
@@ -211,14 +235,17 @@ def card_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def txn_json_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every broker record decoded into typed transaction fields, with a malformed flag."""
     return decode_txn_json(messages(spark, folder), "value", keep=KEY_COLUMNS)
 
 
 def txn_arrival_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every broker record numbered 1..n in arrival order (broker time, topic, partition, offset)."""
     return arrival_sequence(messages(spark, folder))
 
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten broker records with the smallest (topic, partition, offset)."""
     return outputs.preview(messages(spark, folder), KEY_COLUMNS, 10)
 
 
@@ -230,38 +257,47 @@ def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def txn_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Every decoded record with its card's lookup record attached (NULLs when the card is unknown)."""
     return rl.enriched_view(screen(spark, folder))
 
 
 def known_card_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each record's card has a holder in the lookup, i.e. goes through the rules."""
     return rl.known_card(screen(spark, folder))
 
 
 def low_score_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each record's holder scores below 200 (NULL when there is no score)."""
     return rl.low_score(screen(spark, folder))
 
 
 def elapsed_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """Signed seconds from the card's stored time to each record's time, and that gap modulo 60."""
     return rl.elapsed_seconds(screen(spark, folder))
 
 
 def postcode_pair_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of each record's postcode and of its card's stored postcode."""
     return rl.postcode_pairs(screen(spark, folder))
 
 
 def great_circle_km(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance in km between each record's postcode and its card's stored postcode."""
     return rl.pair_distance(screen(spark, folder))
 
 
 def travel_speed_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each record implies travel faster than 0.25 km/s from the stored position."""
     return rl.travel_speed(screen(spark, folder))
 
 
 def verdict_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record screened against the lookup position as it stands (no positions carried forward)."""
     return rl.stateless_verdict(screen(spark, folder)).select(*SCORED_COLUMNS)
 
 
 def unknown_postcode_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and distinct cards per decoded postcode that has no coordinates."""
     decoded = decode_txn_json(messages(spark, folder), "value", keep=[])
     return rp.unknown_postcode_report(decoded, coordinates(spark, folder))
 
@@ -270,34 +306,42 @@ def unknown_postcode_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequential_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Every broker record scored in arrival order per card: status and reason."""
     return scored(spark, folder).select(*SCORED_COLUMNS)
 
 
 def sequential_scoring_mod60(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog scoring with the legacy rule that keeps only the seconds part of each gap."""
     return scored(spark, folder, MOD60).select(*SCORED_COLUMNS)
 
 
 def scoring_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """For records that reached the travel check: position compared with, km, gap and speed."""
     return rp.scoring_audit(scored(spark, folder))
 
 
 def late_event_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Records at or before their card's position time when scored, and how they were scored."""
     return rp.late_events(scored(spark, folder))
 
 
 def verdict_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of scored records per (status, reason) over the whole backlog."""
     return rp.reason_counts(scored(spark, folder))
 
 
 def amount_above_ucl(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored records whose amount exceeds the card's limit; the limit never changes a verdict."""
     return rp.amount_above_ucl(scored(spark, folder))
 
 
 def txn_json_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scored record rendered as a JSON object of its six fields and status."""
     return outputs.json_lines(scored(spark, folder))
 
 
 def verdict_console_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scored record as the console line ``cardnumber <card> :status :  <status>``."""
     return outputs.console_lines(scored(spark, folder))
 
 
