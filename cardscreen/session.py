@@ -58,11 +58,12 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (the scoring fold, the streaming state
     function) need ``cardscreen`` there.  When it is not installed on the
-    cluster, the package is zipped once per application and added with
-    ``addPyFile``, as ``--py-files`` would do.
+    cluster, the package is zipped in memory once per application, written
+    under the shared checkpoint root and added with ``addPyFile``, as
+    ``--py-files`` would do.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
@@ -70,12 +71,20 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="cardscreen-pyfiles-"), "cardscreen.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{checkpoint_root(spark)}/pyfiles-{app}-{uuid.uuid4().hex[:8]}/cardscreen.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
