@@ -109,3 +109,14 @@ def test_encode_keeps_nulls(spark):
         "transaction_dt": "01-01-2024 00:00:00",
         "status": None,
     }
+
+
+def test_time_parse_ignores_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("01-07-2024 12:00:00",), ("01-01-2024 00:00:60",)], "t string")
+        got = [r["e"] for r in df.select(epoch_seconds("t").alias("e")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [int(dt.datetime(2024, 7, 1, 12, tzinfo=dt.timezone.utc).timestamp()), None]
