@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.functions.jsoncodec import decode_txn_json
+from cardscreen.functions.timeparse import epoch_seconds
 from cardscreen.schemas import SCORED_COLUMNS
 from cardscreen.settings import OK, SPEED
 
@@ -78,3 +79,29 @@ def quarantined_messages(messages: DataFrame) -> DataFrame:
     decoded = decode_txn_json(messages, "value", keep=raw)
     bad = F.col("malformed") | F.col("card_id").isNull() | F.col("postcode").isNull() | F.col("transaction_dt").isNull()
     return decoded.where(bad).select(*raw)
+
+
+def velocity_report(scored: DataFrame) -> DataFrame:
+    """Per card and UTC day of the transaction time, among records that reached the travel check:
+    how many were checked, how many were flagged for speed, and the largest implied speed.
+
+    A report for tuning the speed threshold; partial aggregation keeps a busy
+    card's day to one row per task before the shuffle.
+    """
+    checked = scored.where(F.col("reason").isin(SPEED, OK))
+    epoch = epoch_seconds(F.col("transaction_dt"))
+    kmps = F.when(F.col("elapsed_s") > 0, F.try_divide(F.col("km"), F.col("elapsed_s")))
+    return (
+        checked.select(
+            "card_id",
+            F.date_from_unix_date(F.floor(epoch / F.lit(86400)).cast("int")).alias("day"),
+            (F.col("reason") == SPEED).cast("long").alias("_speed"),
+            kmps.alias("_kmps"),
+        )
+        .groupBy("card_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("n_checked"),
+            F.sum("_speed").alias("n_speed"),
+            F.max("_kmps").alias("max_kmps"),
+        )
+    )

@@ -335,6 +335,11 @@ def amount_above_ucl(spark: SparkSession, folder: str) -> DataFrame:
     return rp.amount_above_ucl(scored(spark, folder))
 
 
+def card_velocity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card and day: records checked for travel speed, records flagged, largest implied km/s."""
+    return rp.velocity_report(scored(spark, folder))
+
+
 def txn_json_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Every scored record rendered as a JSON object of its six fields and status."""
     return outputs.json_lines(scored(spark, folder))
