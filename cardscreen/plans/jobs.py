@@ -22,7 +22,7 @@ from cardscreen.schemas import LOOKUP, LOOKUP_COLUMNS, SCORED_COLUMNS, TXN_HISTO
 from cardscreen.session import scratch_path
 from cardscreen.settings import DEFAULT_SETTINGS, ScreeningSettings
 from cardscreen.sinks import outputs
-from cardscreen.sources.postcodes import dedup_postcodes, parse_postcode_lines, postcode_coordinates
+from cardscreen.sources.postcodes import dedup_postcodes, parse_postcode_lines, postcode_coordinates, postcode_drift
 from cardscreen.sources.tables import read_table, spread_small_scan
 
 KEY_COLUMNS = ["topic", "kafka_partition", "kafka_offset"]
@@ -142,6 +142,11 @@ def postcode_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dedup_postcodes(parse_postcode_lines(read_table(spark, folder, "zip_lines")))
 
 
+def postcode_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Postcodes listed more than once in the postcode file, with the distance the last line moved them."""
+    return postcode_drift(parse_postcode_lines(read_table(spark, folder, "zip_lines")))
+
+
 # ---------------------------------------------------------------- lookup
 
 

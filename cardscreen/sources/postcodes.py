@@ -75,3 +75,33 @@ def read_postcode_file(spark: SparkSession, path: str) -> DataFrame:
 def postcode_coordinates(zip_lines: DataFrame) -> DataFrame:
     """postcode -> (lat, lon) for every postcode with a valid line."""
     return dedup_postcodes(parse_postcode_lines(zip_lines)).select("postcode", "lat", "lon")
+
+
+def postcode_drift(parsed: DataFrame, order_col: str = "line_no") -> DataFrame:
+    """Postcodes with more than one valid line: how far the last line moved them from the first.
+
+    An audit of the last-line-wins rule: a large move means transactions were
+    scored against coordinates that changed within the file.
+    """
+    from cardscreen.functions.geo import great_circle_km
+
+    first = F.min_by(F.struct("lat", "lon"), F.col(order_col))
+    last = F.max_by(F.struct("lat", "lon"), F.col(order_col))
+    agg = (
+        parsed.groupBy("postcode")
+        .agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.min(order_col).alias("first_line_no"),
+            F.max(order_col).alias("last_line_no"),
+            first.alias("_first"),
+            last.alias("_last"),
+        )
+        .where(F.col("n_lines") > 1)
+    )
+    return agg.select(
+        "postcode",
+        "n_lines",
+        "first_line_no",
+        "last_line_no",
+        great_circle_km(F.col("_first.lat"), F.col("_first.lon"), F.col("_last.lat"), F.col("_last.lon")).alias("km_moved"),
+    )

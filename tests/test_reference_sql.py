@@ -31,6 +31,7 @@ CHECKED = {
     "card_profile_refresh": 0.011,
     "table_preview": 0,
     "txn_arrival_sequence": 0,
+    "postcode_drift_report": 1e-3,
 }
 
 
