@@ -6,11 +6,11 @@ transactions.  Scoring is therefore a fold over each card's transactions in
 arrival order; a window ``lag()`` would compare with rejected transactions
 too and give wrong verdicts.
 
-Only transactions that reach the position check go through the fold: every
-other case is decided by column expressions (``rules.position_free_reason``)
-and never leaves the JVM.  The fold itself is exact and balanced:
+Every case that does not need the position is decided by column
+expressions (``rules.position_free_reason``) before the fold; those rows
+only pass through it.  The fold itself is exact and balanced:
 
-* the fold rows are range-partitioned on (card_id, arrival order), so a
+* all screened rows are range-partitioned on (card_id, arrival order), so a
   card with a third of all rows spans many tasks instead of one;
 * the partitioned rows are checkpointed, which fixes the chunks for the
   passes below and cuts the lineage;
@@ -19,14 +19,15 @@ and never leaves the JVM.  The fold itself is exact and balanced:
   fixed-point iteration that only folds the rows of those spanning cards:
   start from a guess (the last row of the previous chunk), fold each chunk
   from its entry, take the exit positions as the next entries, and stop when
-  nothing changes.  After k rounds the first k chunks of every card are
-  exact, so it always terminates; as the position resynchronises after the
-  first genuine transaction of a chunk, it usually stops after one round;
+  nothing changes.  After k iterations the first k chunks of every card are
+  exact, so it always terminates; as the position resynchronises at the
+  first genuine transaction of a chunk, it usually stops after one;
 * a final pass folds every chunk from its exact entry and emits the rows.
 
 Inside a task the fold streams Arrow batches and carries the position
-across them (Arrow in, Arrow out, untouched columns passed through), so memory stays bounded however busy a card is.  Only the
-boundary summaries (one row per chunk) reach the driver.
+across them (Arrow in, Arrow out, untouched columns passed through), so
+memory stays bounded however busy a card is.  Only the boundary summaries
+(one row per chunk) reach the driver.
 """
 
 from __future__ import annotations
