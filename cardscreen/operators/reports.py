@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions.jsoncodec import decode_txn_json
 from cardscreen.functions.timeparse import epoch_seconds
-from cardscreen.schemas import SCORED_COLUMNS
 from cardscreen.settings import OK, SPEED
 
 KEY_COLUMNS = ["topic", "kafka_partition", "kafka_offset"]
 
 
-def scored_view(scored: DataFrame) -> DataFrame:
-    """The published columns of scored transactions."""
-    return scored.select(*SCORED_COLUMNS)
-
-
 def reason_counts(scored: DataFrame) -> DataFrame:
     """Number of scored transactions per (status, reason)."""
     return scored.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("n"))

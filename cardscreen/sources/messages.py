@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscreen.settings import ARRIVAL_ORDER
 
 RECORD_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value"]
 
@@ -63,7 +62,3 @@ def read_record_stream(
         .option("maxFilesPerTrigger", str(max_files_per_trigger))
         .parquet(folder)
     )
-
-
-def arrival_order_columns():
-    return [F.col(c) for c in ARRIVAL_ORDER]
