@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Records per micro-batch across all topic partitions, unless the caller says otherwise.
+DEFAULT_MAX_OFFSETS_PER_TRIGGER = 1_000_000
+
 RECORD_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "value"]
 
 
@@ -32,13 +35,16 @@ def read_kafka_stream(
     topics: str,
     run_id: str,
     group_prefix: str = "cardscreen",
-    max_offsets_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = DEFAULT_MAX_OFFSETS_PER_TRIGGER,
 ) -> DataFrame:
     """Streaming records of a comma-separated topic list, from the earliest offset.
 
     Each run subscribes under its own consumer group prefix, so a new run id
     replays the topics; a restarted query resumes from its checkpoint.
-    ``max_offsets_per_trigger`` bounds each micro-batch.
+    ``max_offsets_per_trigger`` bounds each micro-batch.  It is bounded by
+    default: a replay from the earliest offset would otherwise arrive as one
+    micro-batch holding the whole topic, and with it a busy card's entire
+    history in one state group.
     """
     reader = (
         spark.readStream.format("kafka")
