@@ -72,6 +72,20 @@ def read_postcode_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Largest postcode dimension broadcast by row count; beyond it Spark chooses the join.
+MAX_BROADCAST_POSTCODES = 2_000_000
+
+
+def broadcast_if_small(coordinates: DataFrame, max_rows: int = MAX_BROADCAST_POSTCODES) -> DataFrame:
+    """Mark the postcode dimension for broadcast once its row count is known to be small.
+
+    The count is an action; call this on a cached dimension.  Above
+    ``max_rows`` the frame is returned unchanged and Spark's own size checks
+    choose the join.
+    """
+    return F.broadcast(coordinates) if coordinates.count() <= max_rows else coordinates
+
+
 def postcode_coordinates(zip_lines: DataFrame) -> DataFrame:
     """postcode -> (lat, lon) for every postcode with a valid line."""
     return dedup_postcodes(parse_postcode_lines(zip_lines)).select("postcode", "lat", "lon")

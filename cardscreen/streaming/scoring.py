@@ -3,8 +3,9 @@
 The streaming plan mirrors the batch one.  Records are decoded and joined
 with the static lookup and postcode dimension (stream-static joins); every
 case that does not depend on the position is decided by column
-expressions.  The remaining rows are grouped by card and folded by
-``applyInPandasWithState``: within a micro-batch a card's rows are sorted
+expressions.  Rows are then grouped by card and folded by
+``applyInPandasWithState`` (decided rows only pass through): within a
+micro-batch a card's rows are sorted
 by arrival order, the fold starts from the card's state (or, for a card
 seen for the first time, from the lookup), and the final position is
 stored back.  State never expires, because a card that fell back to a
@@ -52,6 +53,7 @@ from cardscreen.settings import (
     ScreeningSettings,
 )
 from cardscreen.sinks.outputs import print_lines, write_batch_folder
+from cardscreen.sources.postcodes import broadcast_if_small
 
 STATE_SCHEMA = T.StructType(
     [
@@ -136,9 +138,6 @@ _PASS_SCHEMA = T.StructType(
 )
 _SEED_FIELDS = ["prev_lat", "prev_lon", "last_epoch_s", "last_postcode", "last_transaction_dt"]
 
-# Rows decided without the position are spread over this many groups that hold no state.
-DECIDED_GROUPS = 16
-_DECIDED_PREFIX = "\u0000decided-"
 
 
 def _value(v):
@@ -164,14 +163,17 @@ def _fold_group(settings: ScreeningSettings):
         if not rows:
             return
         outs = [None] * len(rows)
-        if key[0].startswith(_DECIDED_PREFIX):
-            for i, r in enumerate(rows):
+        fold_rows = [i for i, r in enumerate(rows) if r["_pre"] is None]
+        for i, r in enumerate(rows):
+            if r["_pre"] is not None:
+                # Decided without the position: passes through, moves nothing.
                 outs[i] = dumps({"status": STATUS_OF[r["_pre"]], "reason": r["_pre"]})
+        if key[0] is None or not fold_rows:
             yield pd.DataFrame({"_pass": passes, "_out": outs})
             return
         # Arrival order: broker time, then topic (by code point), partition and offset.
         order = sorted(
-            range(len(rows)),
+            fold_rows,
             key=lambda i: (rows[i]["_ts_us"], rows[i]["topic"], rows[i]["kafka_partition"], rows[i]["kafka_offset"]),
         )
         first = rows[order[0]]
@@ -226,9 +228,12 @@ def score_stream(
 ) -> DataFrame:
     """Streaming scored rows (internal columns) of a stream of broker records.
 
-    One stateful operator sees every record once: rows whose verdict needs
-    the position are grouped by card, the others by a small salt and pass
-    straight through, so the source is read and decoded once per batch.
+    One stateful operator, grouped by card, sees every record once, so the
+    source is read and decoded once per batch.  Rows decided without the
+    position pass straight through their card's group; records without a
+    card id share one group that holds no state.  Grouping by the join key
+    itself lets a shuffle join with a large lookup and the state operator
+    share one partitioning of the stream.
     """
     ship_package(records.sparkSession)
     if PROFILE_VERSION in lookup.columns:
@@ -237,15 +242,12 @@ def score_stream(
         lookup = lookup.withColumn("_version", F.lit(None).cast("string"))
     screen = screening_frame(records, lookup.select(*LOOKUP_COLUMNS, "_version"), coordinates, settings)
     pre = screen.withColumn("_pre", position_free_reason(settings))
-    key = F.when(F.col("_pre").isNull(), F.col("card_id")).otherwise(
-        F.concat(F.lit(_DECIDED_PREFIX), (F.abs(F.col("kafka_offset")) % DECIDED_GROUPS).cast("string"))
-    )
     grouped_in = pre.withColumn("_ts_us", F.unix_micros("kafka_ts")).select(
-        key.alias("_key"),
+        "card_id",
         F.to_json(F.struct(*[F.col(c) for c in _ROW_FIELDS]), {"ignoreNullFields": "false"}).alias("_row"),
         F.to_json(F.struct(*[_pass_field(c) for c in _PASS_FIELDS]), {"ignoreNullFields": "false"}).alias("_pass"),
     )
-    folded = grouped_in.groupBy("_key").applyInPandasWithState(
+    folded = grouped_in.groupBy("card_id").applyInPandasWithState(
         _fold_group(settings), _GROUP_OUTPUT, STATE_SCHEMA, "append", "NoTimeout"
     )
     unpacked = folded.select(F.from_json("_pass", _PASS_SCHEMA).alias("_p"), F.from_json("_out", _OUT_SCHEMA).alias("_o"))
@@ -318,10 +320,11 @@ def start_scoring_stream(
     """
     if cache_static:
         # The postcode dimension is bounded and derived (parsed and deduplicated),
-        # so it is kept.  The lookup stays a file scan: small lookups are
+        # so it is kept, and broadcast once its row count is known: a broadcast
+        # join keeps the stream partitioned by card for the state operator.  The lookup stays a file scan: small lookups are
         # broadcast anyway, and for a large one Spark can prune the scan with a
         # runtime filter built from each micro-batch's card ids.
-        coordinates = coordinates.persist(StorageLevel.MEMORY_AND_DISK)
+        coordinates = broadcast_if_small(coordinates.persist(StorageLevel.MEMORY_AND_DISK))
     scored = score_stream(records, lookup, coordinates, settings)
     writer = scored.writeStream.foreachBatch(BatchFanOut(output_root, print_console, on_batch)).option(
         "checkpointLocation", checkpoint

@@ -140,3 +140,23 @@ def test_stream_orders_topics_by_code_point(spark, tmp_path):
     streamed = {r["topic"]: r["reason"] for r in read_scored_view(spark, str(tmp_path / "out")).collect()}
     batch = {r["topic"]: r["reason"] for r in score_backlog(messages, lookup, coords).collect()}
     assert streamed == batch == {"pos": "speed", "pos-txn": "ok"}
+
+
+def test_large_lookup_join_shares_the_state_partitioning(spark, tmp_path):
+    """With the lookup too large to broadcast, the stream is shuffled once, by card."""
+    messages, lookup, coords = fixtures.scoring_inputs(spark)
+    path = str(tmp_path / "lookup")
+    lookup.write.parquet(path)
+    folder = str(tmp_path / "in")
+    _stage(messages, folder, 1)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        q = _run(spark, folder, spark.read.parquet(path), coords, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        plan = q._jsq.explainInternal(False)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and all("card_id" in line for line in shuffles), shuffles
+    assert "REQUIRED_BY_STATEFUL_OPERATOR" not in plan
+    assert _rows(read_scored_view(spark, str(tmp_path / "out"))) == _rows(score_backlog(messages, lookup, coords))
