@@ -222,6 +222,26 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType = LOOKUP)
     return spark.read.schema(schema).parquet(path)
 
 
+def write_bucketed_lookup(df: DataFrame, name: str, location: str, buckets: int) -> DataFrame:
+    """Write a lookup snapshot as table ``name`` bucketed and sorted by card_id; return the table.
+
+    A scoring stream whose state has ``buckets`` partitions joins such a
+    table without shuffling it: only the stream is shuffled, once, by card.
+    Give every snapshot its own name and location; an earlier table of the
+    same name is dropped from the catalog first (its files stay).
+    """
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    (
+        df.write.bucketBy(buckets, "card_id")
+        .sortBy("card_id")
+        .format("parquet")
+        .option("path", location)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
+
+
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
     """Path of the newest complete snapshot under ``root`` (one with a _SUCCESS marker)."""
     jvm = spark.sparkContext._jvm

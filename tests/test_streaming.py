@@ -160,3 +160,23 @@ def test_large_lookup_join_shares_the_state_partitioning(spark, tmp_path):
     assert len(shuffles) == 2 and all("card_id" in line for line in shuffles), shuffles
     assert "REQUIRED_BY_STATEFUL_OPERATOR" not in plan
     assert _rows(read_scored_view(spark, str(tmp_path / "out"))) == _rows(score_backlog(messages, lookup, coords))
+
+
+def test_bucketed_lookup_is_not_shuffled(spark, tmp_path):
+    from cardscreen.operators.lookup import write_bucketed_lookup
+
+    messages, lookup, coords = fixtures.scoring_inputs(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = write_bucketed_lookup(lookup, "lookup_bucketed_test", str(tmp_path / "lookup"), partitions)
+    folder = str(tmp_path / "in")
+    _stage(messages, folder, 2)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        q = _run(spark, folder, table, coords, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        plan = q._jsq.explainInternal(False)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1, shuffles
+    assert _rows(read_scored_view(spark, str(tmp_path / "out"))) == _rows(score_backlog(messages, lookup, coords))
