@@ -116,3 +116,19 @@ def test_preview_takes_smallest_keys(spark):
     df = spark.createDataFrame([(i % 3, 100 - i) for i in range(40)], "a int, b int")
     got = [tuple(r) for r in preview(df, ["a", "b"], 10).collect()]
     assert got == sorted(tuple(r) for r in df.collect())[:10]
+
+
+def test_refresh_publish_and_advance_are_idempotent(spark, sf001):
+    first = sorted(tuple(r) for r in jobs.card_profile_refresh(spark, sf001).collect())
+    second = sorted(tuple(r) for r in jobs.card_profile_refresh(spark, sf001).collect())
+    assert first == second
+
+    lookup = jobs.assembled_lookup(spark, sf001)
+    profile = jobs.card_profile(spark, sf001)
+    once = lk.publish_profile(lookup, profile)
+    assert sorted(tuple(r) for r in lk.publish_profile(once, profile).collect()) == sorted(tuple(r) for r in once.collect())
+
+    scored = jobs.scored(spark, sf001)
+    advanced = lk.advance_lookup(lookup, scored)
+    again = lk.advance_lookup(advanced, scored)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in advanced.collect())
