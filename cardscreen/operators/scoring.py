@@ -6,22 +6,28 @@ transactions.  Scoring is therefore a fold over each card's transactions in
 arrival order; a window ``lag()`` would compare with rejected transactions
 too and give wrong verdicts.
 
-Every case that does not need the position is decided by column
-expressions (``rules.position_free_reason``) before the fold; those rows
-only pass through it.  The fold itself is exact and balanced:
-
-* all screened rows are range-partitioned on (card_id, arrival order), so a
-  card with a third of all rows spans many tasks instead of one;
+Messages and the lookup travel together: each card's lookup row (holder,
+score, limit, starting position) is unioned with the decoded messages and
+sorted in front of them, so one shuffle brings a card's lookup and its
+messages to the same task; a separate lookup join would shuffle the
+messages a second time.  The rule cascade (``rules`` states the same cases
+as column expressions for the stateless verdict) runs inside the fold.  The
+fold is exact and balanced:
+
+* the rows are range-partitioned on (card_id, lookup first, arrival order),
+  so a card with a third of all rows spans many tasks instead of one;
 * the partitioned rows are checkpointed, which fixes the chunks for the
   passes below and cuts the lineage;
 * a chunk whose first card continues from the previous chunk needs that
-  card's position at the boundary.  The entry positions are found by a
-  fixed-point iteration that only folds the rows of those spanning cards:
-  start from a guess (the last row of the previous chunk), fold each chunk
-  from its entry, take the exit positions as the next entries, and stop when
-  nothing changes.  After k iterations the first k chunks of every card are
-  exact, so it always terminates; as the position resynchronises at the
-  first genuine transaction of a chunk, it usually stops after one;
+  card's lookup fields and position at the boundary.  The lookup fields of
+  such spanning cards are read directly (one row per boundary); entry
+  positions are found by a fixed-point iteration that only folds the rows
+  of spanning cards: start from a guess (the last dated row of the previous
+  chunk), fold each chunk from its entry, take the exit positions as the
+  next entries, and stop when nothing changes.  After k iterations the
+  first k chunks of every card are exact, so it always terminates; as the
+  position resynchronises at the first genuine transaction of a chunk, it
+  usually stops after one;
 * a final pass folds every chunk from its exact entry and emits the rows.
 
 Inside a task the fold streams Arrow batches and carries the position
@@ -42,7 +48,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardscreen.functions.geo import KM_PER_DEGREE
-from cardscreen.operators.rules import position_free_reason, screening_frame
+from cardscreen.functions.timeparse import epoch_seconds
+from cardscreen.operators.rules import decode_messages
+from cardscreen.schemas import LOOKUP_COLUMNS
 from cardscreen.session import checkpoint_root, ship_package
 from cardscreen.settings import (
     BAD_TIMESTAMP,
@@ -73,29 +81,33 @@ STATUS_OF = {
     OK: GENUINE,
 }
 
-SORT_COLUMNS = ["card_id", "kafka_ts", "topic", "kafka_partition", "kafka_offset"]
+SORT_COLUMNS = ["card_id", "_kind", "kafka_ts", "topic", "kafka_partition", "kafka_offset"]
 
-FOLD_INPUT = [
+# Columns of the fold's input: messages (_kind 1) and lookup rows (_kind 0) together.
+UNION_COLUMNS = [
+    "card_id",
+    "_kind",
     "topic",
     "kafka_partition",
     "kafka_offset",
     "kafka_ts",
-    "card_id",
     "member_id",
     "amount",
     "pos_id",
     "postcode",
     "transaction_dt",
-    "ucl",
+    "malformed",
     "lat",
     "lon",
     "epoch_s",
+    "holder_id",
+    "score",
+    "ucl",
     "last_postcode",
     "last_transaction_dt",
     "prev_lat",
     "prev_lon",
     "last_epoch_s",
-    "_pre",
 ]
 
 SCORED_SCHEMA = T.StructType(
@@ -125,7 +137,14 @@ EXIT_SCHEMA = T.StructType(
     [
         T.StructField("_chunk", T.IntegerType()),
         T.StructField("card_id", T.StringType()),
-        T.StructField("valid", T.BooleanType()),
+        T.StructField("has_info", T.BooleanType()),
+        T.StructField("holder_id", T.StringType()),
+        T.StructField("score", T.IntegerType()),
+        T.StructField("ucl", T.DoubleType()),
+        T.StructField("info_postcode", T.StringType()),
+        T.StructField("info_dt", T.StringType()),
+        T.StructField("has_position", T.BooleanType()),
+        T.StructField("usable", T.BooleanType()),
         T.StructField("lat", T.DoubleType()),
         T.StructField("lon", T.DoubleType()),
         T.StructField("epoch_s", T.LongType()),
@@ -162,6 +181,23 @@ def step(position: Position, lat: float, lon: float, epoch: int, max_speed: floa
     return OK, km, elapsed, True
 
 
+def _cascade(malformed, card, postcode, dt, info, lat, lon, epoch, min_score):
+    """Reason of a message that the position does not decide, or None."""
+    if malformed or card is None or postcode is None or dt is None:
+        return MALFORMED
+    if info is None or info[0] is None:
+        return UNKNOWN_CARD
+    if info[1] is None:
+        return MISSING_SCORE
+    if info[1] < min_score:
+        return LOW_SCORE
+    if lat is None or lon is None:
+        return UNKNOWN_POSTCODE
+    if epoch is None:
+        return BAD_TIMESTAMP
+    return None
+
+
 def fold_batches(
     batches: Iterator[pa.RecordBatch],
     entries: dict,
@@ -170,15 +206,19 @@ def fold_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Fold sorted rows of one task, Arrow batch by Arrow batch.
 
-    Rows arrive sorted by card and arrival order.  A card segment starts
-    from ``entries[(chunk, card)]`` when given, else from the lookup seed
-    carried on its first row.  With ``emit_rows`` the scored rows are
-    yielded (untouched columns pass through as Arrow arrays); otherwise one
-    exit position per card segment.
+    Rows arrive sorted by card, then the card's lookup row (``_kind`` 0)
+    before its messages (``_kind`` 1) in arrival order.  The lookup row sets
+    the card's holder, score, limit and starting position; a segment that
+    continues a card from the previous chunk starts from
+    ``entries[(chunk, card)]`` instead.  With ``emit_rows`` the scored
+    messages are yielded (their other columns pass through as Arrow arrays);
+    otherwise one exit (lookup fields and position) per card segment.
     """
     max_speed = float(settings.max_speed_kmps)
     mod60 = settings.elapsed_mode == "mod60"
+    min_score = settings.min_score
     cur_key = None
+    info = None
     position = None
     exits = []
     for batch in batches:
@@ -186,48 +226,53 @@ def fold_batches(
         if n == 0:
             continue
         col = batch.column
-        names = batch.schema.names
-        idx = {name: i for i, name in enumerate(names)}
-        chunks = col(idx["_chunk"]).to_pylist()
-        cards = col(idx["card_id"]).to_pylist()
-        lats = col(idx["lat"]).to_pylist()
-        lons = col(idx["lon"]).to_pylist()
-        epochs = col(idx["epoch_s"]).to_pylist()
-        pcs = col(idx["postcode"]).to_pylist()
-        dts = col(idx["transaction_dt"]).to_pylist()
-        seed_cols = [col(idx[c]).to_pylist() for c in ("prev_lat", "prev_lon", "last_epoch_s", "last_postcode", "last_transaction_dt")]
-        decided = col(idx["_pre"]).to_pylist()
-        reasons = [None] * n
-        kms = [None] * n
-        elapsed = [None] * n
-        prev_pc = [None] * n
-        prev_dt = [None] * n
+        idx = {name: i for i, name in enumerate(batch.schema.names)}
+
+        def values(name):
+            return col(idx[name]).to_pylist()
+
+        chunks, cards, kinds = values("_chunk"), values("card_id"), values("_kind")
+        lats, lons, epochs = values("lat"), values("lon"), values("epoch_s")
+        pcs, dts, malformed = values("postcode"), values("transaction_dt"), values("malformed")
+        holders, scores, ucls = values("holder_id"), values("score"), values("ucl")
+        last_pcs, last_dts = values("last_postcode"), values("last_transaction_dt")
+        prev_lats, prev_lons, last_epochs = values("prev_lat"), values("prev_lon"), values("last_epoch_s")
+        kept = []
+        reasons, kms, elapsed, prev_pc, prev_dt, limits = [], [], [], [], [], []
         for i in range(n):
             key = (chunks[i], cards[i])
             if key != cur_key:
                 if cur_key is not None and not emit_rows:
-                    exits.append((cur_key, position))
+                    exits.append((cur_key, info, position))
                 cur_key = key
-                position = entries.get(key)
-                if position is None:
-                    position = seed_position(*(c[i] for c in seed_cols))
-            if decided[i] is not None:
-                # Decided without the position: the lookup's position is reported, nothing moves.
-                reasons[i] = decided[i]
-                prev_pc[i] = seed_cols[3][i]
-                prev_dt[i] = seed_cols[4][i]
+                entry = entries.get(key)
+                info, position = entry if entry is not None else (None, None)
+            if kinds[i] == 0:
+                info = (holders[i], scores[i], ucls[i], last_pcs[i], last_dts[i])
+                position = seed_position(prev_lats[i], prev_lons[i], last_epochs[i], last_pcs[i], last_dts[i])
                 continue
-            prev_pc[i] = position[4]
-            prev_dt[i] = position[5]
-            epoch = epochs[i]
-            reason, km, gap, advances = step(position, lats[i], lons[i], epoch, max_speed, mod60)
-            reasons[i] = reason
-            kms[i] = km
-            elapsed[i] = gap
-            if advances:
-                position = (True, lats[i], lons[i], epoch, pcs[i], dts[i])
-        if emit_rows:
+            reason = _cascade(malformed[i], cards[i], pcs[i], dts[i], info, lats[i], lons[i], epochs[i], min_score)
+            km = gap = None
+            if reason is not None:
+                # Decided without the position: the lookup's position is reported, nothing moves.
+                shown_pc, shown_dt = (info[3], info[4]) if info is not None else (None, None)
+            else:
+                shown_pc, shown_dt = position[4], position[5]
+                reason, km, gap, advances = step(position, lats[i], lons[i], epochs[i], max_speed, mod60)
+                if advances:
+                    position = (True, lats[i], lons[i], epochs[i], pcs[i], dts[i])
+            if emit_rows:
+                kept.append(i)
+                reasons.append(reason)
+                kms.append(km)
+                elapsed.append(gap)
+                prev_pc.append(shown_pc)
+                prev_dt.append(shown_dt)
+                limits.append(info[2] if info is not None else None)
+        if emit_rows and kept:
+            take = pa.array(kept, pa.int64())
             computed = {
+                "ucl": pa.array(limits, pa.float64()),
                 "status": pa.array([STATUS_OF[r] for r in reasons], pa.string()),
                 "reason": pa.array(reasons, pa.string()),
                 "prev_postcode": pa.array(prev_pc, pa.string()),
@@ -235,25 +280,41 @@ def fold_batches(
                 "km": pa.array(kms, pa.float64()),
                 "elapsed_s": pa.array(elapsed, pa.int64()),
             }
-            arrays = [computed[c] if c in computed else col(idx[c]) for c in SCORED_INTERNAL]
+            arrays = [computed[c] if c in computed else col(idx[c]).take(take) for c in SCORED_INTERNAL]
             yield pa.RecordBatch.from_arrays(arrays, names=SCORED_INTERNAL)
     if not emit_rows:
         if cur_key is not None:
-            exits.append((cur_key, position))
+            exits.append((cur_key, info, position))
         if exits:
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([k[0] for k, _ in exits], pa.int32()),
-                    pa.array([k[1] for k, _ in exits], pa.string()),
-                    pa.array([p[0] for _, p in exits], pa.bool_()),
-                    pa.array([p[1] for _, p in exits], pa.float64()),
-                    pa.array([p[2] for _, p in exits], pa.float64()),
-                    pa.array([p[3] for _, p in exits], pa.int64()),
-                    pa.array([p[4] for _, p in exits], pa.string()),
-                    pa.array([p[5] for _, p in exits], pa.string()),
-                ],
-                names=[f.name for f in EXIT_SCHEMA.fields],
-            )
+            yield _exit_batch(exits)
+
+
+def _exit_batch(exits) -> pa.RecordBatch:
+    """One row per card segment: its chunk, card, lookup fields and final position."""
+
+    def part(which: int, k: int) -> list:
+        return [None if e[which] is None else e[which][k] for e in exits]
+
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([e[0][0] for e in exits], pa.int32()),
+            pa.array([e[0][1] for e in exits], pa.string()),
+            pa.array([e[1] is not None for e in exits], pa.bool_()),
+            pa.array(part(1, 0), pa.string()),
+            pa.array(part(1, 1), pa.int32()),
+            pa.array(part(1, 2), pa.float64()),
+            pa.array(part(1, 3), pa.string()),
+            pa.array(part(1, 4), pa.string()),
+            pa.array([e[2] is not None for e in exits], pa.bool_()),
+            pa.array(part(2, 0), pa.bool_()),
+            pa.array(part(2, 1), pa.float64()),
+            pa.array(part(2, 2), pa.float64()),
+            pa.array(part(2, 3), pa.int64()),
+            pa.array(part(2, 4), pa.string()),
+            pa.array(part(2, 5), pa.string()),
+        ],
+        names=[f.name for f in EXIT_SCHEMA.fields],
+    )
 
 
 def _fold(df: DataFrame, entries: dict, settings: ScreeningSettings, emit_rows: bool) -> DataFrame:
@@ -265,53 +326,74 @@ def _fold(df: DataFrame, entries: dict, settings: ScreeningSettings, emit_rows:
     return df.mapInArrow(run, SCORED_SCHEMA if emit_rows else EXIT_SCHEMA)
 
 
-def _position_of_row(row) -> Position:
-    return (True, row["lat"], row["lon"], int(row["epoch_s"]), row["postcode"], row["transaction_dt"])
+def _exit_of_row(r):
+    info = (r["holder_id"], r["score"], r["ucl"], r["info_postcode"], r["info_dt"]) if r["has_info"] else None
+    epoch = r["epoch_s"]
+    position = (
+        (r["usable"], r["lat"], r["lon"], None if epoch is None else int(epoch), r["postcode"], r["transaction_dt"])
+        if r["has_position"]
+        else None
+    )
+    return info, position
 
 
 def _boundary_entries(ranged: DataFrame, settings: ScreeningSettings) -> dict:
-    """Exact entry positions of card segments that continue from the previous chunk."""
-    last_row = F.struct(*[F.col(c) for c in ["lat", "lon", "epoch_s", "postcode", "transaction_dt"]])
+    """Exact entries (lookup fields and position) of card segments that continue from the previous chunk."""
+    tail_row = F.struct(*[F.col(c) for c in ["lat", "lon", "epoch_s", "postcode", "transaction_dt"]])
     order = F.struct(*[F.col(c) for c in SORT_COLUMNS])
+    usable = (F.col("_kind") == 1) & F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("epoch_s").isNotNull()
     bounds = (
         ranged.groupBy("_chunk")
         .agg(
             F.min("card_id").alias("first"),
             F.max("card_id").alias("last"),
-            F.max_by(last_row, F.when(F.col("_pre").isNull(), order)).alias("tail"),
+            F.max_by(tail_row, F.when(usable, order)).alias("tail"),
         )
         .collect()
     )
     bounds.sort(key=lambda r: r["_chunk"])
-    # Continuation segments: (chunk, card) -> chunk of the same card just before it.
+    # Continuation segments: (chunk, card) -> the same card's segment in the chunk just before.
     previous_segment = {}
-    guesses = {}
+    tails = {}
     for before, after in zip(bounds, bounds[1:]):
-        # Rows without a card id are all decided without a position.
+        # Rows without a card id are all malformed and need no position.
         if before["last"] is not None and before["last"] == after["first"]:
             previous_segment[(after["_chunk"], after["first"])] = (before["_chunk"], before["last"])
-            if before["tail"] is not None:
-                guesses[(after["_chunk"], after["first"])] = _position_of_row(before["tail"])
+            tails[(after["_chunk"], after["first"])] = before["tail"]
     if not previous_segment:
         return {}
     spanning = sorted({card for _, card in previous_segment})
-    entries = dict(guesses)
+    # Lookup fields of the spanning cards: at most one row per chunk boundary.
+    infos = {
+        r["card_id"]: r
+        for r in ranged.where((F.col("_kind") == 0) & F.col("card_id").isin(spanning))
+        .select("card_id", "holder_id", "score", "ucl", "last_postcode", "last_transaction_dt", "prev_lat", "prev_lon", "last_epoch_s")
+        .collect()
+    }
+    entries = {}
+    for seg, tail in tails.items():
+        r = infos.get(seg[1])
+        info = (r["holder_id"], r["score"], r["ucl"], r["last_postcode"], r["last_transaction_dt"]) if r else None
+        if tail is not None:
+            guess = (True, tail["lat"], tail["lon"], int(tail["epoch_s"]), tail["postcode"], tail["transaction_dt"])
+        elif r is not None:
+            guess = seed_position(r["prev_lat"], r["prev_lon"], r["last_epoch_s"], r["last_postcode"], r["last_transaction_dt"])
+        else:
+            guess = None
+        entries[seg] = (info, guess)
     pending = set(previous_segment.values())
     exits: dict = {}
     while True:
-        rows = ranged.where(F.col("card_id").isin(spanning))
         wanted_chunks = sorted({chunk for chunk, _ in pending})
-        rows = rows.where(F.col("_chunk").isin(wanted_chunks))
+        rows = ranged.where(F.col("card_id").isin(spanning) & F.col("_chunk").isin(wanted_chunks))
         for r in _fold(rows, entries, settings, emit_rows=False).collect():
             key = (r["_chunk"], r["card_id"])
             if key in pending:
-                epoch = r["epoch_s"]
-                exits[key] = (r["valid"], r["lat"], r["lon"], None if epoch is None else int(epoch), r["postcode"], r["transaction_dt"])
+                exits[key] = _exit_of_row(r)
         changed = {}
         for seg, prev in previous_segment.items():
-            new_entry = exits[prev]
-            if entries.get(seg) != new_entry:
-                changed[seg] = new_entry
+            if entries.get(seg) != exits[prev]:
+                changed[seg] = exits[prev]
         if not changed:
             return entries
         entries.update(changed)
@@ -321,18 +403,40 @@ def _boundary_entries(ranged: DataFrame, settings: ScreeningSettings) -> dict:
             return entries
 
 
-def fold_in_arrival_order(screen: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Scored rows of a screening frame that carries ``_pre`` (the position-free reason or NULL).
+def fold_input(
+    messages: DataFrame,
+    lookup: DataFrame,
+    coordinates: DataFrame,
+    settings: ScreeningSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Decoded messages and lookup rows in one frame, ready to be partitioned by card together.
 
-    All rows are range-partitioned and checkpointed once, so the upstream
-    plan (decode, lookup and postcode joins) runs a single time; rows with
-    a position-free reason pass through the fold untouched.
+    Each card's lookup row (``_kind`` 0) carries its holder, score, limit and
+    starting position with coordinates; messages (``_kind`` 1) carry their
+    own coordinates and parsed time.  Both sides only meet the small
+    postcode dimension, so they reach the fold's single shuffle unshuffled.
+    """
+    decoded = decode_messages(messages)
+    cur = coordinates.select(F.col("postcode").alias("_pc"), "lat", "lon")
+    msgs = decoded.join(cur, decoded["postcode"] == cur["_pc"], "left").drop("_pc")
+    msgs = msgs.withColumn("epoch_s", epoch_seconds(F.col("transaction_dt"), settings)).withColumn("_kind", F.lit(1))
+    prev = coordinates.select(F.col("postcode").alias("_pc"), F.col("lat").alias("prev_lat"), F.col("lon").alias("prev_lon"))
+    rec = lookup.select(*LOOKUP_COLUMNS)
+    seeds = rec.join(prev, rec["last_postcode"] == prev["_pc"], "left").drop("_pc")
+    seeds = seeds.withColumn("last_epoch_s", epoch_seconds(F.col("last_transaction_dt"), settings)).withColumn("_kind", F.lit(0))
+    return msgs.unionByName(seeds, allowMissingColumns=True).select(*UNION_COLUMNS)
+
+
+def fold_in_arrival_order(union: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Scored messages of a ``fold_input`` frame.
+
+    Messages and lookup rows are range-partitioned and checkpointed together
+    (one shuffle); the frame is persisted while the range partitioner samples
+    it, so decoding runs once.
     """
-    spark = screen.sparkSession
+    spark = union.sparkSession
     checkpoint_root(spark)
-    # Range partitioning samples its input in a job of its own; keep the
-    # screened rows so that the upstream plan is not evaluated twice.
-    upstream = screen.select(*FOLD_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
+    upstream = union.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ranged = (
             upstream.repartitionByRange(*SORT_COLUMNS)
@@ -346,11 +450,6 @@ def fold_in_arrival_order(screen: DataFrame, settings: ScreeningSettings = DEFAU
     return _fold(ranged, entries, settings, emit_rows=True)
 
 
-def score_screen(screen: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Scored rows (internal columns) of a screening frame."""
-    return fold_in_arrival_order(screen.withColumn("_pre", position_free_reason(settings)), settings)
-
-
 def score_backlog(
     messages: DataFrame,
     lookup: DataFrame,
@@ -358,4 +457,4 @@ def score_backlog(
     settings: ScreeningSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Scored rows (internal columns) of every broker record, each card in arrival order."""
-    return score_screen(screening_frame(messages, lookup, coordinates, settings), settings)
+    return fold_in_arrival_order(fold_input(messages, lookup, coordinates, settings), settings)
