@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions.jsoncodec import decode_txn_json
 from cardscreen.functions.timeparse import epoch_seconds
-from cardscreen.settings import OK, SPEED
+from cardscreen.settings import FRAUDULENT, OK, SPEED
 
 KEY_COLUMNS = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -99,3 +99,22 @@ def velocity_report(scored: DataFrame) -> DataFrame:
             F.max("_kmps").alias("max_kmps"),
         )
     )
+
+
+def terminal_fraud_rate(scored: DataFrame) -> DataFrame:
+    """Per terminal (pos_id) and UTC day of the transaction time: records with a verdict,
+    how many were fraudulent, and that share.  Days are NULL for unparseable times.
+
+    A busy terminal is pre-aggregated in every task before the shuffle.
+    """
+    epoch = epoch_seconds(F.col("transaction_dt"))
+    judged = scored.where(F.col("status").isNotNull()).select(
+        "pos_id",
+        F.date_from_unix_date(F.floor(epoch / F.lit(86400)).cast("int")).alias("day"),
+        (F.col("status") == FRAUDULENT).cast("long").alias("_fraud"),
+    )
+    counts = judged.groupBy("pos_id", "day").agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.sum("_fraud").alias("n_fraudulent"),
+    )
+    return counts.withColumn("fraud_share", F.col("n_fraudulent") / F.col("n_scored"))

@@ -345,6 +345,11 @@ def card_velocity_report(spark: SparkSession, folder: str) -> DataFrame:
     return rp.velocity_report(scored(spark, folder))
 
 
+def terminal_fraud_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per terminal and day: records with a verdict, fraudulent ones and their share."""
+    return rp.terminal_fraud_rate(scored(spark, folder))
+
+
 def txn_json_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Every scored record rendered as a JSON object of its six fields and status."""
     return outputs.json_lines(scored(spark, folder))

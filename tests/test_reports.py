@@ -22,3 +22,24 @@ def test_velocity_report_matches_audit(spark, sf001):
         gn, gs, gm = got[key]
         assert (gn, gs) == (n, s)
         assert (gm is None and m is None) or abs(gm - m) < 1e-9
+
+
+def test_terminal_fraud_rate_matches_rows(spark, sf001):
+    scored = jobs.scored(spark, sf001)
+    got = {(r["pos_id"], r["day"]): (r["n_scored"], r["n_fraudulent"], r["fraud_share"]) for r in reports.terminal_fraud_rate(scored).collect()}
+    expected = {}
+    for r in scored.collect():
+        if r["status"] is None:
+            continue
+        try:
+            day = dt.datetime.strptime(r["transaction_dt"], "%d-%m-%Y %H:%M:%S").date()
+        except ValueError:
+            day = None
+        if day is not None and r["transaction_dt"] != day.strftime("%d-%m-%Y") + r["transaction_dt"][10:]:
+            day = None
+        n, f = expected.get((r["pos_id"], day), (0, 0))
+        expected[(r["pos_id"], day)] = (n + 1, f + (r["status"] == "Fraudulent"))
+    assert got.keys() == expected.keys()
+    for key, (n, f) in expected.items():
+        assert got[key][:2] == (n, f)
+        assert abs(got[key][2] - f / n) < 1e-12
