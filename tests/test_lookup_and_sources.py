@@ -132,3 +132,16 @@ def test_refresh_publish_and_advance_are_idempotent(spark, sf001):
     advanced = lk.advance_lookup(lookup, scored)
     again = lk.advance_lookup(advanced, scored)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in advanced.collect())
+
+
+def test_arrival_sequence_with_many_partitions(spark, sf001):
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    old_coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted(r["seq"] for r in arrival_sequence(jobs.messages(spark, sf001)).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old_coalesce)
+    assert got == list(range(1, len(got) + 1))
