@@ -43,3 +43,24 @@ def test_terminal_fraud_rate_matches_rows(spark, sf001):
     for key, (n, f) in expected.items():
         assert got[key][:2] == (n, f)
         assert abs(got[key][2] - f / n) < 1e-12
+
+
+def test_scoring_laws_on_backlog(spark, sf01):
+    scored = jobs.scored(spark, sf01)
+    audit = reports.scoring_audit(scored).collect()
+    assert audit
+    for r in audit:
+        fast = r["kmps"] is not None and r["kmps"] > 0.25
+        assert (r["reason"] == "speed") == fast, r
+    late = reports.late_events(scored).collect()
+    assert late
+    assert all(r["status"] == "Genuine" and r["reason"] == "ok" and r["elapsed_s"] <= 0 for r in late)
+    # A late row becomes the card's position: the next checked row of that card is compared with it.
+    rows = sorted(
+        (r for r in scored.collect() if r["reason"] in ("speed", "ok", "no_history")),
+        key=lambda r: (r["card_id"], r["kafka_ts"], r["topic"], r["kafka_partition"], r["kafka_offset"]),
+    )
+    late_keys = {(r["topic"], r["kafka_partition"], r["kafka_offset"]) for r in late}
+    for before, after in zip(rows, rows[1:]):
+        if before["card_id"] == after["card_id"] and (before["topic"], before["kafka_partition"], before["kafka_offset"]) in late_keys:
+            assert (after["prev_postcode"], after["prev_transaction_dt"]) == (before["postcode"], before["transaction_dt"])
