@@ -64,3 +64,26 @@ def test_scoring_laws_on_backlog(spark, sf01):
     for before, after in zip(rows, rows[1:]):
         if before["card_id"] == after["card_id"] and (before["topic"], before["kafka_partition"], before["kafka_offset"]) in late_keys:
             assert (after["prev_postcode"], after["prev_transaction_dt"]) == (before["postcode"], before["transaction_dt"])
+
+
+def test_mod60_changes_only_position_checked_rows(spark, sf001):
+    total = {tuple(r[:3]): r for r in jobs.sequential_scoring(spark, sf001).collect()}
+    mod60 = {tuple(r[:3]): r for r in jobs.sequential_scoring_mod60(spark, sf001).collect()}
+    assert total.keys() == mod60.keys()
+    checked = {"speed", "ok", "no_history"}
+    for key, a in total.items():
+        b = mod60[key]
+        assert a[:9] == b[:9]
+        if a["reason"] not in checked or b["reason"] not in checked:
+            assert (a["status"], a["reason"]) == (b["status"], b["reason"])
+
+
+def test_lookup_get_misses_give_empty_fields(spark):
+    from cardscreen.operators.lookup import lookup_get
+    from cardscreen.schemas import LOOKUP
+
+    # Made-up card ids.
+    lookup = spark.createDataFrame([("c1", "m1", 300, "10001", "01-01-2024 00:00:00", 5.0)], LOOKUP)
+    ids = spark.createDataFrame([("c1",), ("c1",), ("c9",), (None,)], "card_id string")
+    got = sorted((tuple(r) for r in lookup_get(ids, lookup).collect()), key=lambda r: r[0])
+    assert got == [("c1", "m1", 300, "10001", "01-01-2024 00:00:00", 5.0), ("c9", None, None, None, None, None)]
