@@ -87,3 +87,10 @@ def test_lookup_get_misses_give_empty_fields(spark):
     ids = spark.createDataFrame([("c1",), ("c1",), ("c9",), (None,)], "card_id string")
     got = sorted((tuple(r) for r in lookup_get(ids, lookup).collect()), key=lambda r: r[0])
     assert got == [("c1", "m1", 300, "10001", "01-01-2024 00:00:00", 5.0), ("c9", None, None, None, None, None)]
+
+
+def test_quarantine_holds_exactly_the_malformed_records(spark, odd):
+    quarantined = {tuple(r[:3]) for r in jobs.message_quarantine(spark, odd).collect()}
+    malformed = {tuple(r[:3]) for r in jobs.sequential_scoring(spark, odd).collect() if r["reason"] == "malformed"}
+    assert quarantined == malformed
+    assert quarantined
