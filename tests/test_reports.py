@@ -94,3 +94,19 @@ def test_quarantine_holds_exactly_the_malformed_records(spark, odd):
     malformed = {tuple(r[:3]) for r in jobs.sequential_scoring(spark, odd).collect() if r["reason"] == "malformed"}
     assert quarantined == malformed
     assert quarantined
+
+
+def test_last_seen_and_advance_follow_arrival_order(spark, sf001):
+    scored = jobs.scored(spark, sf001).collect()
+    order = sorted(scored, key=lambda r: (r["kafka_ts"], r["topic"], r["kafka_partition"], r["kafka_offset"]))
+    seen, genuine = {}, {}
+    for r in order:
+        if r["status"] is not None:
+            seen[r["card_id"]] = (r["postcode"], r["transaction_dt"])
+        if r["status"] == "Genuine":
+            genuine[r["card_id"]] = (r["postcode"], r["transaction_dt"])
+    got_seen = {r["card_id"]: (r["postcode"], r["transaction_dt"]) for r in jobs.card_last_seen(spark, sf001).collect()}
+    assert got_seen == seen
+    advanced = {r["card_id"]: (r["last_postcode"], r["last_transaction_dt"]) for r in jobs.lookup_advance(spark, sf001).collect()}
+    for card, position in genuine.items():
+        assert advanced[card] == position
