@@ -31,7 +31,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Every later use reads the same rows, whichever executors are lost.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

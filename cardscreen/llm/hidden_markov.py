@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscreen.llm.corpus import stored, text_slices
@@ -128,10 +128,10 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def rows(**columns) -> pa.RecordBatch:
         size = len(next(iter(columns.values())))
-        types = {"chunk": pa.string(), "doc_id": pa.int64(), "train": pa.bool_(), "tokens": pa.binary(), "place": pa.int32(), "word": pa.string(), "uses": pa.int64()}
+        types = {"chunk": pa.int64(), "doc_id": pa.int64(), "train": pa.bool_(), "tokens": pa.binary(), "place": pa.int32(), "word": pa.string(), "uses": pa.int64()}
         return pa.RecordBatch.from_arrays([pa.array(columns.get(n, [None] * size), t) for n, t in types.items()], list(types))
 
-    def words(chunk: str, numbers: dict, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def words(chunk: int, numbers: dict, uses: np.ndarray) -> Iterator[pa.RecordBatch]:
         listed = list(numbers)
         for start in range(0, len(listed), 100_000):
             part = [w.decode() for w in listed[start : start + 100_000]]
@@ -140,7 +140,7 @@ def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     numbers: dict[bytes, int] | None = None
     for part in text_slices(batches):
         if numbers is None:
-            numbers, chunk, seen, uses = defaultdict(), uuid.uuid4().hex, 0, np.zeros(0, dtype=np.int64)
+            numbers, chunk, seen, uses = defaultdict(), uuid.uuid4().int >> 65, 0, np.zeros(0, dtype=np.int64)
             numbers.default_factory = numbers.__len__
         trains, found = part.column(2).to_pylist(), []
         for text in part.column(1).to_pylist():
@@ -164,12 +164,11 @@ def _ending_class(word: Column) -> Column:
     return (F.crc32(F.right(word, F.lit(3)).cast("binary")) % ENDING_CLASSES).cast("int")
 
 
-def _symbols(documents: pa.Table, words: pa.Table) -> pa.Table:
-    """A chunk's documents as symbols, with the figures that depend on word counts."""
-    places = words["place"].to_numpy()
-    order = np.argsort(places)
-    symbol, known, base, inside = (words[name].to_numpy()[order] for name in ("symbol", "known", "base", "inside"))
-    symbol = symbol.astype(np.int16)
+def _symbols(documents: pa.Table, words: pa.Table, mass: int) -> pa.Table:
+    """A chunk's documents as symbols, with the figures that depend on word counts; ``mass`` is what these add up to with one more for each word and for the unseen."""
+    order = np.argsort(words["place"].to_numpy())
+    symbol, count, inside = (words[name].to_numpy()[order] for name in ("symbol", "count", "inside"))
+    symbol, known, base = symbol.astype(np.int16), count > 0, np.log10((count + 1) / mass)
     rows = []
     for doc_id, train, content in zip(*(documents[n].to_pylist() for n in ("doc_id", "train", "tokens"))):
         tokens = np.frombuffer(content, dtype=np.int32)
@@ -186,31 +185,32 @@ def encode(docs: DataFrame) -> tuple[DataFrame, int]:
     """
     chunks = stored(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "train").mapInArrow(
-            _number_words, "chunk string, doc_id long, train boolean, tokens binary, place int, word string, uses long"
+            _number_words, "chunk long, doc_id long, train boolean, tokens binary, place int, word string, uses long"
         ),
         "word-chunks",
     )
-    words = chunks.where("word IS NOT NULL").select("chunk", "place", "word", "uses")
-    counts = stored(words.groupBy("word").agg(F.sum("uses").alias("count")), "word-counts")
-    tokens, vocabulary = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    # A word has one row per chunk.  One shuffle gives each of them the word's corpus count.
+    same_word = Window.partitionBy("word")
+    words = chunks.where("word IS NOT NULL").select(F.col("chunk").alias("of_chunk"), "place", "word", "uses")
+    first = F.row_number().over(same_word.orderBy("of_chunk")) == 1
+    words = stored(words.withColumn("count", F.sum("uses").over(same_word)).withColumn("first", first).drop("uses"), "word-counts")
+    learned = words.where("first AND count > 0")
+    tokens, vocabulary = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
     # Both tables below have at most as many rows as the model has symbols.
-    top = [r.word for r in counts.where("count > 0").orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("word").collect()]
-    frequent = docs.sparkSession.createDataFrame(list(zip(top, range(len(top)))), "word string, rank int")
-    rare = counts.join(F.broadcast(frequent), "word", "left").withColumn("class", _ending_class(F.col("word")))
-    masses = rare.where("rank IS NULL AND count > 0").groupBy("class").agg(F.sum(F.col("count") + 1).alias("mass"))
+    top = [r.word for r in learned.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("word").collect()]
+    frequent = F.broadcast(docs.sparkSession.createDataFrame(list(zip(top, range(len(top)))), "word string, rank int"))
+    masses = learned.join(frequent, "word", "left_anti").groupBy(_ending_class(F.col("word")).alias("class")).agg(F.sum(F.col("count") + 1).alias("mass"))
     inside = F.when(F.col("rank").isNull(), F.log10((F.col("count") + 1) / (F.coalesce("mass", F.lit(0)) + 1))).otherwise(0.0)
-    figures = rare.join(F.broadcast(masses), "class", "left").select(
-        "word",
-        F.coalesce("rank", F.col("class") + FREQUENT_WORDS).alias("symbol"),
-        (F.col("count") > 0).cast("int").alias("known"),
-        F.log10((F.col("count") + 1) / F.lit(float(tokens + vocabulary + 1))).alias("base"),
-        inside.alias("inside"),
-    )
-    looked_up = words.select(F.col("chunk").alias("of_chunk"), "place", "word").join(figures, "word").drop("word")
+    ranked = words.join(frequent, "word", "left").withColumn("class", _ending_class(F.col("word"))).join(F.broadcast(masses), "class", "left")
+    looked_up = ranked.select("of_chunk", "place", F.coalesce("rank", F.col("class") + FREQUENT_WORDS).alias("symbol"), "count", inside.alias("inside"))
     documents = chunks.where("word IS NULL").select("chunk", "doc_id", "train", "tokens")
+
+    def symbols(documents: pa.Table, words: pa.Table) -> pa.Table:
+        return _symbols(documents, words, tokens + vocabulary + 1)
+
     encoded = documents.groupBy("chunk").cogroup(looked_up.groupBy("of_chunk")).applyInArrow(
-        _symbols, "doc_id long, train boolean, symbols binary, n_tokens long, n_known long, base_score double, inside double"
+        symbols, "doc_id long, train boolean, symbols binary, n_tokens long, n_known long, base_score double, inside double"
     )
     return stored(encoded, "symbols"), tokens
 
