@@ -31,34 +31,40 @@ _PARSE_SCHEMA = (
     "card_id variant, member_id variant, amount bigint, pos_id variant, "
     "postcode variant, transaction_dt variant, _corrupt_record string"
 )
+_STRICT = {"allowNumericLeadingZeros": "true", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PARSE_OPTIONS = {
-    "allowNumericLeadingZeros": "true",
+    **_STRICT,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
 
-# Variant types that hold a JSON integer.  Integers beyond 64 bits come back
-# as DECIMAL(p,0) with more than 18 digits; a decimal with fewer digits came
-# from a number written with a fraction.
+# Variant types that only a JSON integer gives.  Other numbers may be integers
+# beyond 64 bits or have a fraction, which only their text tells.
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def _is_integer_type(type_name: Column) -> Column:
-    wide_integer = type_name.startswith("DECIMAL(") & type_name.rlike(r"^DECIMAL\((19|[2-9][0-9]|[1-9][0-9]{2,}),0\)$")
-    return type_name.isin(*_INTEGER_TYPES) | wide_integer
+def _other_number(type_name: Column) -> Column:
+    return type_name.startswith("DECIMAL") | type_name.isin("DOUBLE", "FLOAT")
+
+
+def _digits_as_written(value: Column, name: str) -> Column:
+    """Digits of field ``name`` if it is written as an integer, without leading zeros; else NULL."""
+    written = F.from_json(value, f"{name} string", _STRICT)[name]
+    return F.when(written.rlike(r"^-?[0-9]+\z"), F.regexp_replace(written, r"^(-?)0+(?=[0-9])", "$1"))
 
 
 def _exactly_one_object(value: Column) -> Column:
     """False when text follows the first JSON object (the parser stops after it).
 
-    A valid object ends with its closing brace; text after a closing brace
-    other than a comma, bracket or brace is parsed again as an array whose
-    elements are the top-level values, which must be exactly one.
+    A valid object ends with its closing brace.  If there is text behind another
+    brace, the text is parsed again as the only element of an array, and as a field
+    of an object with one more field behind it; only a single value fits both.
     """
-    ends_with_brace = value.rlike(r"\}\s*$")
-    suspicious = value.rlike(r"\}\s*[^\s,\]}]")
-    wrapped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", {"allowNumericLeadingZeros": "true"})
-    return F.coalesce(ends_with_brace & (~suspicious | (F.size(wrapped) == 1)), F.lit(False))
+    ends_with_brace = value.rlike(r"\}\s*\z")
+    suspicious = value.rlike(r"\}\s*\S")
+    element = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>", _STRICT)) == 1
+    field = F.from_json(F.concat(F.lit('{"value":'), value, F.lit(',"behind":1}')), "behind int", _STRICT)["behind"] == 1
+    return F.coalesce(ends_with_brace & (~suspicious | F.coalesce(element & field, F.lit(False))), F.lit(False))
 
 
 def decode_txn_json(df: DataFrame, value_col: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -73,6 +79,7 @@ def decode_txn_json(df: DataFrame, value_col: str = "value", keep: list[str] | N
         parsed.alias("_j"),
         F.col(value_col).isNull().alias("_vnull"),
         _exactly_one_object(F.col(value_col)).alias("_single"),
+        F.col(value_col).alias("_value"),
     )
     # The JSON type of each variant field, computed once per record.
     typed = staged.select(
@@ -80,6 +87,7 @@ def decode_txn_json(df: DataFrame, value_col: str = "value", keep: list[str] | N
         "_j",
         "_vnull",
         "_single",
+        "_value",
         *[F.schema_of_variant(F.col(f"_j.{name}")).alias(f"_t_{name}") for name in _ID_FIELDS + ["transaction_dt"]],
     )
     oks = []
@@ -87,9 +95,10 @@ def decode_txn_json(df: DataFrame, value_col: str = "value", keep: list[str] | N
     for name in _ID_FIELDS:
         t = F.col(f"_t_{name}")
         is_text = t == "STRING"
-        is_int = _is_integer_type(t)
-        oks.append(t.isNull() | (t == "VOID") | is_text | is_int)
-        texts[name] = F.when(is_text | is_int, F.col(f"_j.{name}").cast("string"))
+        plain = is_text | t.isin(*_INTEGER_TYPES)
+        written = F.when(_other_number(t), _digits_as_written(F.col("_value"), name))
+        oks.append(t.isNull() | (t == "VOID") | plain | written.isNotNull())
+        texts[name] = F.when(plain, F.col(f"_j.{name}").cast("string")).otherwise(written)
     t_dt = F.col("_t_transaction_dt")
     oks.append(t_dt.isNull() | t_dt.isin("STRING", "VOID"))
     texts["transaction_dt"] = F.when(t_dt == "STRING", F.col("_j.transaction_dt").cast("string"))

@@ -44,7 +44,7 @@ class ScreeningSettings:
     max_rank: int = 9
     sigmas: int = 3
     time_pattern: str = "dd-MM-yyyy HH:mm:ss"
-    time_regex: str = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}$"
+    time_regex: str = r"^\d{2}-\d{2}-\d{4} \d{2}:\d{2}:\d{2}\z"
     elapsed_mode: str = "total"
 
     def with_elapsed(self, mode: str) -> "ScreeningSettings":

@@ -19,6 +19,8 @@ TIME_CASES = [
     ("01-02-2024 00:00", None),
     (" 01-02-2024 00:00:00", None),
     ("01-02-2024 00:00:00 ", None),
+    ("01-02-2024 00:00:00\n", None),
+    ("01-02-2024 00:00:00\r", None),
     ("01-02-2024 24:00:00", None),
     ("", None),
     (None, None),
@@ -120,3 +122,34 @@ def test_time_parse_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [int(dt.datetime(2024, 7, 1, 12, tzinfo=dt.timezone.utc).timestamp()), None]
+
+
+# Made-up messages: text around one object, and what is left of an id written as a number.
+ONE_OBJECT = '{"card_id":"9","amount":1,"postcode":"10001","transaction_dt":"x"}'
+REJECTED = [
+    f"{ONE_OBJECT},{ONE_OBJECT}",
+    f"{ONE_OBJECT} {ONE_OBJECT}",
+    ONE_OBJECT + "}",
+    ONE_OBJECT + "]}",
+    ONE_OBJECT + ',"behind":1}',
+    f"[{ONE_OBJECT}]",
+    "{'card_id':\"9\"}",
+    '{"card_id":"9","extra":NaN}',
+    '{"card_id":10.0}',
+    '{"card_id":1234567890123456789012.0}',
+    '{"card_id":1e3}',
+]
+NUMBERS = {"000123": "123", "0": "0", "123456789012345678901234567890123456789012": "123456789012345678901234567890123456789012", "12345678901234567890": "12345678901234567890"}
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    accepted = [ONE_OBJECT, ONE_OBJECT + " \n", '{"device":{"a":{}},"card_id":"a}b"}', '{"card_id":"9","tags":[{}]}']
+    df = spark.createDataFrame([(t,) for t in REJECTED + accepted], "value string")
+    got = {r["value"]: r["malformed"] for r in decode_txn_json(df).collect()}
+    assert [t for t in REJECTED if not got[t]] == []
+    assert [t for t in accepted if got[t]] == []
+
+
+def test_bare_integers_keep_their_digits(spark):
+    df = spark.createDataFrame([(n, f'{{"card_id":{n}}}') for n in NUMBERS], "n string, value string")
+    assert {r["n"]: r["card_id"] for r in decode_txn_json(df).collect()} == NUMBERS
