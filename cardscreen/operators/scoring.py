@@ -24,10 +24,11 @@ fold is exact and balanced:
   positions are found by a fixed-point iteration that only folds the rows
   of spanning cards: start from a guess (the last dated row of the previous
   chunk), fold each chunk from its entry, take the exit positions as the
-  next entries, and stop when nothing changes.  After k iterations the
-  first k chunks of every card are exact, so it always terminates; as the
-  position resynchronises at the first genuine transaction of a chunk, it
-  usually stops after one;
+  next entries, and stop when nothing changes. A chunk in which no verdict of
+  the card depends on its position hands its entry on without another pass.
+  After k iterations the first k other chunks of every card are exact, so it
+  always terminates; as the position resynchronises at the first genuine
+  transaction of a chunk, it usually stops after one;
 * a final pass folds every chunk from its exact entry and emits the rows.
 
 Inside a task the fold streams Arrow batches and carries the position
@@ -150,6 +151,7 @@ EXIT_SCHEMA = T.StructType(
         T.StructField("epoch_s", T.LongType()),
         T.StructField("postcode", T.StringType()),
         T.StructField("transaction_dt", T.StringType()),
+        T.StructField("hands_on", T.BooleanType()),
     ]
 )
 
@@ -212,7 +214,8 @@ def fold_batches(
     continues a card from the previous chunk starts from
     ``entries[(chunk, card)]`` instead.  With ``emit_rows`` the scored
     messages are yielded (their other columns pass through as Arrow arrays);
-    otherwise one exit (lookup fields and position) per card segment.
+    otherwise one exit per card segment: lookup fields, position, and whether the
+    segment hands on any position that it is entered with.
     """
     max_speed = float(settings.max_speed_kmps)
     mod60 = settings.elapsed_mode == "mod60"
@@ -220,6 +223,7 @@ def fold_batches(
     cur_key = None
     info = None
     position = None
+    hands_on = True
     exits = []
     for batch in batches:
         n = batch.num_rows
@@ -243,11 +247,13 @@ def fold_batches(
             key = (chunks[i], cards[i])
             if key != cur_key:
                 if cur_key is not None and not emit_rows:
-                    exits.append((cur_key, info, position))
+                    exits.append((cur_key, info, position, hands_on))
                 cur_key = key
+                hands_on = True
                 entry = entries.get(key)
                 info, position = entry if entry is not None else (None, None)
             if kinds[i] == 0:
+                hands_on = False
                 info = (holders[i], scores[i], ucls[i], last_pcs[i], last_dts[i])
                 position = seed_position(prev_lats[i], prev_lons[i], last_epochs[i], last_pcs[i], last_dts[i])
                 continue
@@ -257,6 +263,7 @@ def fold_batches(
                 # Decided without the position: the lookup's position is reported, nothing moves.
                 shown_pc, shown_dt = (info[3], info[4]) if info is not None else (None, None)
             else:
+                hands_on = False
                 shown_pc, shown_dt = position[4], position[5]
                 reason, km, gap, advances = step(position, lats[i], lons[i], epochs[i], max_speed, mod60)
                 if advances:
@@ -284,7 +291,7 @@ def fold_batches(
             yield pa.RecordBatch.from_arrays(arrays, names=SCORED_INTERNAL)
     if not emit_rows:
         if cur_key is not None:
-            exits.append((cur_key, info, position))
+            exits.append((cur_key, info, position, hands_on))
         if exits:
             yield _exit_batch(exits)
 
@@ -312,6 +319,7 @@ def _exit_batch(exits) -> pa.RecordBatch:
             pa.array(part(2, 3), pa.int64()),
             pa.array(part(2, 4), pa.string()),
             pa.array(part(2, 5), pa.string()),
+            pa.array([e[3] for e in exits], pa.bool_()),
         ],
         names=[f.name for f in EXIT_SCHEMA.fields],
     )
@@ -381,26 +389,30 @@ def _boundary_entries(ranged: DataFrame, settings: ScreeningSettings) -> dict:
         else:
             guess = None
         entries[seg] = (info, guess)
-    pending = set(previous_segment.values())
-    exits: dict = {}
+    followed = set(previous_segment.values())
+    pending, exits, hands_on, kept = followed, {}, set(), False
+    rows = ranged.where(F.col("card_id").isin(spanning))
     while True:
-        wanted_chunks = sorted({chunk for chunk, _ in pending})
-        rows = ranged.where(F.col("card_id").isin(spanning) & F.col("_chunk").isin(wanted_chunks))
-        for r in _fold(rows, entries, settings, emit_rows=False).collect():
+        for r in _fold(rows.where(F.col("_chunk").isin(sorted({chunk for chunk, _ in pending}))), entries, settings, emit_rows=False).collect():
             key = (r["_chunk"], r["card_id"])
             if key in pending:
                 exits[key] = _exit_of_row(r)
-        changed = {}
-        for seg, prev in previous_segment.items():
-            if entries.get(seg) != exits[prev]:
-                changed[seg] = exits[prev]
-        if not changed:
-            return entries
-        entries.update(changed)
+                if r["hands_on"]:
+                    hands_on.add(key)
+        changed = set()
+        for seg in sorted(previous_segment):  # in chunk order, so that an entry is handed on as far as it goes
+            before = previous_segment[seg]
+            entry = entries[before] if before in hands_on and before in entries else exits[before]
+            if entries.get(seg) != entry:
+                entries[seg] = entry
+                changed.add(seg)
         # Only segments whose entry moved can change their exit.
-        pending = {seg for seg in changed if seg in previous_segment.values()}
+        pending = (changed & followed) - hands_on
         if not pending:
             return entries
+        if not kept:
+            # Later passes read the rows of spanning cards alone.
+            rows, kept = rows.checkpoint(), True
 
 
 def fold_input(

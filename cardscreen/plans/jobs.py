@@ -20,10 +20,10 @@ from cardscreen.operators.arrival import arrival_sequence
 from cardscreen.operators.scoring import score_backlog
 from cardscreen.schemas import LOOKUP, LOOKUP_COLUMNS, SCORED_COLUMNS, TXN_HISTORY
 from cardscreen.session import scratch_path
-from cardscreen.settings import DEFAULT_SETTINGS, ScreeningSettings
+from cardscreen.settings import DEFAULT_SETTINGS, MALFORMED, ScreeningSettings
 from cardscreen.sinks import outputs
 from cardscreen.sources.postcodes import dedup_postcodes, parse_postcode_lines, postcode_coordinates, postcode_drift
-from cardscreen.sources.tables import read_table, spread_small_scan
+from cardscreen.sources.tables import read_table
 
 KEY_COLUMNS = ["topic", "kafka_partition", "kafka_offset"]
 MOD60 = DEFAULT_SETTINGS.with_elapsed("mod60")
@@ -34,12 +34,12 @@ MOD60 = DEFAULT_SETTINGS.with_elapsed("mod60")
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
     """The transaction history table."""
-    return spread_small_scan(read_table(spark, folder, "txn_history"))
+    return read_table(spark, folder, "txn_history")
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """The broker records of the transaction topics."""
-    return spread_small_scan(read_table(spark, folder, "txn_messages"))
+    return read_table(spark, folder, "txn_messages")
 
 
 def cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +63,11 @@ def assembled_lookup(spark: SparkSession, folder: str, settings: ScreeningSettin
     return lk.assemble_lookup(c, lk.card_score_join(c, scores(spark, folder)), pf.card_profile(history(spark, folder), settings))
 
 
+def lookup_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The assembled lookup written once, for jobs that both score with it and update it."""
+    return lk.read_snapshot(spark, lk.write_snapshot(assembled_lookup(spark, folder), scratch_path(spark, "lookup")), LOOKUP)
+
+
 def screen(spark: SparkSession, folder: str, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Decoded records with lookup record, coordinates and parsed times: the rules' input."""
     return rl.screening_frame(messages(spark, folder), assembled_lookup(spark, folder, settings), coordinates(spark, folder), settings)
@@ -185,19 +190,20 @@ def profile_publish(spark: SparkSession, folder: str) -> DataFrame:
     return lk.publish_profile(base, pf.card_profile(history(spark, folder)))
 
 
-def card_profile_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def card_profile_refresh(spark: SparkSession, folder: str, tables: tuple[str, str, str] = ("recent_genuine", "card_amounts", "card_profiles")) -> DataFrame:
     """Reload history, rebuild ranked, statistics and profile tables, publish into the lookup.
 
     Every intermediate table is dropped and recreated from its query, and the
     refreshed lookup is written as a new snapshot; running it twice on the
-    same inputs gives the same lookup.
+    same inputs gives the same lookup.  ``tables`` names the three tables, so that
+    runs in one catalog need not share them.
     """
     work = scratch_path(spark, "profile_refresh")
     loaded = history(spark, folder)
     loaded.write.mode("overwrite").parquet(f"{work}/history")
     hist = spark.read.schema(TXN_HISTORY).parquet(f"{work}/history")
-    ranked = outputs.materialize_table(pf.recent_genuine_topk(hist), "card_transactions_rank", f"{work}/rank")
-    stats = outputs.materialize_table(pf.amount_stats(ranked), "card_stage", f"{work}/stage")
+    ranked = outputs.materialize_table(pf.recent_genuine_topk(hist), tables[0], f"{work}/rank")
+    stats = outputs.materialize_table(pf.amount_stats(ranked), tables[1], f"{work}/stage")
     latest = ranked.where(F.col("rank") == 1)
     position = F.struct(F.col("postcode"), F.col("transaction_dt"))
     preference = F.struct(F.col("postcode").isNotNull(), F.col("postcode"))
@@ -208,7 +214,7 @@ def card_profile_refresh(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_p.postcode").alias("postcode"),
         F.col("_p.transaction_dt").alias("transaction_dt"),
     )
-    profile = outputs.materialize_table(profile, "card_lookup_profile", f"{work}/profile")
+    profile = outputs.materialize_table(profile, tables[2], f"{work}/profile")
     c = cards(spark, folder)
     base = lk.member_lookup(c, lk.card_score_join(c, scores(spark, folder)))
     path = lk.write_snapshot(lk.publish_profile(base, profile), f"{work}/lookup")
@@ -217,16 +223,16 @@ def card_profile_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert each card's last-seen position into the lookup, as a new snapshot."""
-    base = assembled_lookup(spark, folder)
-    updated = lk.upsert_last_seen(base, lk.card_last_seen(scored(spark, folder)))
+    base = lookup_snapshot(spark, folder)
+    updated = lk.upsert_last_seen(base, lk.card_last_seen(score_backlog(messages(spark, folder), base, coordinates(spark, folder))))
     path = lk.write_snapshot(updated, scratch_path(spark, "lookup_upsert"))
     return lk.read_snapshot(spark, path, LOOKUP)
 
 
 def lookup_advance(spark: SparkSession, folder: str) -> DataFrame:
     """Advance the lookup positions from genuine scored transactions, as a new snapshot."""
-    base = assembled_lookup(spark, folder)
-    advanced = lk.advance_lookup(base, scored(spark, folder))
+    base = lookup_snapshot(spark, folder)
+    advanced = lk.advance_lookup(base, score_backlog(messages(spark, folder), base, coordinates(spark, folder)))
     path = lk.write_snapshot(advanced, scratch_path(spark, "lookup_advance"))
     return lk.read_snapshot(spark, path, LOOKUP)
 
@@ -255,10 +261,11 @@ def table_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Set aside unscoreable records in their own table and return it."""
+    """Set aside unscoreable records in their own table, score the others into another, and return the first."""
     path = scratch_path(spark, "message_quarantine")
-    rp.quarantined_messages(messages(spark, folder)).write.parquet(path)
-    return spark.read.parquet(path)
+    rp.quarantined_messages(messages(spark, folder)).write.parquet(f"{path}/quarantine")
+    scored(spark, folder).where(F.col("reason") != MALFORMED).write.parquet(f"{path}/scored")
+    return spark.read.parquet(f"{path}/quarantine")
 
 
 def txn_enrich(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,11 +362,6 @@ def txn_json_encode(spark: SparkSession, folder: str) -> DataFrame:
     return outputs.json_lines(scored(spark, folder))
 
 
-def verdict_console_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Every scored record as the console line ``cardnumber <card> :status :  <status>``."""
-    return outputs.console_lines(scored(spark, folder))
-
-
 def profile_refresh_with_scored(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles rebuilt from the history file plus scored transactions that got a verdict."""
     s = scored(spark, folder).where(F.col("status").isNotNull())

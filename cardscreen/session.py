@@ -31,9 +31,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder)
-    when the cluster names one.  When none is set, a folder under the SQL
-    warehouse, which every executor can reach, is used and registered as the
-    checkpoint folder.
+    when the cluster names one.  When none is set, a local session uses a folder
+    under its SQL warehouse; on a cluster that folder may be the driver's alone,
+    so the job stops.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -41,6 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors reach")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     root = f"{warehouse}/{SCRATCH_SUBDIR}"
     sc.setCheckpointDir(root)

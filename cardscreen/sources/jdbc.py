@@ -10,13 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The join the source database runs for the score import.
-CARD_SCORE_QUERY = (
-    "select c.card_id, m.member_id, m.score "
-    "from card_member c join member_score m on c.member_id = m.member_id"
-)
-
-
 def import_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -46,7 +39,7 @@ def import_jdbc_table(
 def import_jdbc_query(
     spark: SparkSession,
     url: str,
-    query: str = CARD_SCORE_QUERY,
+    query: str,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Rows of a query that the source database runs."""

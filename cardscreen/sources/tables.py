@@ -8,7 +8,6 @@ silently changing types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardscreen.schemas import TABLES
 
@@ -22,19 +21,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name not in TABLES:
         raise KeyError(f"unknown table {name!r}; known: {sorted(TABLES)}")
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A large table arrives in many files and splits, and this is a no-op;
-    a table stored as a single row group would otherwise be decoded and
-    filtered by one task.  Rows are hashed on all their columns, which
-    spreads them evenly without the local sort a round-robin repartition
-    needs to stay deterministic on retry.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *[F.col(c) for c in df.columns])
-    return df

@@ -81,9 +81,15 @@ class PositionPublisher:
             self.publish(spark, batch_id, output_root)
 
     def _scored_between(self, spark: SparkSession, output_root: str, after: int, upto: int) -> DataFrame:
-        with_batch = T.StructType(SCORED_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
-        scored = spark.read.schema(with_batch).parquet(f"{output_root.rstrip('/')}/scored")
-        return scored.where((F.col("batch_id") > after) & (F.col("batch_id") <= upto))
+        """Scored rows of the micro-batches after ``after``; earlier folders are not even listed."""
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        root = f"{output_root.rstrip('/')}/scored"
+        fs = hadoop_path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        folders = [f"{root}/batch_id={b}" for b in range(after + 1, upto + 1)]
+        written = [f for f in folders if fs.exists(hadoop_path(f))]
+        if not written:
+            return spark.createDataFrame([], SCORED_SCHEMA)
+        return spark.read.schema(SCORED_SCHEMA).parquet(*written)
 
     def publish(self, spark: SparkSession, upto_batch: int, output_root: str) -> str:
         prev = latest_position_snapshot(spark, self.root, before_batch=upto_batch)

@@ -217,3 +217,36 @@ def test_many_records_without_card_id(spark):
     assert sum(1 for r in rows if r["reason"] == "malformed") == 400
     got = {r["kafka_offset"]: r["reason"] for r in rows if r["topic"] == "pos-txn"}
     assert got == {k: v[1] for k, v in fixtures.expected_reasons("total").items()}
+
+
+@pytest.mark.parametrize("score", [100, None])
+def test_passes_do_not_grow_with_chunks_when_a_card_never_moves(spark, monkeypatch, score):
+    """A made-up busy card whose verdicts never depend on its position is folded in as many passes at 8 chunks as at 24."""
+    import datetime as dt
+    import json
+
+    from cardscreen.operators import scoring
+    from cardscreen.schemas import LOOKUP, TXN_MESSAGES
+
+    start = dt.datetime(2024, 3, 1)
+    value = json.dumps({"card_id": "900000000000777", "amount": 1, "postcode": "10001", "transaction_dt": "01-03-2024 00:00:00"})
+    messages = spark.createDataFrame([("pos-txn", 0, i, start + dt.timedelta(seconds=i), None, value) for i in range(600)], TXN_MESSAGES)
+    lookup = spark.createDataFrame([("900000000000777", "1", score, "10001", "01-03-2024 00:00:00", 1.0)], LOOKUP)
+    coords = spark.createDataFrame([("10001", 40.0, -75.0)], "postcode string, lat double, lon double")
+    passes = []
+    fold = scoring._fold
+    monkeypatch.setattr(scoring, "_fold", lambda df, entries, settings, emit_rows: passes.append(emit_rows) or fold(df, entries, settings, emit_rows))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    counts = []
+    try:
+        for chunks in (8, 24):
+            spark.conf.set("spark.sql.shuffle.partitions", str(chunks))
+            passes.clear()
+            rows = score_backlog(messages, lookup, coords).collect()
+            assert {r["reason"] for r in rows} == {"low_score" if score else "missing_score"} and len(rows) == 600
+            counts.append(len(passes))
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert counts == [2, 2]
