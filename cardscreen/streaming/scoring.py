@@ -38,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
 from cardscreen.operators.lookup import PROFILE_VERSION
-from cardscreen.operators.rules import position_free_reason, screening_frame
+from cardscreen.operators.rules import add_coordinates, add_times, decode_messages, enrich, position_free_reason
 from cardscreen.operators.scoring import SCORED_INTERNAL, SCORED_SCHEMA, STATUS_OF, seed_position, step
 from cardscreen.schemas import LOOKUP_COLUMNS, SCORED_COLUMNS
 from cardscreen.session import ship_package
@@ -138,6 +138,8 @@ _PASS_SCHEMA = T.StructType(
 )
 _SEED_FIELDS = ["prev_lat", "prev_lon", "last_epoch_s", "last_postcode", "last_transaction_dt"]
 
+# Records without a card id are grouped by stretches of this many offsets.
+CARDLESS_OFFSETS = 1000
 
 
 def _value(v):
@@ -168,7 +170,7 @@ def _fold_group(settings: ScreeningSettings):
             if r["_pre"] is not None:
                 # Decided without the position: passes through, moves nothing.
                 outs[i] = dumps({"status": STATUS_OF[r["_pre"]], "reason": r["_pre"]})
-        if key[0] is None or not fold_rows:
+        if not fold_rows:
             yield pd.DataFrame({"_pass": passes, "_out": outs})
             return
         # Arrival order: broker time, then topic (by code point), partition and offset.
@@ -207,10 +209,23 @@ def _fold_group(settings: ScreeningSettings):
     return run
 
 
+def _with_group_keys(decoded: DataFrame) -> DataFrame:
+    """Give records without a card id a stand-in one, so that they spread over groups of bounded size.
+
+    ``_cardless`` marks them.  They count as malformed, as they do without a stand-in.
+    """
+    stretch = F.floor(F.col("kafka_offset") / CARDLESS_OFFSETS)
+    stand_in = F.concat_ws("\n", F.lit(""), "topic", F.col("kafka_partition").cast("string"), stretch.cast("string"))
+    marked = decoded.withColumn("_cardless", F.col("card_id").isNull())
+    return marked.withColumn("malformed", F.col("malformed") | F.col("_cardless")).withColumn("card_id", F.coalesce("card_id", stand_in))
+
+
 def _pass_field(name: str) -> F.Column:
     # Broker time travels as microseconds: JSON timestamps keep only milliseconds.
     if name == "kafka_ts":
         return F.unix_micros("kafka_ts").alias("kafka_ts_us")
+    if name == "card_id":
+        return F.when(~F.col("_cardless"), F.col("card_id")).alias("card_id")
     return F.col(name)
 
 
@@ -231,7 +246,7 @@ def score_stream(
     One stateful operator, grouped by card, sees every record once, so the
     source is read and decoded once per batch.  Rows decided without the
     position pass straight through their card's group; records without a
-    card id share one group that holds no state.  Grouping by the join key
+    card id spread over many groups that hold no state.  Grouping by the join key
     itself lets a shuffle join with a large lookup and the state operator
     share one partitioning of the stream.
     """
@@ -240,7 +255,8 @@ def score_stream(
         lookup = lookup.withColumn("_version", F.col(PROFILE_VERSION).cast("string"))
     else:
         lookup = lookup.withColumn("_version", F.lit(None).cast("string"))
-    screen = screening_frame(records, lookup.select(*LOOKUP_COLUMNS, "_version"), coordinates, settings)
+    enriched = enrich(_with_group_keys(decode_messages(records)), lookup.select(*LOOKUP_COLUMNS, "_version"))
+    screen = add_times(add_coordinates(enriched, coordinates), settings)
     pre = screen.withColumn("_pre", position_free_reason(settings))
     grouped_in = pre.withColumn("_ts_us", F.unix_micros("kafka_ts")).select(
         "card_id",

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 import fixtures
 from cardscreen.operators.lookup import advance_lookup, card_last_seen, write_snapshot
+from cardscreen.operators.rules import decode_messages
 from cardscreen.operators.scoring import score_backlog
 from cardscreen.schemas import LOOKUP, SCORED_COLUMNS, TXN_MESSAGES
 from cardscreen.sinks.outputs import read_batch_folders
 from cardscreen.sources.messages import read_record_stream
 from cardscreen.streaming.positions import PositionPublisher
-from cardscreen.streaming.scoring import read_scored, read_scored_view, start_scoring_stream
+from cardscreen.streaming.scoring import CARDLESS_OFFSETS, _with_group_keys, read_scored, read_scored_view, start_scoring_stream
 
 
 def _stage(messages, folder, parts, start=0):
@@ -53,6 +54,25 @@ def test_stream_equals_batch(spark, tmp_path):
     assert all(set(json.loads(r["json"])) == {"card_id", "member_id", "amount", "pos_id", "postcode", "transaction_dt", "status"} for r in json_lines)
 
 
+def test_records_without_card_spread_over_groups(spark, tmp_path):
+    """Made-up records without a card id keep their fields, get no verdict, and do not share one group."""
+    messages, lookup, coords = fixtures.scoring_inputs(spark)
+    cardless = json.dumps({"card_id": None, "member_id": "1", "amount": 1, "pos_id": "1", "postcode": "10001", "transaction_dt": "10-01-2024 12:00:00"})
+    values = F.when(F.col("id") % 2 == 0, F.lit(cardless)).when(F.col("id") % 3 == 0, F.lit("not JSON"))
+    extra = spark.range(5000).select(
+        F.lit("pos-txn").alias("topic"), F.lit(7).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+        F.lit(fixtures.ARRIVAL_BASE).alias("kafka_ts"), F.lit(None).cast("string").alias("msg_key"), values.alias("value"),
+    )
+    messages = messages.unionByName(extra)
+    keys = _with_group_keys(decode_messages(messages)).where("_cardless").groupBy("card_id").count().collect()
+    assert len(keys) == 5 and max(k["count"] for k in keys) <= CARDLESS_OFFSETS
+    _stage(messages, str(tmp_path / "in"), 2)
+    _run(spark, str(tmp_path / "in"), lookup, coords, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    streamed, batch = read_scored(spark, str(tmp_path / "out")), score_backlog(messages, lookup, coords)
+    assert streamed.where("kafka_partition = 7 AND card_id IS NULL AND reason = 'malformed' AND status IS NULL").count() == 5000
+    assert sorted(map(str, streamed.drop("km").collect())) == sorted(map(str, batch.select(streamed.columns).drop("km").collect()))
+
+
 def test_restart_resumes_state(spark, tmp_path):
     messages, lookup, coords = fixtures.scoring_inputs(spark)
     cut = messages.agg(F.percentile_approx("kafka_offset", 0.5)).first()[0]
