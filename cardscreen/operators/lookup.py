@@ -31,6 +31,8 @@ _TYPES = {f.name: f.dataType for f in LOOKUP.fields}
 
 # Optional lookup column naming the profile publish that last set a card's position.
 PROFILE_VERSION = "profile_version"
+#: A little over a cent: limits are rounded to cents, and rounding may fall either way.
+UCL_TOLERANCE = 0.0101
 
 
 def _typed_null(name: str) -> Column:
@@ -129,6 +131,25 @@ def publish_profile(lookup: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
+def changed_profiles(lookup: DataFrame, profile: DataFrame) -> DataFrame:
+    """card_id, last_postcode, last_transaction_dt and ucl of the cards that publishing ``profile`` would change.
+
+    A NULL in a profile keeps the lookup's value.  Limits that differ by no more
+    than ``UCL_TOLERANCE`` are equal: means may be added up in another order.
+    """
+    base = lookup.select(F.col("card_id").alias("_card"), F.col("last_postcode").alias("_pc"), F.col("last_transaction_dt").alias("_dt"), F.col("ucl").alias("_ucl"))
+    merged = profile.join(base, F.col("card_id") == F.col("_card"), "left").select(
+        "card_id",
+        F.coalesce("postcode", "_pc").alias("last_postcode"),
+        F.coalesce("transaction_dt", "_dt").alias("last_transaction_dt"),
+        F.coalesce(F.col("ucl").cast("double"), "_ucl").alias("ucl"),
+        "_card", "_pc", "_dt", "_ucl",
+    )
+    moved = ~F.col("last_postcode").eqNullSafe(F.col("_pc")) | ~F.col("last_transaction_dt").eqNullSafe(F.col("_dt"))
+    same_limit = F.coalesce(F.abs(F.col("ucl") - F.col("_ucl")) <= UCL_TOLERANCE, F.col("ucl").eqNullSafe(F.col("_ucl")))
+    return merged.where(F.col("_card").isNull() | moved | ~same_limit).drop("_card", "_pc", "_dt", "_ucl")
+
+
 def stamp_profile_version(lookup: DataFrame, profile: DataFrame, version: str) -> DataFrame:
     """Publish ``profile`` into ``lookup`` and mark the cards it touched with ``version``.
 

@@ -20,13 +20,16 @@ the aggregate reuses the window's partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardscreen.functions.timeparse import epoch_seconds
 from cardscreen.session import checkpoint_root
-from cardscreen.settings import DEFAULT_SETTINGS, ScreeningSettings
+from cardscreen.settings import ARRIVAL_ORDER, DEFAULT_SETTINGS, GENUINE, ScreeningSettings
 
 RANKED_COLUMNS = ["card_id", "amount", "transaction_dt", "postcode", "rank"]
 UCL_TYPE = T.DecimalType(12, 2)
@@ -37,6 +40,11 @@ def is_genuine(status: Column) -> Column:
     return F.coalesce((F.lower(status) == "genuine") & (F.upper(status) == "GENUINE"), F.lit(False))
 
 
+def is_fraud(status: Column) -> Column:
+    """True for FRAUD in any letter case; white space, other words and NULL fail."""
+    return F.coalesce((F.lower(status) == "fraud") & (F.upper(status) == "FRAUD"), F.lit(False))
+
+
 def genuine_history_filter(history: DataFrame) -> DataFrame:
     """History rows marked genuine: card_id, amount, transaction_dt, postcode."""
     return history.where(is_genuine(F.col("status"))).select("card_id", "amount", "transaction_dt", "postcode")
@@ -161,3 +169,19 @@ def profile_from_recent(recent: DataFrame, settings: ScreeningSettings = DEFAULT
 def card_profile(history: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per card: UCL of recent genuine amounts and the latest genuine postcode and time."""
     return profile_from_recent(_recent_with_epoch(history, settings), settings)
+
+
+def append_scored(history: DataFrame, scored: DataFrame) -> DataFrame:
+    """The history's distinct rows, and one row for each scored transaction that it lacks.
+
+    A transaction is known by its six fields, NULLs being equal, whatever its
+    status.  Of several deliveries the first one with a verdict gives the status.
+    """
+    fields = [c for c in history.columns if c != "status"]
+    first = F.min_by("status", F.struct(*ARRIVAL_ORDER)).alias("status")
+    judged = scored.where(F.col("status").isNotNull()).groupBy(*fields).agg(first)
+    known = history.select(*[F.col(c).alias(f"_{c}") for c in fields]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in fields]
+    new = judged.join(known, reduce(and_, same), "left_anti")
+    marks = F.when(F.col("status") == GENUINE, "GENUINE").otherwise("FRAUD")
+    return history.distinct().unionByName(new.withColumn("status", marks))

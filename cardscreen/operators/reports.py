@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions.jsoncodec import decode_txn_json
 from cardscreen.functions.timeparse import epoch_seconds
-from cardscreen.settings import FRAUDULENT, OK, SPEED
+from cardscreen.operators.profile import is_fraud, is_genuine
+from cardscreen.settings import FRAUDULENT, NO_HISTORY, OK, SPEED
 
 KEY_COLUMNS = ["topic", "kafka_partition", "kafka_offset"]
+#: Seconds after a genuine use within which a fraud counts against the terminal: 30 days.
+COMPROMISE_WINDOW_S = 2_592_000
 
 
 def reason_counts(scored: DataFrame) -> DataFrame:
@@ -118,3 +121,31 @@ def terminal_fraud_rate(scored: DataFrame) -> DataFrame:
         F.sum("_fraud").alias("n_fraudulent"),
     )
     return counts.withColumn("fraud_share", F.col("n_fraudulent") / F.col("n_scored"))
+
+
+def backtest(replayed: DataFrame) -> DataFrame:
+    """History rows per recorded mark (GENUINE, FRAUD or NULL), the rules' verdict and its reason."""
+    mark = F.when(is_genuine(F.col("recorded")), "GENUINE").when(is_fraud(F.col("recorded")), "FRAUD")
+    reason = F.when(F.col("reason") == NO_HISTORY, OK).otherwise(F.col("reason"))
+    return replayed.groupBy(mark.alias("recorded"), "status", reason.alias("reason")).agg(F.count("*").alias("n"))
+
+
+def compromise_points(history: DataFrame, window_s: int = COMPROMISE_WINDOW_S) -> DataFrame:
+    """Per terminal: cards used genuinely there, and those that met fraud anywhere within ``window_s`` seconds after.
+
+    Time is cut into blocks as long as the window.  A use is followed by a fraud in
+    time exactly if its block's last fraud is later, or the next block's first fraud
+    is near enough.  So the earliest and latest use and fraud of each block suffice,
+    and no task holds a busy card's whole history.
+    """
+    at = epoch_seconds(F.col("transaction_dt"))
+    dated = history.select("card_id", "pos_id", "status", at.alias("at")).where("at IS NOT NULL").withColumn("block", F.floor(F.col("at") / window_s))
+    uses = dated.where(is_genuine(F.col("status")) & F.col("pos_id").isNotNull()).groupBy("pos_id", "card_id", "block").agg(F.min("at").alias("first_use"), F.max("at").alias("last_use"))
+    frauds = dated.where(is_fraud(F.col("status"))).withColumn("before", F.explode(F.array(F.lit(0), F.lit(1))))
+    frauds = frauds.groupBy("card_id", (F.col("block") - F.col("before")).alias("block")).agg(
+        F.max(F.when(F.col("before") == 0, F.col("at"))).alias("last_here"), F.min(F.when(F.col("before") == 1, F.col("at"))).alias("first_next")
+    )
+    hit = F.coalesce(F.col("first_use") < F.col("last_here"), F.lit(False)) | F.coalesce(F.col("last_use") + window_s >= F.col("first_next"), F.lit(False))
+    cards = uses.join(frauds, ["card_id", "block"], "left").groupBy("pos_id", "card_id").agg(F.max(hit.cast("long")).alias("hit"))
+    counts = cards.groupBy("pos_id").agg(F.count("*").alias("n_cards"), F.sum("hit").alias("n_hit"))
+    return counts.withColumn("hit_share", F.col("n_hit") / F.col("n_cards"))

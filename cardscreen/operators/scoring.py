@@ -51,7 +51,7 @@ from pyspark.sql import types as T
 from cardscreen.functions.geo import KM_PER_DEGREE
 from cardscreen.functions.timeparse import epoch_seconds
 from cardscreen.operators.rules import decode_messages
-from cardscreen.schemas import LOOKUP_COLUMNS
+from cardscreen.schemas import LOOKUP_COLUMNS, TXN_FIELDS
 from cardscreen.session import checkpoint_root, ship_package
 from cardscreen.settings import (
     BAD_TIMESTAMP,
@@ -428,7 +428,11 @@ def fold_input(
     own coordinates and parsed time.  Both sides only meet the small
     postcode dimension, so they reach the fold's single shuffle unshuffled.
     """
-    decoded = decode_messages(messages)
+    return decoded_fold_input(decode_messages(messages), lookup, coordinates, settings)
+
+
+def decoded_fold_input(decoded: DataFrame, lookup: DataFrame, coordinates: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """``fold_input`` for transactions that are decoded already."""
     cur = coordinates.select(F.col("postcode").alias("_pc"), "lat", "lon")
     msgs = decoded.join(cur, decoded["postcode"] == cur["_pc"], "left").drop("_pc")
     msgs = msgs.withColumn("epoch_s", epoch_seconds(F.col("transaction_dt"), settings)).withColumn("_kind", F.lit(1))
@@ -470,3 +474,24 @@ def score_backlog(
 ) -> DataFrame:
     """Scored rows (internal columns) of every broker record, each card in arrival order."""
     return fold_in_arrival_order(fold_input(messages, lookup, coordinates, settings), settings)
+
+
+def replay_history(history: DataFrame, members: DataFrame, coordinates: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """History rows scored as if they arrived in order of their time, each card starting without a position.
+
+    ``members`` has card_id, holder_id and score.  Rows of one second go by
+    postcode.  ``topic`` carries the recorded status behind the postcode; its place
+    there changes no verdict, as rows equal in time and postcode are alike.
+    """
+    arrived = F.timestamp_seconds(F.coalesce(epoch_seconds(F.col("transaction_dt"), settings), F.lit(0)))
+    records = history.select(
+        F.concat_ws("\u0000", F.coalesce("postcode", F.lit("")), F.coalesce("status", F.lit(""))).alias("topic"),
+        F.lit(0).alias("kafka_partition"),
+        F.lit(0).cast("long").alias("kafka_offset"),
+        arrived.alias("kafka_ts"),
+        *TXN_FIELDS,
+        F.lit(False).alias("malformed"),
+    )
+    unseen = {c: F.lit(None).cast("string") for c in ("last_postcode", "last_transaction_dt")} | {"ucl": F.lit(None).cast("double")}
+    scored = fold_in_arrival_order(decoded_fold_input(records, members.withColumns(unseen), coordinates, settings), settings)
+    return scored.withColumn("recorded", F.substring_index("topic", "\u0000", -1))

@@ -17,7 +17,7 @@ from cardscreen.operators import profile as pf
 from cardscreen.operators import reports as rp
 from cardscreen.operators import rules as rl
 from cardscreen.operators.arrival import arrival_sequence
-from cardscreen.operators.scoring import score_backlog
+from cardscreen.operators.scoring import replay_history, score_backlog
 from cardscreen.schemas import LOOKUP, LOOKUP_COLUMNS, SCORED_COLUMNS, TXN_HISTORY
 from cardscreen.session import scratch_path
 from cardscreen.settings import DEFAULT_SETTINGS, MALFORMED, ScreeningSettings
@@ -364,8 +364,11 @@ def txn_json_encode(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_refresh_with_scored(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles rebuilt from the history file plus scored transactions that got a verdict."""
-    s = scored(spark, folder).where(F.col("status").isNotNull())
-    as_history = s.select(
+    return _profiles_with_scored(history(spark, folder), scored(spark, folder))
+
+
+def _profiles_with_scored(past: DataFrame, scored_rows: DataFrame) -> DataFrame:
+    as_history = scored_rows.where(F.col("status").isNotNull()).select(
         "card_id",
         F.lit(None).cast("string").alias("member_id"),
         "amount",
@@ -374,4 +377,34 @@ def profile_refresh_with_scored(spark: SparkSession, folder: str) -> DataFrame:
         "transaction_dt",
         "status",
     )
-    return pf.card_profile(history(spark, folder).unionByName(as_history))
+    return pf.card_profile(past.unionByName(as_history))
+
+
+def profile_delta_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh profiles with scored transactions and publish only the cards that change; returns those."""
+    base = lookup_snapshot(spark, folder)
+    path = scratch_path(spark, "profile_delta")
+    fresh = _profiles_with_scored(history(spark, folder), score_backlog(messages(spark, folder), base, coordinates(spark, folder)))
+    lk.changed_profiles(base, fresh).write.parquet(f"{path}/changed")
+    changed = spark.read.parquet(f"{path}/changed")
+    lk.write_snapshot(lk.upsert(base, changed, {c: c for c in changed.columns if c != "card_id"}), f"{path}/lookup")
+    return changed
+
+
+def history_append_scored(spark: SparkSession, folder: str) -> DataFrame:
+    """A new history, in a folder of its own, that also holds each scored transaction once."""
+    path = scratch_path(spark, "history_with_scored")
+    pf.append_scored(history(spark, folder), scored(spark, folder)).write.parquet(path)
+    return spark.read.schema(TXN_HISTORY).parquet(path)
+
+
+def rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What the rules say about the card history, counted against the fraud marks on record."""
+    c = cards(spark, folder)
+    members = lk.member_lookup(c, lk.card_score_join(c, scores(spark, folder)))
+    return rp.backtest(replay_history(history(spark, folder), members, coordinates(spark, folder)))
+
+
+def compromise_point_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals by how many of the cards used there met fraud within the next 30 days."""
+    return rp.compromise_points(history(spark, folder))
