@@ -9,6 +9,8 @@ Everything is DataFrame expressions over one slim row per document.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +19,6 @@ from cardscreen.llm.corpus import stored
 WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_REPEATS = 2
-#: Documents of a source that one window sorts, about.
-QUEUE_ROWS = 4096
 #: Parts of the virtual time whose sums one task adds up.
 TIME_SLOTS = 16_384
 
@@ -53,10 +53,12 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_
 def _queued(items: DataFrame, documents: int) -> DataFrame:
     """``items`` with ``served``: words of the source up to the document's end, in shuffled order.
 
-    A source's queue is split into parts by hash, so that even one that holds most
-    rows is summed by many tasks.
+    A source's queue is split into parts by hash.  There are about as many parts as
+    documents in a part, so neither the sums within parts nor those over parts see
+    more rows at once than the square root of the table, even for a source that
+    holds most of it.
     """
-    parts = max(1, documents // QUEUE_ROWS)
+    parts = max(1, math.isqrt(documents))
     items = items.withColumn("turn", F.xxhash64("doc_id")).withColumn("part", F.floor((F.col("turn") / 2.0**64 + 0.5) * parts))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sums = items.groupBy("source", "part").agg(F.sum("total").alias("part_words"))
