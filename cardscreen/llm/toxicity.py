@@ -1,6 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples are TF-IDF vectors over the words that tell toxic from clean texts.  The
+Examples are TF-IDF vectors over the words that tell toxic from clean texts, each
+weighted by how far it moves the odds, so that an insult outweighs many words that are
+only somewhat more frequent in toxic texts.  The
 inverted index is cut into blocks of examples and keeps each word's largest weight
 per block.  These bound the cosine of any example in a block, so a search reads
 blocks in order of their bounds and stops, with the exact nearest examples, once no
@@ -9,9 +11,10 @@ other block can hold a nearer one.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +26,14 @@ from cardscreen.llm.corpus import stored, text_slices
 
 #: Most labelled rows that the index holds; beyond it, rows are chosen by a hash of their id.
 MAX_EXAMPLES = 20_000
-#: Most words in the vectors, those with the strongest association first.
-MAX_WORDS = 256
-#: Chi-squared with one degree of freedom at a chance of one in ten million, as many words are tried.
+#: The vectors hold every word from this association with the labels on: chi-squared with one
+#: degree of freedom at a chance of one in ten million, as many words are tried.
 MIN_ASSOCIATION = 28.4
+#: Examples at the overall rate that each word's own rate is averaged with.
+PRIOR = 10
 NEIGHBOURS = 15
-BLOCK = 64
+#: Examples in a block; the search is exact for any number.
+BLOCK = 2048
 TOXIC_FROM = 0.7
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -38,14 +43,40 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+class Postings:
+    """Sparse weights by word and place, in order of the words; a word takes room only where it occurs."""
+
+    __array_ufunc__ = None  # so that NumPy leaves products to __rmatmul__
+
+    def __init__(self, words: np.ndarray, places: np.ndarray, weights: np.ndarray, size: int):
+        self.words, self.places, self.weights, self.size = words, places, weights, size
+
+    def __getitem__(self, columns: np.ndarray) -> Postings:
+        """The postings of the words ``columns``, which are numbered anew in that order."""
+        starts, ends = np.searchsorted(self.words, [columns, columns + 1])
+        uses = ends - starts
+        words = np.repeat(np.arange(len(columns)), uses)
+        entries = np.arange(len(words)) + (starts - np.cumsum(uses) + uses)[words]
+        return Postings(words, self.places[entries], self.weights[entries], self.size)
+
+    def __rmatmul__(self, factors: np.ndarray) -> np.ndarray:
+        """For each place the sum of its weights times their words' factors."""
+        return np.bincount(self.places, factors[self.words] * self.weights, self.size)
+
+
+def sorted_postings(words: np.ndarray, places: np.ndarray, weights: np.ndarray, size: int) -> Postings:
+    order = np.argsort(words, kind="stable")
+    return Postings(words[order], places[order], weights[order], size)
+
+
 @dataclass
 class ExampleIndex:
     """Block-max inverted index of labelled examples."""
 
     words: dict[str, int]
     idf: np.ndarray
-    blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # weights by word and example, labels, ids
-    largest: np.ndarray  # by word and block
+    blocks: list[tuple[Postings, np.ndarray, np.ndarray]]  # weights by word and example, labels, ids
+    largest: Postings  # by word and block
     base_rate: float
 
     def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,11 +93,13 @@ class ExampleIndex:
             if bounds[block] <= 0 or len(found[0]) == k and bounds[block] < found[0][-1] - 1e-9:
                 break
             postings, labels, ids = self.blocks[block]
-            joined = [np.concatenate(pair) for pair in zip(found, (weights @ postings[columns], labels, ids))]
+            cosines = weights @ postings[columns]
+            least = max(np.partition(cosines, -k)[-k] if len(cosines) > k else 0, found[0][-1] if len(found[0]) == k else 0)
+            near = np.flatnonzero((cosines > 0) & (cosines >= least - 2e-9))
+            joined = [np.concatenate(pair) for pair in zip(found, (cosines[near], labels[near], ids[near]))]
             order = np.lexsort((joined[2], -joined[0].round(9)))[:k]
             found = tuple(column[order] for column in joined)
-        near = found[0] > 0
-        return found[0][near], found[1][near], found[2][near]
+        return found
 
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Chance that the text is toxic, and the ids of the examples it rests on.
@@ -82,26 +115,39 @@ class ExampleIndex:
         return float((votes @ labels + self.base_rate) / (votes.sum() + 1)), ids.tolist()
 
 
-def build_index(counted: list[tuple[int, int, dict[str, int]]], frequencies: dict[str, int], examples: int) -> ExampleIndex:
-    """Index of (id, label, word counts); ``frequencies``: in how many of the examples each indexed word is."""
+def build_index(counted: Iterable[tuple[int, int, dict[str, int]]], frequencies: dict[str, int], examples: int, strengths: dict[str, float] | None = None) -> ExampleIndex:
+    """Index of (id, label, word counts); ``frequencies``: in how many of the examples each indexed word is.
+
+    ``strengths`` multiply the words' weights, by default all alike.
+    """
     words = {w: i for i, w in enumerate(sorted(frequencies))}
     idf = np.log1p(examples / np.array([frequencies[w] for w in words])) if words else np.empty(0)
-    index = ExampleIndex(words, idf, [], np.zeros((len(words), 0)), sum(x[1] for x in counted) / max(examples, 1))
-    rows = [(*index.vector({words[w]: n for w, n in counts.items()}), label, doc_id) for doc_id, label, counts in counted if counts]
+    if strengths:
+        idf = idf * np.array([strengths[w] for w in words])
+    none = np.empty(0, dtype=np.int64)
+    index = ExampleIndex(words, idf, [], Postings(none, none, np.empty(0), 0), 0.0)
+    rows, toxic = [], 0
+    for doc_id, label, counts in counted:
+        toxic += label
+        if counts:
+            rows.append((*index.vector({words[w]: n for w, n in counts.items()}), label, doc_id))
+    index.base_rate = toxic / max(examples, 1)
     # Examples with the same leading words stand together, which keeps the bounds tight.
-    rows.sort(key=lambda r: (r[0][np.argsort(-r[1], kind="stable")].tolist(), r[3]))
+    rows.sort(key=lambda r: (r[0][np.argsort(-r[1], kind="stable")].astype(">u4").tobytes(), r[3]))
+    largest = []
     for start in range(0, len(rows), BLOCK):
         part = rows[start : start + BLOCK]
-        postings = np.zeros((len(words), len(part)))
-        for column, (columns, weights, _, _) in enumerate(part):
-            postings[columns, column] = weights
+        places = np.repeat(np.arange(len(part)), [len(r[0]) for r in part])
+        postings = sorted_postings(np.concatenate([r[0] for r in part]), places, np.concatenate([r[1] for r in part]), len(part))
+        used, first = np.unique(postings.words, return_index=True)
+        largest.append((used, np.full(len(used), len(index.blocks)), np.maximum.reduceat(postings.weights, first)))
         index.blocks.append((postings, np.array([r[2] for r in part], dtype=float), np.array([r[3] for r in part], dtype=np.int64)))
-    if index.blocks:
-        index.largest = np.stack([b[0].max(axis=1) for b in index.blocks], axis=1)
+    if largest:
+        index.largest = sorted_postings(*map(np.concatenate, zip(*largest)), len(largest))
     return index
 
 
-def fit(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_words: int = MAX_WORDS) -> ExampleIndex:
+def fit(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Index of ``labelled`` (doc_id, text, toxic); rows without an id or a label of 0 or 1 are left out."""
     usable = labelled.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("toxic").cast("int"))
     share = min(1.0, max_examples / max(1, usable.count()))
@@ -120,10 +166,19 @@ def fit(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_words: int =
     expected = F.col("all") * toxic / max(total, 1)
     spread = expected * (total - F.col("all")) / max(total, 1) * (total - toxic) / max(total, 1)
     association = F.try_divide((F.col("bad") - expected) ** 2, spread)
-    strong = uses.withColumn("association", association).where(F.col("association") >= MIN_ASSOCIATION).orderBy(F.desc("association"), "word").limit(max_words)
-    frequencies = {row.word: row["all"] for row in strong.select("word", "all").collect()}
-    indexed = F.map_filter("counts", lambda w, _: w.isin(list(frequencies)))
-    return build_index([tuple(r) for r in examples.select("doc_id", "toxic", indexed).collect()], frequencies, total)
+    strong = uses.withColumn("association", association).where(F.col("association") >= MIN_ASSOCIATION)
+    found = strong.select("word", "all", "bad").collect()
+    frequencies = {row.word: row["all"] for row in found}
+    strengths = {row.word: abs(math.log((row.bad + PRIOR * toxic / total) / (row["all"] - row.bad + PRIOR * (1 - toxic / total)) * (total - toxic) / toxic)) for row in found}
+
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "counts"):
+            counts = [[(w, n) for w, n in c if w in frequencies] for c in part.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(counts, pa.map_(pa.string(), pa.int32()))], ["doc_id", "toxic", "counts"])
+
+    table = examples.mapInArrow(indexed, examples.schema).toArrow()
+    rows = (row for batch in table.to_batches(max_chunksize=1000) for row in zip(*[column.to_pylist() for column in batch.columns]))
+    return build_index(((doc_id, label, dict(counts)) for doc_id, label, counts in rows), frequencies, total, strengths)
 
 
 def score(docs: DataFrame, index: ExampleIndex, keep: list[str] | None = None) -> DataFrame:

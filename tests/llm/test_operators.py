@@ -216,7 +216,8 @@ def test_languages(docs, none):
     assert {r.lang_pred for r in languages.identify(docs, none).collect()} == {"und"}
 
 
-def test_nearest_examples_match_a_full_search():
+def test_nearest_examples_match_a_full_search(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 64)
     rng = np.random.default_rng(5)
     words = {f"w{i}": 50 for i in range(12)}
     examples = [(i, int(rng.integers(2)), {f"w{k}": int(rng.integers(1, 4)) for k in rng.integers(0, 12, 3)}) for i in range(500)]
@@ -238,6 +239,18 @@ def test_toxicity(spark, docs, none):
     assert {r.score for r in toxicity.score(docs, nothing).collect()} == {0.0}
 
 
+def test_toxicity_keeps_rare_insults_beside_many_common_words(spark, docs):
+    # Made-up texts: 400 plain words of a language with more toxic texts outrank the insult.
+    labelled = []
+    for i in range(2000):
+        toxic = int(i % 10 == 0 or i % 10 == 1 and i % 3 == 0)
+        plain = " ".join(f"{'le' if toxic or i % 10 == 2 else 'the'}{chr(97 + k // 20)}{chr(97 + k % 20)}" for k in range(400))
+        labelled.append((i, "dummkopf" if i % 100 == 0 else plain, toxic))
+    index = toxicity.fit(spark.createDataFrame(labelled, "doc_id long, text string, toxic int"))
+    assert len(index.words) > 400 and "dummkopf" in index.words
+    assert index.score("what a dummkopf")[0] >= toxicity.TOXIC_FROM > index.score("what a day")[0]
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_stages(spark, docs, none, tmp_path, empty):
     folder = str(tmp_path)
