@@ -251,6 +251,14 @@ def test_toxicity_keeps_rare_insults_beside_many_common_words(spark, docs):
     assert index.score("what a dummkopf")[0] >= toxicity.TOXIC_FROM > index.score("what a day")[0]
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, docs):
+    # Made-up rows: copies without an id, a repeated row, and two texts that share an id.
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(30)) for name in "abcd")
+    rows = [(None, one), (None, one), (1, two), (1, two), (2, three), (3, three), (3, four)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [(one, None), (two, 1), (three, 2), (four, 3)]
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_pipeline_stages(spark, docs, none, tmp_path, empty):
     folder = str(tmp_path)
