@@ -2,9 +2,9 @@
 
 Training counts hashed three-byte sequences per language over all labelled texts.
 A text is then a mixture: each short stretch of it comes from one language, and
-expectation-maximisation finds the languages' shares.  Sets of one, two and three
-languages compete, and each further language must raise the likelihood by more than
-a penalty that grows with the logarithm of the text's length.
+expectation-maximisation finds the languages' shares.  Sets of one, two and more
+languages compete, up to all that were learned, and each further language must raise
+the likelihood by more than a penalty that grows with the logarithm of the text's length.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ UNKNOWN = "und"
 GRAM_BITS = 14
 #: Sequences in a stretch.
 STRETCH = 24
-MAX_LANGUAGES = 3
 PENALTY = 6.0
 ROUNDS = 12
 
@@ -110,19 +109,25 @@ def language_sets(texts: list[str | None], logs: np.ndarray) -> tuple[np.ndarray
     peak = scores.max(axis=1, keepdims=True)
     likelihood = np.exp(np.maximum(scores - peak, -60))
 
-    width = min(MAX_LANGUAGES, logs.shape[1])
+    width = logs.shape[1]
     everything, _ = _shares(likelihood, owner, first)
-    order = np.argsort(-everything, axis=1, kind="stable")[:, :width]
+    order = np.argsort(-everything, axis=1, kind="stable")
     ranked = np.take_along_axis(likelihood, order[owner], axis=1)
     best = np.full(len(texts), -np.inf)
     shares = np.zeros((len(texts), width))
     for size in range(1, width + 1):
-        found, fit_of = _shares(ranked[:, :size], owner, first)
-        fit_of -= PENALTY * size * np.log1p(counts)
-        better = fit_of > best
-        best[better] = fit_of[better]
-        shares[better] = 0
-        shares[better, :size] = found[better]
+        penalty = PENALTY * size * np.log1p(counts)
+        # No log likelihood is above 0, so where the penalty alone is too much, no larger set can win.
+        open_texts = np.flatnonzero(-penalty > best)
+        if not len(open_texts):
+            break
+        stretches = counts[open_texts]
+        own = np.repeat(np.arange(len(open_texts)), stretches)
+        found, fit_of = _shares(ranked[np.isin(owner, open_texts), :size], own, np.cumsum(stretches) - stretches)
+        fit_of -= penalty[open_texts]
+        better = fit_of > best[open_texts]
+        best[open_texts[better]] = fit_of[better]
+        shares[open_texts[better], :size] = found[better]
     by_share = np.argsort(-shares, axis=1, kind="stable")
     shares = np.take_along_axis(shares, by_share, axis=1)
     return np.where(shares > 0, np.take_along_axis(order, by_share, axis=1), -1), shares

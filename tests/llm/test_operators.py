@@ -216,6 +216,21 @@ def test_languages(docs, none):
     assert {r.lang_pred for r in languages.identify(docs, none).collect()} == {"und"}
 
 
+def test_a_text_can_have_more_than_three_languages():
+    rng = np.random.default_rng(6)
+    logs = np.log(rng.dirichlet(np.full(1 << languages.GRAM_BITS, 0.05), 6).T + 1e-9)
+    # Made-up languages: each favours the sequences of its own ten letters.
+    alphabets = ["abcdefghij", "klmnopqrst", "àáâãäåæçèé", "αβγδεζηθικ", "абвгдежзик"]
+    texts = ["".join(rng.choice(list(a), 6000)) for a in alphabets]
+    for column, text in enumerate(texts):
+        logs[languages._grams([text])[0], column] = -3
+    sizes = [3000, 2500, 2300, 2200]
+    mixed = " ".join(t[:n] for t, n in zip(texts, sizes))
+    sets, shares = languages.language_sets([mixed, texts[1]], logs)
+    assert sorted(k for k in sets[0].tolist() if k >= 0) == [0, 1, 2, 3] and shares[0].sum() == pytest.approx(1)
+    assert [k for k in sets[1].tolist() if k >= 0] == [1]
+
+
 def test_nearest_examples_match_a_full_search(monkeypatch):
     monkeypatch.setattr(toxicity, "BLOCK", 64)
     rng = np.random.default_rng(5)
