@@ -22,19 +22,29 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(F.split(F.lower(text), SPACES), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def sketch(words: Column, size: int = SHINGLE_WORDS, fraction: float = FRACTION) -> Column:
-    """Sorted distinct shingle hashes below ``fraction`` of the hash range.
+def shingle_hashes(words: Column, size: int = SHINGLE_WORDS) -> Column:
+    """Hashes of all shingles; fewer words than ``size`` are one shingle, and no words give NULL.
 
-    ``words`` are word hashes in a plain column.  Fewer words than ``size`` are one
-    shingle.  Where no hash is below the threshold, the smallest is kept, so only a
-    text without words has an empty sketch.
+    ``words`` are word hashes in a plain column or a lambda's variable.
     """
-    shingles = F.when(
+    return F.when(
         F.size(words) >= size,
         F.transform(F.sequence(F.lit(0), F.size(words) - size), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)])),
     ).when(F.size(words) > 0, F.array(F.xxhash64(words)))
-    below = -(2**63) + int(fraction * 2**64)
-    kept = F.filter(shingles, lambda h: h < F.lit(below))
+
+
+def threshold(fraction: float = FRACTION) -> int:
+    return -(2**63) + int(fraction * 2**64)
+
+
+def sketch(words: Column, size: int = SHINGLE_WORDS, fraction: float = FRACTION) -> Column:
+    """Sorted distinct shingle hashes below ``fraction`` of the hash range.
+
+    ``words`` are word hashes in a plain column.  Where no hash is below the
+    threshold, the smallest is kept, so only a text without words has an empty sketch.
+    """
+    shingles = shingle_hashes(words, size)
+    kept = F.filter(shingles, lambda h: h < F.lit(threshold(fraction)))
     return F.coalesce(F.array_sort(F.array_distinct(F.when(F.size(kept) > 0, kept).otherwise(F.array(F.array_min(shingles))))), F.lit([]).cast("array<bigint>"))
 
 
@@ -45,6 +55,26 @@ def containment(a: Column, b: Column) -> Column:
     return F.when(smaller > 0, shared).otherwise((F.size(a) == F.size(b)).cast("double"))
 
 
+def text_containment(a: Column, b: Column, text_a: Column, text_b: Column) -> Column:
+    """``containment`` of the sketches ``a`` and ``b``, also right where a text has no hash below the threshold.
+
+    The other text's sketch normally lacks the hash that stands in there.  So the
+    sketch of the text with fewer shingles is looked up among all shingles of the other.
+    """
+
+    def every(text: Column) -> Column:  # the lambda binds the word hashes, which are so computed once
+        return F.array_distinct(F.get(F.transform(F.array(word_hashes(text)), lambda words: shingle_hashes(words)), 0))
+
+    def share(both: Column) -> Column:
+        a_smaller = F.size(both["a"]) <= F.size(both["b"])
+        found = F.when(a_smaller, F.size(F.array_intersect(a, both["b"]))).otherwise(F.size(F.array_intersect(b, both["a"])))
+        return found / F.when(a_smaller, F.size(a)).otherwise(F.size(b))
+
+    stands_in = (F.get(a, 0) >= threshold()) | (F.get(b, 0) >= threshold())
+    looked_up = F.get(F.transform(F.array(F.struct(every(text_a).alias("a"), every(text_b).alias("b"))), share), 0)
+    return F.when((F.size(a) > 0) & (F.size(b) > 0) & stands_in, looked_up).otherwise(containment(a, b))
+
+
 def as_text(hashes: Column) -> Column:
     """Sixteen hexadecimal digits for each hash."""
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
@@ -100,13 +130,13 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     n_chars = F.char_length("text")
     cut = F.floor(n_chars / 3).cast("int")
     rows = rows.withColumn("edited", F.concat(F.left("text", n_chars - cut), F.left(F.coalesce("next_text", "text"), cut)))
-    rows = with_sketch(rows.withColumn("n_chars", n_chars.cast("long")).drop("text", "next_text"), "edited", "edited_hashes")
+    rows = with_sketch(rows.withColumn("n_chars", n_chars.cast("long")), "edited", "edited_hashes")
     return rows.select(
         "doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("hashes")).alias("fingerprint"),
         as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
-        containment(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        containment(F.col("hashes"), F.coalesce("next_hashes", "hashes")).alias("near_next"),
+        text_containment(F.col("hashes"), F.col("edited_hashes"), F.col("text"), F.col("edited")).alias("near_edited"),
+        text_containment(F.col("hashes"), F.coalesce("next_hashes", "hashes"), F.col("text"), F.coalesce("next_text", "text")).alias("near_next"),
     )

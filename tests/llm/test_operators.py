@@ -163,6 +163,15 @@ def test_fingerprints_of_edited_texts(docs, none):
     assert sketches.edited_fingerprints(none).count() == 0
 
 
+def test_short_texts_are_found_in_longer_ones(spark):
+    words = [f"w{i}" for i in range(400)]
+    rows = []
+    for i in range(40):  # each short text stands in the long one that follows it
+        rows += [(2 * i + 1, " ".join(words[5 * i : 5 * i + 5 + i % 3])), (2 * i, " ".join(words))]
+    found = by_id(sketches.edited_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {found[2 * i + 1].near_next for i in range(40)} == {1.0}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, 5), (5, 5), (9, 7), (5, 7)] + [(1, k) for k in range(200, 260)]
     found = {r.id: r.component for r in components.connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
