@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscreen.llm import embedding_dedup, hidden_markov, languages, mixing, packing, simhash, sketches, token_files, toxicity, warc_archive
+from cardscreen.llm import embedding_dedup, hidden_markov, languages, mixing, packing, quality_votes, resampling, simhash, sketches, token_files, toxicity, warc_archive
 from cardscreen.llm.corpus import id_remainder, read_corpus
 from cardscreen.llm.tokens import default_tokenizer
 from cardscreen.session import scratch_path
@@ -85,3 +85,13 @@ def token_archive(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(read_corpus(spark, folder, "documents"), path, default_tokenizer())
     return token_files.read_token_files(spark, path, with_ids=False)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark texts and draw a quarter of them."""
+    return resampling.resample(read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by weighed votes of simple rules."""
+    return quality_votes.judge(read_corpus(spark, folder, "documents"))
