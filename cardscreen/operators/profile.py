@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardscreen.functions.timeparse import epoch_seconds
-from cardscreen.session import checkpoint_root
+from cardscreen.operators.pieces import PIECE_ROWS, split_busy_cards
 from cardscreen.settings import ARRIVAL_ORDER, DEFAULT_SETTINGS, GENUINE, ScreeningSettings
 
 RANKED_COLUMNS = ["card_id", "amount", "transaction_dt", "postcode", "rank"]
@@ -62,41 +62,20 @@ def _dated_genuine(history: DataFrame, settings: ScreeningSettings) -> DataFrame
     return g.where(F.col("epoch_s").isNotNull())
 
 
-def txn_recency_rank(history: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
+def txn_recency_rank(history: DataFrame, settings: ScreeningSettings = DEFAULT_SETTINGS, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Every genuine, dated history row with its rank, newest first (ties share a rank).
 
-    A row's rank is one plus the number of the card's rows at a strictly
-    later second.  A per-card window would sort a very busy card's whole
-    history in one task, so the rank is counted instead:
-
-    1. count rows per (card, second), with map-side partial aggregation;
-    2. range-partition those counts on (card, second descending), which
-       splits a busy card over several tasks, and checkpoint them;
-    3. within each partition, a running sum of the card's later counts;
-    4. per (partition, card) totals, summed over the card's earlier
-       partitions, give each piece its offset (one small row per piece);
-    5. join the ranks back to the rows on (card, second), a key that spreads
-       even a busy card evenly.
+    The rows are shuffled once, by card and piece, and ranked within the piece.  A busy
+    card has several pieces of its time; the sizes of its later pieces, one small row
+    each, are added to the ranks.
     """
-    dated = _dated_genuine(history, settings)
-    checkpoint_root(history.sparkSession)
-    seconds = (
-        dated.groupBy("card_id", "epoch_s")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .repartitionByRange(F.col("card_id"), F.col("epoch_s").desc())
-        .sortWithinPartitions(F.col("card_id"), F.col("epoch_s").desc())
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    within = Window.partitionBy("_part", "card_id").orderBy(F.col("epoch_s").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    local = seconds.withColumn("_later_here", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    pieces = seconds.groupBy("_part", "card_id").agg(F.sum("_n").alias("_piece"))
-    earlier = Window.partitionBy("card_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select("_part", "card_id", F.coalesce(F.sum("_piece").over(earlier), F.lit(0)).alias("_before"))
-    ranks = local.join(offsets, ["_part", "card_id"]).select(
-        "card_id", "epoch_s", (F.lit(1) + F.col("_before") + F.col("_later_here")).cast("int").alias("rank")
-    )
-    return dated.join(ranks, ["card_id", "epoch_s"]).select(*RANKED_COLUMNS)
+    rows = split_busy_cards(_dated_genuine(history, settings).withColumnRenamed("epoch_s", "at"), piece_rows)
+    pieces = rows.where("busy").groupBy("card_id", "piece").agg(F.count("*").alias("rows"))
+    later = F.sum("rows").over(Window.partitionBy("card_id").orderBy(F.col("piece").desc()).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = F.broadcast(pieces.select(F.col("card_id").alias("_card"), F.col("piece").alias("_piece"), later.alias("_later")))
+    ranked = rows.withColumn("rank", F.rank().over(Window.partitionBy("card_id", "piece").orderBy(F.col("at").desc())))
+    ranked = ranked.join(offsets, (F.col("card_id") == F.col("_card")) & (F.col("piece") == F.col("_piece")), "left")
+    return ranked.withColumn("rank", (F.col("rank") + F.coalesce("_later", F.lit(0))).cast("int")).select(*RANKED_COLUMNS)
 
 
 def _recent_with_epoch(history: DataFrame, settings: ScreeningSettings) -> DataFrame:
