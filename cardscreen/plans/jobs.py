@@ -17,7 +17,10 @@ from cardscreen.operators import profile as pf
 from cardscreen.operators import reports as rp
 from cardscreen.operators import rules as rl
 from cardscreen.operators.arrival import arrival_sequence
+from cardscreen.operators.card_testing import card_testing_bursts as find_bursts
 from cardscreen.operators.scoring import replay_history, score_backlog
+from cardscreen.operators.spending import limit_backtest as past_limits
+from cardscreen.operators.spending import spending_shifts
 from cardscreen.schemas import LOOKUP, LOOKUP_COLUMNS, SCORED_COLUMNS, TXN_HISTORY
 from cardscreen.session import scratch_path
 from cardscreen.settings import DEFAULT_SETTINGS, MALFORMED, ScreeningSettings
@@ -408,3 +411,26 @@ def rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def compromise_point_search(spark: SparkSession, folder: str) -> DataFrame:
     """Terminals by how many of the cards used there met fraud within the next 30 days."""
     return rp.compromise_points(history(spark, folder))
+
+
+# ---------------------------------------------------------------- spending and suspicious use
+
+
+def history_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """History entries delivered after the bulk history."""
+    return read_table(spark, folder, "history_loads")
+
+
+def spending_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """When each card spent above or below its usual level for a while."""
+    return spending_shifts(history(spark, folder))
+
+
+def limit_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated history row against the limit its card had just before it."""
+    return past_limits(history(spark, folder))
+
+
+def card_testing_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Large amounts right after several small ones on the same card, over all history."""
+    return find_bursts(history(spark, folder).unionByName(history_loads(spark, folder).select(*TXN_HISTORY.names)))

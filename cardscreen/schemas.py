@@ -25,6 +25,16 @@ TXN_MESSAGES = T.StructType(
     ]
 )
 
+#: History entries that arrive later, one file a day.
+HISTORY_LOADS = T.StructType(
+    [
+        T.StructField("entry_no", T.LongType()),
+        T.StructField("load_id", T.LongType()),
+        T.StructField("booked_ts", T.TimestampType()),
+        *TXN_HISTORY.fields,
+    ]
+)
+
 CARD_MEMBER = T.StructType(
     [
         T.StructField("card_id", T.StringType()),
@@ -52,6 +62,7 @@ ZIP_LINES = T.StructType(
 
 TABLES = {
     "txn_history": TXN_HISTORY,
+    "history_loads": HISTORY_LOADS,
     "txn_messages": TXN_MESSAGES,
     "card_member": CARD_MEMBER,
     "member_score": MEMBER_SCORE,

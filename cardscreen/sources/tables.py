@@ -17,7 +17,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table of ``folder`` (txn_history, txn_messages, card_member, member_score, zip_lines)."""
+    """One raw table of ``folder`` (txn_history, history_loads, txn_messages, card_member, member_score, zip_lines)."""
     if name not in TABLES:
         raise KeyError(f"unknown table {name!r}; known: {sorted(TABLES)}")
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
