@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions.jsoncodec import decode_txn_json
 from cardscreen.functions.timeparse import parse_txn_time
+from cardscreen.operators import areas
 from cardscreen.operators import lookup as lk
 from cardscreen.operators import profile as pf
+from cardscreen.operators import quantile_limits as ql
 from cardscreen.operators import reports as rp
 from cardscreen.operators import rules as rl
 from cardscreen.operators.arrival import arrival_sequence
@@ -434,3 +436,22 @@ def limit_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def card_testing_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Large amounts right after several small ones on the same card, over all history."""
     return find_bursts(history(spark, folder).unionByName(history_loads(spark, folder).select(*TXN_HISTORY.names)))
+
+
+def profile_quantile_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Limits from the bulk history, kept as a snapshot and refreshed with the later entries alone."""
+    work = scratch_path(spark, "quantile_limits")
+    first = lk.write_snapshot(ql.amount_sketches(history(spark, folder)), work)
+    refreshed = ql.merge_sketches(spark.read.parquet(first), ql.amount_sketches(history_loads(spark, folder)))
+    return ql.quantile_limits(spark.read.parquet(lk.write_snapshot(refreshed, work)))
+
+
+def postcode_prefix_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate positions for all used postcodes that the postcode file lacks."""
+    used = decode_txn_json(messages(spark, folder), "value", keep=[]).select("postcode")
+    return areas.fallback_positions(history(spark, folder).select("postcode").unionAll(used), coordinates(spark, folder))
+
+
+def fraud_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Areas with a higher share of recorded fraud than their surroundings, at several sizes."""
+    return areas.fraud_hot_spots(history(spark, folder), coordinates(spark, folder))
