@@ -1,15 +1,20 @@
 """Near-duplicate embeddings by cross-polytope hashing.
 
 Vectors are rotated by random signs and fast Hadamard transforms; the hash is the
-axis that the rotated vector is closest to.  Each table joins two such hashes, and
+axis that the rotated vector is closest to.  Each table joins several such hashes, and
 a vector also goes to the buckets of its second-closest axes.  Vectors that share a
 bucket are compared exactly, so hashing can only miss links, never add one.
+
+Larger collections join more hashes, so that buckets stay small and the comparisons
+grow in proportion to the vectors; more tables make up for it.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +23,13 @@ from cardscreen.llm.components import connected_components
 from cardscreen.llm.corpus import stored
 
 MIN_COSINE = 0.98
-TABLES = 4
 SEED = 17
-#: Vectors of a bucket that one task compares with each other or with as many others.
-BLOCK_ROWS = 2048
+#: Tables beyond the number of joined hashes; a pair at MIN_COSINE then shares a bucket in over 99.5 % of all cases.
+SPARE_TABLES = 2
+#: Vectors of a bucket that are compared with each other or with as many others at once.
+BLOCK_ROWS = 512
+#: Rows that wait for the end of their bucket before a batch is compared.
+BATCH_ROWS = 8192
 
 
 def _rotate(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -37,23 +45,36 @@ def _rotate(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     return x
 
 
-def bucket_keys(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
-    """Three bucket keys per table for each row: closest axes of two rotations, and either one replaced by its second-closest."""
-    width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
+def joined_hashes(vectors: int, length: int) -> int:
+    """How many hashes a table joins so that it has several buckets for each of ``vectors``."""
+    return max(2, math.ceil(math.log(4 * max(vectors, 1)) / math.log(2 * _width(length))))
+
+
+def _width(length: int) -> int:
+    return 1 << max(1, (length - 1).bit_length())
+
+
+def bucket_keys(vectors: np.ndarray, joined: int = 2) -> np.ndarray:
+    """Bucket keys of each row: for every table the closest axes of ``joined`` rotations, then each one replaced by its second-closest."""
+    width = _width(vectors.shape[1])
     padded = np.zeros((len(vectors), width))
     padded[:, : vectors.shape[1]] = vectors
     rng, rows, keys = np.random.default_rng(SEED), np.arange(len(vectors)), []
-    for table in range(tables):
-        axes = []
-        for _ in range(2):
-            rotated = _rotate(padded, rng)
-            order = np.argpartition(-np.abs(rotated), 1, axis=1)[:, :2]
-            size = np.abs(rotated[rows[:, None], order])
-            order = np.where(size[:, :1] >= size[:, 1:], order, order[:, ::-1])
-            axes.append(2 * order + (rotated[rows[:, None], order] < 0))
-        (a, b), (c, d) = axes[0].T, axes[1].T
-        keys += [(table * 2 * width + first) * 2 * width + second for first, second in ((a, c), (b, c), (a, d))]
-    return np.stack(keys, axis=1).astype(np.int64)
+    # Keys are odd multiples in 64 bits: equal axes give equal keys, others differ but for rare accidents, which cost a comparison only.
+    factors = rng.integers(1, 2**62, (joined + SPARE_TABLES, joined + 1)) * 2 + 1
+    with np.errstate(over="ignore"):
+        for table in factors:
+            first, second = np.full(len(vectors), table[-1]), []
+            for factor in table[:-1]:
+                rotated = _rotate(padded, rng)
+                order = np.argpartition(-np.abs(rotated), 1, axis=1)[:, :2]
+                size = np.abs(rotated[rows[:, None], order])
+                order = np.where(size[:, :1] >= size[:, 1:], order, order[:, ::-1])
+                axes = (2 * order + (rotated[rows[:, None], order] < 0)) * factor
+                first = first + axes[:, 0]
+                second.append(axes[:, 1] - axes[:, 0])
+            keys += [first, *(first + step for step in second)]
+    return np.stack(keys, axis=1)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -62,34 +83,81 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _compare(left: pd.DataFrame, right: pd.DataFrame, bucket: int, min_cosine: float) -> pd.DataFrame:
-    """Links between two blocks of a bucket, or within one block if both are the same.
-
-    Returns, per vector, its linked copies and the smallest id it is connected to
-    here.  A pair that shares several buckets is counted in the first one only.
+def _linked_pairs(unit: np.ndarray, place: np.ndarray, own: np.ndarray, low: np.ndarray, high: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of a batch that link: both in the same place, and in different blocks if the place is for two blocks."""
+    starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    sizes = np.diff(np.append(starts, len(place)))
+    found = []
+    for start, size in zip(starts[sizes > 32].tolist(), sizes[sizes > 32].tolist()):
+        rows = np.arange(start, start + size)
+        left, right = rows[own[rows] == low[start]], rows[own[rows] == high[start]]
+        linked = unit[left] @ unit[right].T >= min_cosine
+        i, j = np.nonzero(np.triu(linked, 1) if low[start] == high[start] else linked)
+        found.append((left[i], right[j]))
+    # Small places are compared all at once: each row with the next one, the one after it, and so on.
+    small = np.repeat(sizes <= 32, sizes)
+    for step in range(1, min(32, len(place))):
+        i = np.flatnonzero((place[step:] == place[:-step]) & small[step:])
+        if not len(i):
+            break
+        i = i[(low[i] == high[i]) | (own[i] != own[i + step])]
+        for part in np.array_split(i, len(i) // 50_000 + 1):
+            near = part[np.einsum("ij,ij->i", unit[part], unit[part + step]) >= min_cosine]
+            found.append((near, near + step))
+    return tuple(np.concatenate([np.empty(0, dtype=np.int64), *side]) for side in zip(*found)) if found else (np.empty(0, dtype=np.int64),) * 2
+
+
+def _compare(batch: pa.Table, min_cosine: float) -> pa.RecordBatch:
+    """Links within the buckets of ``batch``, which has whole buckets.
+
+    Returns, per row, its linked copies and the smallest id it is connected to here.  A
+    pair that shares several buckets is counted in the first one only.
     """
-    same = left is right
-    a = np.stack(left.embedding.to_numpy()).astype(float)
-    b = a if same else np.stack(right.embedding.to_numpy()).astype(float)
-    linked = _unit(a) @ _unit(b).T >= min_cosine
-    rows, columns = np.nonzero(np.triu(linked, 1) if same else linked)
-    keys = [bucket_keys(a), bucket_keys(b)]
-    counts = [np.zeros(len(a), dtype=np.int64), np.zeros(len(b), dtype=np.int64)]
-    copies = [left.copies.to_numpy(), right.copies.to_numpy()]
-    for start in range(0, len(rows), 50_000):
-        i, j = rows[start : start + 50_000], columns[start : start + 50_000]
-        shared = np.where((keys[0][i][:, :, None] == keys[1][j][:, None, :]).any(axis=2), keys[0][i], np.iinfo(np.int64).max)
-        first = shared.min(axis=1) == bucket
-        np.add.at(counts[0], i[first], copies[1][j[first]])
-        np.add.at(counts[1], j[first], copies[0][i[first]])
-    ids = left.id.to_numpy() if same else np.concatenate([left.id.to_numpy(), right.id.to_numpy()])
-    columns = columns if same else columns + len(a)
-    lowest, before = ids.copy(), None
-    while before is None or (lowest != before).any():
-        before = lowest.copy()
-        np.minimum.at(lowest, rows, before[columns])
-        np.minimum.at(lowest, columns, lowest[rows])
-    return pd.DataFrame({"id": ids, "links": counts[0] + counts[1] if same else np.concatenate(counts), "lowest": lowest})
+    ids, own, low, high, copies, bucket = (batch[c].to_numpy() for c in ("id", "own", "low", "high", "copies", "bucket"))
+    place, links, lowest = _places(batch), np.zeros(len(ids), dtype=np.int64), ids.copy()
+    lengths = batch["length"].to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        part = batch.take(pa.array(rows)) if len(rows) < len(ids) else batch
+        vectors, keys = (part[c].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1) for c in ("embedding", "keys"))
+        i, j = _linked_pairs(_unit(vectors.astype(float)), place[rows], own[rows], low[rows], high[rows], min_cosine)
+        for a, b in zip(np.array_split(i, len(i) // 50_000 + 1), np.array_split(j, len(j) // 50_000 + 1)):
+            shared = np.where((keys[a][:, :, None] == keys[b][:, None, :]).any(axis=2), keys[a], np.iinfo(np.int64).max)
+            first = shared.min(axis=1) == bucket[rows[a]]
+            np.add.at(links, rows[a[first]], copies[rows[b[first]]])
+            np.add.at(links, rows[b[first]], copies[rows[a[first]]])
+        i, j, before = rows[i], rows[j], None
+        while before is None or (lowest != before).any():
+            before = lowest.copy()
+            np.minimum.at(lowest, i, before[j])
+            np.minimum.at(lowest, j, lowest[i])
+    kept = np.flatnonzero((links > 0) | (lowest < ids))
+    return pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (ids, links, lowest)], ["id", "links", "lowest"])
+
+
+def _places(batch: pa.Table) -> np.ndarray:
+    """A number for each stretch of rows with the same label, length, bucket and blocks."""
+    new = np.zeros(batch.num_rows, dtype=bool)
+    for column in ("label", "length", "bucket", "low", "high"):
+        codes = batch[column].combine_chunks().dictionary_encode().indices.to_numpy()
+        new[1:] |= codes[1:] != codes[:-1]
+    return np.cumsum(new)
+
+
+def _compare_sorted(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """Compare rows that come sorted by bucket, many buckets at a time; the last one waits until it is whole."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(b.num_rows for b in waiting) >= BATCH_ROWS:
+            table = pa.Table.from_batches(waiting)
+            place = _places(table)
+            whole = int(np.searchsorted(place, place[-1]))
+            if whole:
+                yield _compare(table.slice(0, whole), min_cosine)
+            waiting = table.slice(whole).combine_chunks().to_batches()
+    if sum(b.num_rows for b in waiting):
+        yield _compare(pa.Table.from_batches(waiting), min_cosine)
 
 
 def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -99,25 +167,30 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     ``min_cosine``.  Vectors that are NULL, empty, zero or hold NULL or non-finite
     components, and those without a label, link with nothing; neither do vectors of
     different lengths.  Equal vectors are compared once and count with all copies.
+    Rows that share a vec_id each count and give their own row; an empty table gives none.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", "label")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     classes = stored(rows.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
 
-    def keyed(batches):
+    total, shortest = classes.agg(F.count("*"), F.coalesce(F.min(F.size("embedding")), F.lit(1))).first()
+    joined = joined_hashes(total, shortest)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
             for length in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == length))
-                keys = bucket_keys(np.asarray(part.column(1).flatten()).reshape(-1, length).astype(float))
-                row = pa.array(np.repeat(np.arange(len(keys)), keys.shape[1]))
-                columns = [part.column(0).take(row), pa.array(np.full(len(row), length), pa.int32()), part.column(2).take(row), pa.array(keys.ravel())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "length", "label", "bucket"])
+                keys = bucket_keys(np.asarray(part.column(1).flatten()).reshape(-1, length).astype(float), joined)
+                rows = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32), keys.ravel())
+                yield pa.RecordBatch.from_arrays([*part.columns, rows], ["id", "embedding", "label", "copies", "keys"])
 
-    label_type = dict(rows.dtypes)["label"]
+    types = dict(classes.dtypes)
+    schema = f"id long, embedding {types['embedding']}, label {types['label']}, copies long, keys array<long>"
+    vectors = stored(classes.select("id", "embedding", "label", "copies").mapInArrow(keyed, schema), "hashed-vectors")
     place = ["label", "length", "bucket"]
-    filed = stored(classes.select("id", "embedding", "label").mapInArrow(keyed, f"id long, length int, label {label_type}, bucket long").distinct(), "vector-buckets")
+    filed = vectors.select("id", "label", F.size("embedding").alias("length"), F.explode(F.array_distinct("keys")).alias("bucket"))
     shared = filed.groupBy(*place).agg(F.count("*").alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / BLOCK_ROWS)
     members = filed.join(shared, place).withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
@@ -125,16 +198,9 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = MIN_COSINE) -> Da
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     members = members.select("id", *place, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
-    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        low, high = key[-2:]
-        left = group[group.own == low]
-        right = left if low == high else group[group.own == high]
-        if left.empty or right.empty:
-            return pd.DataFrame({"id": [], "links": [], "lowest": []}).astype("int64")
-        return _compare(left, right, key[2], min_cosine)
-
-    vectors = classes.select("id", "embedding", "copies")
-    found = stored(members.join(vectors, "id").groupBy(*place, "low", "high").applyInPandas(compare, "id long, links long, lowest long"), "vector-links")
+    order = [*place, "low", "high"]
+    together = members.join(vectors.select("id", "embedding", "copies", "keys"), "id").repartition(*order).sortWithinPartitions(*order)
+    found = stored(together.mapInArrow(lambda batches: _compare_sorted(batches, min_cosine), "id long, links long, lowest long"), "vector-links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     components = connected_components(found.where("lowest < id").select(F.col("id").alias("src"), F.col("lowest").alias("dst")))
     named = classes.join(links, "id", "left").join(components, "id", "left")

@@ -212,9 +212,32 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch):
     got = np.array([found[i].n_links for i in range(len(vectors))])
     assert (got <= expected).all() and got.sum() >= 0.97 * expected.sum() and expected.sum() > 100
     assert all(found[i].n_links == 0 and found[i].kept for i in [*range(1000, 1006), 2000])
+    component = np.arange(len(vectors))
+    for _ in vectors:
+        component = np.where(linked, component, len(vectors)).min(axis=1)
+    assert sum(found[i].component_id == component[i] for i in range(len(vectors))) >= 0.97 * len(vectors)
+    assert all(found[i].kept == (found[i].component_id == i) for i in range(len(vectors)))
     assert embedding_dedup.near_duplicates(spark.createDataFrame([], schema)).count() == 0
 
 
+@pytest.mark.parametrize("collection", [10_000, 10_000_000])
+@pytest.mark.parametrize("length", [64, 300])
+def test_near_vectors_share_a_bucket_and_others_seldom_do(collection, length):
+    """Recall at the least cosine, with the number of joined hashes that collections of two sizes take."""
+    rng = np.random.default_rng(length)
+    one, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.normal(size=(2, 2000, length)))
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    near = 0.98 * one + np.sqrt(1 - 0.98**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    joined = embedding_dedup.joined_hashes(collection, length)
+    keys, near_keys = (embedding_dedup.bucket_keys(x, joined) for x in (one, near))
+
+    def share(a, b):
+        return (a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean()
+
+    assert share(keys, near_keys) >= 0.99
+    assert share(keys, np.roll(keys, 1, axis=0)) < 0.02
+
+
 def test_languages(docs, none):
     english = ["the dog looked at the moon on the mat", "you and the person sat on that", "a brown fox jumps over the dog"]
     french = ["le chien regarde la lune sur la table", "elle est dans la maison et il est ici", "les enfants sont sur la plage"]
