@@ -21,6 +21,8 @@ BUDGET_SHARE = 1.5
 MAX_REPEATS = 2
 #: Parts of the virtual time whose sums one task adds up.
 TIME_SLOTS = 16_384
+#: Steps at which the mix knows exactly how far a source's queue has come.
+SLOTS = 64
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -106,13 +108,39 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_shar
     return queue.select("doc_id", "source", "words", "row_count", "source_size", "target", copies.alias("copies"), F.col("finishes")[0].alias("first_finish"))
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: rows of ``docs``, each as often as it is taken, sorted by virtual finish time."""
-    plan = mixing_plan(docs, **options)
-    keys = ["doc_id", "source", "words"]
-    taken = plan.where("copies > 0").select(*[F.col(c).alias(f"_{c}") for c in keys], F.col("copies").alias("_copies"), F.col("first_finish").alias("_first"), F.try_divide("source_size", "target").alias("_lap"))
-    matches = [F.col("doc_id").eqNullSafe(F.col("_doc_id")), F.col("source").eqNullSafe(F.col("_source")), word_count() == F.col("_words")]
-    rows = docs.join(taken, matches[0] & matches[1] & matches[2])
-    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1)))
-    rows = rows.withColumn("_finish", F.col("_first") + F.col("_copy") * F.col("_lap"))
-    return rows.repartitionByRange("_finish").sortWithinPartitions("_finish", "doc_id").select(*docs.columns)
+def mix(docs: DataFrame, max_repeats: int = MAX_REPEATS, **options) -> DataFrame:
+    """The mix itself: rows of ``docs``, each as often as it is taken, sorted by virtual finish time.
+
+    Within a source, finish times rise with the shuffled order.  So one row for each source
+    says up to where its documents are taken once, twice and so on, and how far its queue
+    has come at SLOTS steps; each text's place follows where it is read, and texts move
+    once only, into the final order.  Between two steps, times are interpolated.
+
+    All columns keep their values, whatever their names; missing sources are a source of
+    their own, equal rows are taken alike, and an empty table gives no rows.
+    """
+    plan = mixing_plan(docs.select("doc_id", "source", "text"), max_repeats=max_repeats, **options)
+    turn = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    slot = F.least(F.floor(turn * SLOTS), F.lit(SLOTS - 1))
+    place = F.struct(F.xxhash64("doc_id").alias("turn"), "doc_id", "words")
+    last = [F.max(F.when(F.col("copies") > r, place)).alias(f"last_{r}") for r in range(max_repeats)]
+    slots = plan.withColumn("slot", slot).groupBy("source", "slot").agg(
+        F.sum(F.col("words") * F.col("row_count")).alias("served"), *[F.first(c).alias(c) for c in ("source_size", "target")], *last
+    )
+    before = F.sum("served").over(Window.partitionBy("source").orderBy("slot")) - F.col("served")
+    steps = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("before", "served")))).alias("steps")
+    ends = [F.max(f"last_{r}").alias(f"last_{r}") for r in range(max_repeats)]
+    queues = stored(slots.withColumn("before", before).groupBy("source").agg(steps, F.first("source_size").alias("source_size"), F.first("target").alias("target"), *ends), "mix-sources")
+    queues = queues.select(F.struct(*queues.columns).alias("queue"))
+
+    # The caller's columns get names that nothing else here has.
+    names = [f"column {i}" for i in range(len(docs.columns))]
+    own = docs.select(F.struct("doc_id", F.col("source").cast("string").alias("source"), word_count().alias("words"), slot.alias("slot"), turn.alias("turn")).alias("doc"), *docs.columns)
+    rows = own.toDF("doc", *names).join(queues, F.col("doc.source").eqNullSafe(F.col("queue.source")))
+    place = F.struct(F.xxhash64("doc.doc_id").alias("turn"), F.col("doc.doc_id").alias("doc_id"), F.col("doc.words").alias("words"))
+    copies = F.array_compact(F.array(*[F.when(place <= F.col(f"queue.last_{r}"), r) for r in range(max_repeats)]))
+    step = F.element_at("queue.steps", F.col("doc.slot"))
+    served = step["before"] + step["served"] * (F.col("doc.turn") * SLOTS - F.col("doc.slot"))
+    rows = rows.select(*names, "doc.doc_id", served.alias("served"), "queue.source_size", "queue.target", F.explode(copies).alias("lap"))
+    rows = rows.withColumn("finish", (F.col("served") + F.col("lap") * F.col("source_size")) / F.col("target")).select(*names, "doc_id", "finish")
+    return rows.repartitionByRange("finish", "doc_id").sortWithinPartitions("finish", "doc_id").select(*names).toDF(*docs.columns)

@@ -4,12 +4,14 @@ import base64
 import hashlib
 import itertools
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cardscreen.llm import components, embedding_dedup, hidden_markov, languages, mixing, packing, simhash, sketches, token_files, toxicity, warc_archive
+from cardscreen.llm import components, corpus, embedding_dedup, hidden_markov, languages, mixing, packing, simhash, sketches, token_files, toxicity, warc_archive
 from cardscreen.llm.tokens import default_tokenizer
 from cardscreen.session import ship_package
 
@@ -320,3 +322,46 @@ def test_pipeline_stages(spark, docs, none, tmp_path, empty):
         if name == "near_duplicates" and not empty:
             assert {r.doc_id for r in rows.collect()} == {1, 5, 6, 8}
     assert (rows.count() == 0) == empty
+
+
+def test_stages_leave_the_callers_columns_alone(spark, docs, tmp_path):
+    """Columns named like results or inner columns keep their types and values in every stage that keeps documents."""
+    folder = str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i == 8)) for i in range(1, 9)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    names = ["score", "predicted", "evidence", "lang_pred", "languages", "_row", "_copy", "_source", "part", "place", "marks", "finish", "queue", "doc"]
+    own = docs.select("doc_id", "text", "source", *[F.concat_ws(" ", F.lit(n), "doc_id").alias(n) for n in names])
+    rows = own
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        rows = corpus_pipeline.stored(stage(spark, rows, folder), f"own-{name}")
+        assert rows.dtypes == own.dtypes
+        found = rows.collect()
+        assert found
+        assert all(r[n] == f"{n} {r.doc_id}" for r in found for n in names)
+
+
+def test_rows_are_left_out_where_they_lie(spark, docs):
+    """Dropping rows of a stored table shuffles no texts, and drops exactly the given ones."""
+    rows = corpus.stored_in_parts(spark.range(100_000).repartition(3).withColumn("text", F.lit("some text")), "rows-in-parts")
+    others = rows.where("id % 7 = 0").select("part", "place")
+    kept = corpus.without_rows(rows, others)
+    assert kept.where("id % 7 = 0").count() == 0 and kept.select("id").distinct().count() == sum(i % 7 > 0 for i in range(100_000))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and ":" in line.split("Exchange")[0]]
+
+
+def test_mix_takes_what_the_plan_says_in_order(spark):
+    """Each text comes as often as planned; within a source the shuffled order is exact, over all sources nearly so."""
+    rows = [(i, f"s{i % 3}" if i % 10 else None, "w " * (i % 40)) for i in range(3000)] + [(5, "s2", "w " * 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    plan = {(r.doc_id, r.source): r for r in mixing.mixing_plan(docs).collect()}
+    mixed = mixing.mix(docs).collect()
+    taken = Counter((r.doc_id, r.source) for r in mixed)
+    assert taken == Counter({k: r.copies * r.row_count for k, r in plan.items() if r.copies})
+    seen, words, total = Counter(), 0, sum(len(r.text.split()) for r in mixed)
+    for row in mixed:
+        key = (row.doc_id, row.source)
+        exact = plan[key].first_finish + seen[key] // plan[key].row_count * plan[key].source_size / plan[key].target
+        seen[key] += 1
+        words += len(row.text.split())
+        assert abs(words / total - exact) < 0.05
