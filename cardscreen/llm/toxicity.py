@@ -27,11 +27,15 @@ from cardscreen.llm.corpus import stored, text_slices
 #: Most labelled rows that the index holds; beyond it, rows are chosen by a hash of their id.
 MAX_EXAMPLES = 20_000
 #: The vectors hold every word from this association with the labels on: chi-squared with one
-#: degree of freedom at a chance of one in ten million, as many words are tried.
-MIN_ASSOCIATION = 28.4
+#: degree of freedom at a chance of one in a thousand.  Of few examples, three toxic ones are enough.
+MIN_ASSOCIATION = 10.83
+#: Association that halves a word's weight; weaker words fade out rather than stop at a limit.
+EVIDENCE = 30.0
 #: Examples at the overall rate that each word's own rate is averaged with.
 PRIOR = 10
 NEIGHBOURS = 15
+#: Votes for the overall rate, beside those of the neighbours.
+DOUBT = 0.5
 #: Examples in a block; the search is exact for any number.
 BLOCK = 2048
 TOXIC_FROM = 0.7
@@ -104,7 +108,7 @@ class ExampleIndex:
     def score(self, text: str | None) -> tuple[float, list[int]]:
         """Chance that the text is toxic, and the ids of the examples it rests on.
 
-        Neighbours vote with their squared cosine; one more vote has the examples'
+        Neighbours vote with their squared cosine; DOUBT more votes have the examples'
         overall rate, which is also the score of a text without indexed words.
         """
         counts = Counter(self.words[w] for w in words_of(text) if w in self.words)
@@ -112,7 +116,7 @@ class ExampleIndex:
             return self.base_rate, []
         cosines, labels, ids = self.nearest(*self.vector(counts))
         votes = cosines**2
-        return float((votes @ labels + self.base_rate) / (votes.sum() + 1)), ids.tolist()
+        return float((votes @ labels + DOUBT * self.base_rate) / (votes.sum() + DOUBT)), ids.tolist()
 
 
 def build_index(counted: Iterable[tuple[int, int, dict[str, int]]], frequencies: dict[str, int], examples: int, strengths: dict[str, float] | None = None) -> ExampleIndex:
@@ -167,9 +171,9 @@ def fit(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     spread = expected * (total - F.col("all")) / max(total, 1) * (total - toxic) / max(total, 1)
     association = F.try_divide((F.col("bad") - expected) ** 2, spread)
     strong = uses.withColumn("association", association).where(F.col("association") >= MIN_ASSOCIATION)
-    found = strong.select("word", "all", "bad").collect()
+    found = strong.select("word", "all", "bad", "association").collect()
     frequencies = {row.word: row["all"] for row in found}
-    strengths = {row.word: abs(math.log((row.bad + PRIOR * toxic / total) / (row["all"] - row.bad + PRIOR * (1 - toxic / total)) * (total - toxic) / toxic)) for row in found}
+    strengths = {row.word: abs(math.log((row.bad + PRIOR * toxic / total) / (row["all"] - row.bad + PRIOR * (1 - toxic / total)) * (total - toxic) / toxic)) * row.association / (row.association + EVIDENCE) for row in found}
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "counts"):
