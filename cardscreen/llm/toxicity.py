@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,6 @@ from cardscreen.llm.corpus import stored, text_slices
 
 #: Most labelled rows that the index holds; beyond it, rows are chosen by a hash of their id.
 MAX_EXAMPLES = 20_000
-#: The vectors hold every word from this association with the labels on: chi-squared with one
-#: degree of freedom at a chance of one in a thousand.  Of few examples, three toxic ones are enough.
-MIN_ASSOCIATION = 10.83
 #: Association that halves a word's weight; weaker words fade out rather than stop at a limit.
 EVIDENCE = 30.0
 #: Examples at the overall rate that each word's own rate is averaged with.
@@ -47,6 +45,11 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+def least_association(words: int) -> float:
+    """Chi-squared (one degree of freedom) that chance alone reaches for one of so many words: words from there on are indexed."""
+    return NormalDist().inv_cdf(1 - 0.5 / max(words, 2)) ** 2
+
+
 class Postings:
     """Sparse weights by word and place, in order of the words; a word takes room only where it occurs."""
 
@@ -170,7 +173,8 @@ def fit(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     expected = F.col("all") * toxic / max(total, 1)
     spread = expected * (total - F.col("all")) / max(total, 1) * (total - toxic) / max(total, 1)
     association = F.try_divide((F.col("bad") - expected) ** 2, spread)
-    strong = uses.withColumn("association", association).where(F.col("association") >= MIN_ASSOCIATION)
+    uses = stored(uses.withColumn("association", association), "toxicity-words")
+    strong = uses.where(F.col("association") >= least_association(uses.count()))
     found = strong.select("word", "all", "bad", "association").collect()
     frequencies = {row.word: row["all"] for row in found}
     strengths = {row.word: abs(math.log((row.bad + PRIOR * toxic / total) / (row["all"] - row.bad + PRIOR * (1 - toxic / total)) * (total - toxic) / toxic)) * row.association / (row.association + EVIDENCE) for row in found}
