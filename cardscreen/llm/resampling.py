@@ -92,13 +92,18 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_head(texts: DataFrame, words: int = HEAD_WORDS, pairs: int = HEAD_PAIRS) -> Head:
-    """The most frequent words and pairs of all ``texts`` (one column)."""
+    """The frequent words and pairs of all ``texts`` (one column): those that make up over a ``words``-th or ``pairs``-th of all."""
     counted = texts.mapInArrow(_frequent, "feature binary, uses long, is_pair boolean").groupBy("is_pair", "feature").agg(F.sum("uses").alias("uses"))
     counted = stored(counted, "frequent-features")
-    order = [F.col("uses").desc(), "feature"]
-    top = [bytes(r.feature) for r in counted.where("NOT is_pair").orderBy(*order).limit(words).collect()]
+    totals = {r.is_pair: r.uses for r in counted.groupBy("is_pair").agg(F.sum("uses").alias("uses")).collect()}
+
+    def frequent(is_pair: bool, limit: int) -> list[bytes]:
+        # No more than ``limit`` features can each make up that share of all uses.
+        often = counted.where((F.col("is_pair") == is_pair) & (F.col("uses") * limit > totals.get(is_pair, 0)))
+        return sorted(bytes(r.feature) for r in often.select("feature").collect())
+
+    top, found = frequent(False, words), frequent(True, pairs)
     numbers = {word: i for i, word in enumerate(top)}
-    found = [bytes(r.feature) for r in counted.where("is_pair").orderBy(*order).limit(pairs).collect()]
     keys = {}
     for pair in found:
         first, second = pair.split(b" ")
