@@ -31,8 +31,8 @@ _TYPES = {f.name: f.dataType for f in LOOKUP.fields}
 
 # Optional lookup column naming the profile publish that last set a card's position.
 PROFILE_VERSION = "profile_version"
-#: A little over a cent: limits are rounded to cents, and rounding may fall either way.
-UCL_TOLERANCE = 0.0101
+#: Half a cent: limits are whole cents, so any smaller difference is one of binary fractions.
+UCL_TOLERANCE = 0.005
 
 
 def _typed_null(name: str) -> Column:
@@ -135,7 +135,7 @@ def changed_profiles(lookup: DataFrame, profile: DataFrame) -> DataFrame:
     """card_id, last_postcode, last_transaction_dt and ucl of the cards that publishing ``profile`` would change.
 
     A NULL in a profile keeps the lookup's value.  Limits that differ by no more
-    than ``UCL_TOLERANCE`` are equal: means may be added up in another order.
+    than ``UCL_TOLERANCE`` are equal.
     """
     base = lookup.select(F.col("card_id").alias("_card"), F.col("last_postcode").alias("_pc"), F.col("last_transaction_dt").alias("_dt"), F.col("ucl").alias("_ucl"))
     merged = profile.join(base, F.col("card_id") == F.col("_card"), "left").select(

@@ -25,7 +25,7 @@ from cardscreen.operators.spending import limit_backtest as past_limits
 from cardscreen.operators.spending import spending_shifts
 from cardscreen.schemas import LOOKUP, LOOKUP_COLUMNS, SCORED_COLUMNS, TXN_HISTORY
 from cardscreen.session import scratch_path
-from cardscreen.settings import DEFAULT_SETTINGS, MALFORMED, ScreeningSettings
+from cardscreen.settings import DEFAULT_SETTINGS, GENUINE, MALFORMED, ScreeningSettings
 from cardscreen.sinks import outputs
 from cardscreen.sources.postcodes import dedup_postcodes, parse_postcode_lines, postcode_coordinates, postcode_drift
 from cardscreen.sources.tables import read_table
@@ -389,7 +389,11 @@ def profile_delta_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh profiles with scored transactions and publish only the cards that change; returns those."""
     base = lookup_snapshot(spark, folder)
     path = scratch_path(spark, "profile_delta")
-    fresh = _profiles_with_scored(history(spark, folder), score_backlog(messages(spark, folder), base, coordinates(spark, folder)))
+    score_backlog(messages(spark, folder), base, coordinates(spark, folder)).write.parquet(f"{path}/scored")
+    rows = spark.read.parquet(f"{path}/scored")
+    # Only genuine transactions enter a profile; other cards' limits may differ by rounding alone.
+    touched = rows.where(F.col("status") == GENUINE).select("card_id").distinct()
+    fresh = _profiles_with_scored(history(spark, folder), rows).join(touched, "card_id", "left_semi")
     lk.changed_profiles(base, fresh).write.parquet(f"{path}/changed")
     changed = spark.read.parquet(f"{path}/changed")
     lk.write_snapshot(lk.upsert(base, changed, {c: c for c in changed.columns if c != "card_id"}), f"{path}/lookup")

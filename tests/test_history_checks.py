@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from cardscreen.operators import lookup as lk
 from cardscreen.operators import profile as pf
 from cardscreen.operators import reports as rp
 from cardscreen.operators.scoring import replay_history, score_backlog
-from cardscreen.schemas import TXN_HISTORY
+from cardscreen.schemas import LOOKUP, TXN_HISTORY
 
 DAY = 86_400
 
@@ -80,3 +81,9 @@ def test_scored_transactions_enter_history_and_profiles_once(spark):
     put_in = lk.upsert(lookup, changed, {c: c for c in changed.columns[1:]})
     assert changed.count() > 0 and sorted(map(str, put_in.collect())) == sorted(map(str, published.collect()))
     assert lk.changed_profiles(published, profile).count() == 0
+
+
+def test_a_limit_that_moves_by_one_cent_is_a_change(spark):
+    lookup = spark.createDataFrame([("moved", "h", 500, "1", "t", 10.01), ("same", "h", 500, "1", "t", 10.01)], LOOKUP)
+    profile = spark.createDataFrame([("moved", Decimal("10.02"), "1", "t"), ("same", Decimal("10.01"), "1", "t")], "card_id string, ucl decimal(12,2), postcode string, transaction_dt string")
+    assert [(r.card_id, r.ucl) for r in lk.changed_profiles(lookup, profile).collect()] == [("moved", 10.02)]
