@@ -18,6 +18,7 @@ from cardscreen.operators import profile as pf
 from cardscreen.operators import quantile_limits as ql
 from cardscreen.operators import reports as rp
 from cardscreen.operators import rules as rl
+from cardscreen.operators import terminals
 from cardscreen.operators.arrival import arrival_sequence
 from cardscreen.operators.card_testing import card_testing_bursts as find_bursts
 from cardscreen.operators.scoring import replay_history, score_backlog
@@ -459,3 +460,13 @@ def postcode_prefix_fallback(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
     """Areas with a higher share of recorded fraud than their surroundings, at several sizes."""
     return areas.fraud_hot_spots(history(spark, folder), coordinates(spark, folder))
+
+
+def terminal_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of terminals used by largely the same cards, such as one registered again under a new id."""
+    return terminals.terminal_overlap(history(spark, folder))
+
+
+def terminal_risk_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Terminals by fraud risk, which spreads to those that the same defrauded cards use."""
+    return terminals.terminal_risk_spread(history(spark, folder))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardscreen.functions.jsoncodec import decode_txn_json
+from cardscreen.streaming.starting import start_with_partitions
 
 MATCH_WITHIN = "3 days"
 #: How far arrival times may run out of order within one stream.
@@ -56,10 +57,16 @@ def match_history(records: DataFrame, entries: DataFrame, within: str = MATCH_WI
     return joined.select("topic", "kafka_partition", "kafka_offset", "entry_no", card_id.alias("card_id"), "status")
 
 
-def start_history_match(records: DataFrame, entries: DataFrame, output: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Write the matches of two streams to ``output``; a query started again on its checkpoint goes on where it stopped."""
+def start_history_match(
+    records: DataFrame, entries: DataFrame, output: str, checkpoint: str, available_now: bool = False, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Write the matches of two streams to ``output``; a query started again on its checkpoint goes on where it stopped.
+
+    Every micro-batch opens four stores in each of its state partitions, so a stream of
+    moderate traffic does best with a few per core.
+    """
     writer = match_history(records, entries).writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_partitions(records.sparkSession, writer.trigger(availableNow=True) if available_now else writer, state_partitions)
 
 
 def read_history_match(spark: SparkSession, output: str) -> DataFrame:

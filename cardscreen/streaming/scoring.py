@@ -54,6 +54,7 @@ from cardscreen.settings import (
 )
 from cardscreen.sinks.outputs import print_lines, write_batch_folder
 from cardscreen.sources.postcodes import broadcast_if_small
+from cardscreen.streaming.starting import start_with_partitions
 
 STATE_SCHEMA = T.StructType(
     [
@@ -351,15 +352,7 @@ def start_scoring_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    if state_partitions is None:
-        return writer.start()
-    spark = records.sparkSession
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return start_with_partitions(records.sparkSession, writer, state_partitions)
 
 
 def read_scored(spark: SparkSession, output_root: str) -> DataFrame:
