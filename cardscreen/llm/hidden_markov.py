@@ -1,8 +1,9 @@
 """A hidden Markov language model, trained by Baum-Welch and scored exactly.
 
 Words are drawn from latent states.  Each of the most frequent words has emission
-probabilities of its own; all others are emitted as classes of words with equal
-endings, and the word is then drawn from its class in proportion to its count.
+probabilities of its own, and there are more such words in larger corpora.  All others
+are emitted as classes of words with equal endings, and the word is then drawn from its
+class in proportion to its count.
 
 The vocabulary grows with the corpus, so it is never held by one task.  Each task
 numbers the words of its own chunk of documents; the chunks' words meet their corpus
@@ -12,6 +13,7 @@ a short array of symbols, over which the training passes run.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,11 +27,10 @@ from pyspark.sql import functions as F
 from cardscreen.llm.corpus import stored, text_slices
 
 STATES = 6
-PASSES = 4
-#: Words with emission probabilities of their own.
-FREQUENT_WORDS = 8000
+PASSES = 5
+#: Words with emission probabilities of their own: the square root of the number of training tokens, and no fewer than this.
+LEAST_FREQUENT_WORDS = 8000
 ENDING_CLASSES = 2000
-SYMBOLS = FREQUENT_WORDS + ENDING_CLASSES
 #: Stands behind each text; no word contains white space.
 END = "\n"
 #: Tokens that training handles as one sequence, and that a task handles at once.
@@ -37,8 +38,9 @@ STRETCH = 1024
 BATCH_TOKENS = 1 << 21
 #: Tokens after which a task begins a new chunk.
 CHUNK_TOKENS = 1 << 22
-#: Documents that the states' starting point is worked out on.
-SEED_DOCUMENTS = 512
+#: The states start as groups of this many of the most frequent words, told apart by the most frequent neighbours.
+GROUPED_WORDS = 2000
+NEIGHBOURS = 64
 
 
 @dataclass
@@ -102,25 +104,48 @@ def expected_counts(model: Model, sequences: list[np.ndarray]) -> tuple[np.ndarr
             backward[: len(ahead)] = ahead @ model.change.T
         uses[time] = forward[time] * backward
     symbols, uses = np.concatenate(steps), np.concatenate(uses)
-    emit = np.stack([np.bincount(symbols, column, SYMBOLS) for column in uses.T], axis=1)
+    emit = np.stack([np.bincount(symbols, column, len(model.emit)) for column in uses.T], axis=1)
     return uses[: len(steps[0])].sum(axis=0), change * model.change, emit
 
 
-def starting_model(sequences: list[np.ndarray], states: int = STATES) -> Model:
-    """States that begin as groups of similar documents, found by a mixture of word distributions over a few of them."""
+def neighbour_counts(sequences: list[np.ndarray]) -> np.ndarray:
+    """How often each of the GROUPED_WORDS stands before and after each neighbour; the last neighbour is any other symbol."""
+    counts = np.zeros(GROUPED_WORDS * 2 * NEIGHBOURS, dtype=np.int64)
+    flat = np.concatenate(sequences).astype(np.int64)
+    inside = np.ones(len(flat), dtype=bool)
+    inside[np.cumsum([len(s) for s in sequences]) - 1] = False
+    before, after = flat[:-1][inside[:-1]], flat[1:][inside[:-1]]
+    for side, (word, other) in enumerate(((before, after), (after, before))):
+        grouped = word < GROUPED_WORDS
+        cells = (2 * word[grouped] + side) * NEIGHBOURS + np.minimum(other[grouped], NEIGHBOURS - 1)
+        counts += np.bincount(cells, minlength=len(counts))
+    return counts
+
+
+def starting_model(neighbours: np.ndarray, uses: np.ndarray, states: int = STATES) -> Model:
+    """States that begin as groups of words with like neighbours, found by a mixture of neighbour distributions.
+
+    ``neighbours`` are the summed ``neighbour_counts``, ``uses`` those of every symbol.  Symbols outside
+    the groups begin with the same probability in every state.
+    """
     rng = np.random.default_rng(5)
-    counts = np.stack([np.bincount(s, minlength=SYMBOLS) for s in sequences]).astype(float) if sequences else np.ones((states, SYMBOLS))
+    counts = neighbours.reshape(GROUPED_WORDS, -1).astype(float)
+    counts = counts[counts.any(axis=1)] if counts.any() else np.ones((states, counts.shape[1]))
     share = rng.dirichlet(np.ones(states), len(counts))
-    seeds = rng.choice(len(counts), states, replace=len(counts) < states)
-    emit = counts[seeds].T
-    for _ in range(30):
-        overall = counts.sum(axis=0)[:, None] + 0.01
-        emit = emit + 100 * overall / overall.sum()
-        logs = counts @ np.log(emit / emit.sum(axis=0)) + np.log(share.mean(axis=0) + 1e-6)
+    likely = counts[rng.choice(len(counts), states, replace=len(counts) < states)].T
+    overall = counts.sum(axis=0)[:, None] + 0.01
+    for _ in range(50):
+        likely = likely + 100 * overall / overall.sum()
+        # Frequent words would be torn between no two groups; the square root keeps their evidence in bounds.
+        weights = counts / np.sqrt(counts.sum(axis=1, keepdims=True))
+        logs = weights @ np.log(likely / likely.sum(axis=0)) + np.log(share.mean(axis=0) + 1e-6)
         share = np.exp(logs - logs.max(axis=1, keepdims=True))
         share /= share.sum(axis=1, keepdims=True)
-        emit = counts.T @ share
-    return Model.from_counts(share.sum(axis=0), 100 * np.eye(states), emit)
+        likely = counts.T @ share
+    emit = np.repeat(uses[:, None] / states, states, axis=1)
+    grouped = np.flatnonzero(neighbours.reshape(GROUPED_WORDS, -1).any(axis=1))
+    emit[grouped] = uses[grouped, None] * share[: len(grouped)]
+    return Model.from_counts(np.ones(states), 1 + 4 * np.eye(states), emit)
 
 
 def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +193,7 @@ def _symbols(documents: pa.Table, words: pa.Table, mass: int) -> pa.Table:
     """A chunk's documents as symbols, with the figures that depend on word counts; ``mass`` is what these add up to with one more for each word and for the unseen."""
     order = np.argsort(words["place"].to_numpy())
     symbol, count, inside = (words[name].to_numpy()[order] for name in ("symbol", "count", "inside"))
-    symbol, known, base = symbol.astype(np.int16), count > 0, np.log10((count + 1) / mass)
+    symbol, known, base = symbol.astype(np.int32), count > 0, np.log10((count + 1) / mass)
     rows = []
     for doc_id, train, content in zip(*(documents[n].to_pylist() for n in ("doc_id", "train", "tokens"))):
         tokens = np.frombuffer(content, dtype=np.int32)
@@ -177,8 +202,22 @@ def _symbols(documents: pa.Table, words: pa.Table, mass: int) -> pa.Table:
     return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["doc_id", "train", "symbols", "n_tokens", "n_known", "base_score", "inside"])
 
 
-def encode(docs: DataFrame) -> tuple[DataFrame, int]:
-    """``docs`` (doc_id, text, train) as symbols, and the number of training tokens.
+def frequent_words(learned: DataFrame, most: int) -> DataFrame:
+    """The ``most`` frequent words of ``learned`` (word, count) with their rank from 0; ties go by the word.
+
+    The count that a frequent word needs is found from the number of words of each count.
+    So tasks pass on words that have it, not each its own most frequent ones.
+    """
+    by_count = learned.groupBy("count").agg(F.count("*").alias("words"))
+    higher = F.sum("words").over(Window.orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1))
+    least = by_count.withColumn("higher", F.coalesce(higher, F.lit(0))).where(F.col("higher") < most).agg(F.coalesce(F.min("count"), F.lit(0))).first()[0]
+    order = [F.desc("count"), F.col("word")]
+    found = learned.where(F.col("count") >= least).select("word", "count").orderBy(*order).limit(most)
+    return found.select("word", (F.row_number().over(Window.orderBy(*order)) - 1).alias("rank"))
+
+
+def encode(docs: DataFrame) -> tuple[DataFrame, int, int]:
+    """``docs`` (doc_id, text, train) as symbols, the number of training tokens, and that of symbols.
 
     Also gives n_tokens, n_known, base_score (every token on its own, one added to all
     counts) and inside (log10 probability of the words within their classes).
@@ -198,12 +237,12 @@ def encode(docs: DataFrame) -> tuple[DataFrame, int]:
     tokens, vocabulary = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
     # Both tables below have at most as many rows as the model has symbols.
-    top = [r.word for r in learned.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).select("word").collect()]
-    frequent = F.broadcast(docs.sparkSession.createDataFrame(list(zip(top, range(len(top)))), "word string, rank int"))
+    own = max(LEAST_FREQUENT_WORDS, math.isqrt(tokens))
+    frequent = F.broadcast(stored(frequent_words(learned, own), "frequent-words"))
     masses = learned.join(frequent, "word", "left_anti").groupBy(_ending_class(F.col("word")).alias("class")).agg(F.sum(F.col("count") + 1).alias("mass"))
     inside = F.when(F.col("rank").isNull(), F.log10((F.col("count") + 1) / (F.coalesce("mass", F.lit(0)) + 1))).otherwise(0.0)
     ranked = words.join(frequent, "word", "left").withColumn("class", _ending_class(F.col("word"))).join(F.broadcast(masses), "class", "left")
-    looked_up = ranked.select("of_chunk", "place", F.coalesce("rank", F.col("class") + FREQUENT_WORDS).alias("symbol"), "count", inside.alias("inside"))
+    looked_up = ranked.select("of_chunk", "place", F.coalesce("rank", F.col("class") + own).alias("symbol"), "count", inside.alias("inside"))
     documents = chunks.where("word IS NULL").select("chunk", "doc_id", "train", "tokens")
 
     def symbols(documents: pa.Table, words: pa.Table) -> pa.Table:
@@ -212,7 +251,7 @@ def encode(docs: DataFrame) -> tuple[DataFrame, int]:
     encoded = documents.groupBy("chunk").cogroup(looked_up.groupBy("of_chunk")).applyInArrow(
         symbols, "doc_id long, train boolean, symbols binary, n_tokens long, n_known long, base_score double, inside double"
     )
-    return stored(encoded, "symbols"), tokens
+    return stored(encoded, "symbols"), tokens, own + ENDING_CLASSES
 
 
 def _batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,25 +263,48 @@ def _batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sequences(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [np.frombuffer(s, dtype=np.int16) for s in batch.column(0).to_pylist()]
+    return [np.frombuffer(s, dtype=np.int32) for s in batch.column(0).to_pylist()]
+
+
+def _summed(rows: DataFrame, names: list[str]) -> list[tuple]:
+    """(place, sums of ``names``) for each place."""
+    return rows.groupBy("place").agg(*[F.sum(n).alias(n) for n in names]).collect()
+
+
+def _first_model(learning: DataFrame, symbols: int, states: int) -> Model:
+    """The starting model, from counts over all rows of ``learning``."""
+    size = GROUPED_WORDS * 2 * NEIGHBOURS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size + symbols, dtype=np.int64)
+        for batch in _batched(batches):
+            sequences = _sequences(batch)
+            total[:size] += neighbour_counts(sequences)
+            total[size:] += np.bincount(np.concatenate(sequences), minlength=symbols)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["place", "uses"])
+
+    total = np.zeros(size + symbols)
+    for place, uses in _summed(learning.mapInArrow(count, "place long, uses long"), ["uses"]):
+        total[place] = uses
+    return starting_model(total[:size], total[size:], states)
 
 
-def train(encoded: DataFrame, states: int = STATES, passes: int = PASSES) -> Model:
+def train(encoded: DataFrame, symbols: int, states: int = STATES, passes: int = PASSES) -> Model:
     """Baum-Welch over all training rows of ``encoded``; each pass adds up expected counts across partitions.
 
     Documents are trained on in stretches of STRETCH tokens, all of them.  Only the
-    model, whose size does not depend on the corpus, is held by the driver.
+    model is held by the driver.  It has a few numbers for each of the ``symbols``.
     """
     sc = encoded.sparkSession.sparkContext
     learning = encoded.where("train").select("symbols")
-    seeds = encoded.where("train AND n_tokens >= 20").orderBy("doc_id", "n_tokens").limit(SEED_DOCUMENTS).select("symbols").collect()
-    model = starting_model([np.frombuffer(r.symbols, dtype=np.int16) for r in seeds], states)
+    model = _first_model(learning, symbols, states)
     names = [f"state_{k}" for k in range(states)]
     for _ in range(passes):
         shared = sc.broadcast(model)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((SYMBOLS + states + 1, states))
+            total = np.zeros((symbols + states + 1, states))
             for batch in _batched(batches):
                 stretches = [s[i : i + STRETCH] for s in _sequences(batch) for i in range(0, len(s), STRETCH)]
                 start, change, emit = expected_counts(shared.value, stretches)
@@ -251,10 +313,10 @@ def train(encoded: DataFrame, states: int = STATES, passes: int = PASSES) -> Mod
             yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(c) for c in total[used].T)], ["place", *names])
 
         counted = learning.mapInArrow(count, "place int, " + ", ".join(f"{n} double" for n in names))
-        total = np.zeros((SYMBOLS + states + 1, states))
-        for row in counted.groupBy("place").agg(*[F.sum(n).alias(n) for n in names]).collect():
+        total = np.zeros((symbols + states + 1, states))
+        for row in _summed(counted, names):
             total[row[0]] = row[1:]
-        model = Model.from_counts(total[-1], total[SYMBOLS:-1], total[:SYMBOLS])
+        model = Model.from_counts(total[-1], total[symbols:-1], total[:symbols])
         shared.unpersist()
     return model
 
@@ -267,8 +329,8 @@ def score(docs: DataFrame, states: int = STATES, passes: int = PASSES) -> DataFr
     and one end per text, which is all that a NULL or empty text has.  All words that
     training has not seen share one place in their class.
     """
-    encoded, tokens = encode(docs.withColumn("train", F.coalesce("train", F.lit(False))))
-    shared = docs.sparkSession.sparkContext.broadcast(train(encoded, states, passes))
+    encoded, tokens, symbols = encode(docs.withColumn("train", F.coalesce("train", F.lit(False))))
+    shared = docs.sparkSession.sparkContext.broadcast(train(encoded, symbols, states, passes))
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batched(batches):

@@ -127,7 +127,7 @@ def test_mix_reaches_targets(spark, docs, none):
 
 def test_hidden_markov_likelihood_sums_over_all_paths():
     rng = np.random.default_rng(1)
-    model = hidden_markov.Model.from_counts(rng.random(2), rng.random((2, 2)), rng.random((hidden_markov.SYMBOLS, 2)))
+    model = hidden_markov.Model.from_counts(rng.random(2), rng.random((2, 2)), rng.random((10, 2)))
     sequences = [np.array(s) for s in ([3, 5, 3, 9], [7], [5, 5])]
     for sequence, found in zip(sequences, hidden_markov.log_likelihoods(model, sequences)):
         total = 0
