@@ -23,12 +23,14 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardscreen.llm.corpus import text_slices
+from cardscreen.llm.corpus import SLICE_BYTES, text_slices
 from cardscreen.llm.tokens import encoder
 
 END_ID = 2
 SKIPPABLE_MAGIC, TABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 WITH_CHECKSUMS = 0x80
+#: Documents that a reading task handles at once, unless they are long.
+SLICE_DOCUMENTS = 10_000
 
 _MANIFEST = "file string, first_doc_id long, documents long, tokens long"
 
@@ -90,6 +92,16 @@ class TokenFileReader:
         valid = np.unpackbits(np.frombuffer(index[8 * n :], dtype=np.uint8), count=n).astype(bool)
         self.doc_ids = pa.array(np.frombuffer(index[: 8 * n], dtype="<i8"), mask=~valid)
 
+    def slices(self) -> Iterator[tuple[int, int]]:
+        """First and last position (exclusive) of stretches of documents that hold about SLICE_BYTES of ids at most."""
+        ends = np.cumsum(self.sizes, dtype=np.int64)
+        first = 0
+        while first < len(ends):
+            last = int(np.searchsorted(ends, ends[first] - int(self.sizes[first]) + SLICE_BYTES, side="right"))
+            last = min(max(last, first + 1), first + SLICE_DOCUMENTS)
+            yield first, last
+            first = last
+
     def read(self, position: int) -> bytes:
         """The ids of the document at ``position``; fails if their checksum does not hold."""
         self.file.seek(int(self.offsets[position]))
@@ -147,9 +159,9 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
             for file, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with fs.open_input_file(f"{root}/{file}") as opened:
                     reader = TokenFileReader(opened)
-                    for first in range(0, len(reader.doc_ids), 1000):
-                        doc_ids = reader.doc_ids.slice(first, 1000)
-                        contents = [reader.read(first + i) for i in range(len(doc_ids))]
+                    for first, last in reader.slices():
+                        doc_ids = reader.doc_ids.slice(first, last - first)
+                        contents = [reader.read(position) for position in range(first, last)]
                         counts = np.array([len(c) // 4 for c in contents])
                         starts = start + np.cumsum(counts) - counts
                         start += int(counts.sum())

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CRLF = "\r\n"
+#: What the WARC standard calls a record that only names an earlier one with the same payload.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEX_BASE32, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -47,7 +49,7 @@ def _record_header(date: str) -> Column:
         _field("WARC-Date", F.lit(date)),
         _field("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20")),
         _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
-        F.when(revisit, _field("WARC-Refers-To", _urn(F.col("first_id")))).otherwise(""),
+        F.when(revisit, F.concat(_field("WARC-Refers-To", _urn(F.col("first_id"))), _field("WARC-Profile", F.lit(SAME_PAYLOAD)))).otherwise(""),
         _field("Content-Type", F.lit("application/http; msgtype=response")),
         _field("Content-Length", length.cast("string")),
         F.lit(CRLF),
@@ -61,14 +63,16 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     The payload is the html in UTF-8; NULL is empty.  Of equal payloads the
     record with the smallest page_id is a response and the others are revisits
     of it; rows that repeat that page_id are responses too.  Payloads that share
-    a SHA-256 are compared byte for byte, and a difference fails the job.
+    a SHA-256 must share their length and SHA-1 too, or the job fails.  No pages
+    make an archive without records.
     """
     spark = pages.sparkSession
     payload = F.coalesce(F.encode(F.col("html").cast("string"), "UTF-8"), F.lit(b""))
     records = pages.select("page_id", F.col("url").cast("string"), payload.alias("payload"))
     records = records.withColumn("payload_key", F.sha2("payload", 256))
-    distinct = records.groupBy("payload_key").agg(F.min("payload").alias("payload"), F.max("payload").alias("other"), F.min("page_id").alias("first_id"))
-    same = F.when(F.col("payload") == F.col("other"), F.col("payload")).otherwise(F.raise_error("two payloads share a digest").cast("binary"))
+    also = F.struct(F.octet_length("payload"), F.sha1("payload"))
+    distinct = records.groupBy("payload_key").agg(F.min("payload").alias("payload"), F.min(also).alias("least"), F.max(also).alias("most"), F.min("page_id").alias("first_id"))
+    same = F.when(F.col("least") == F.col("most"), F.col("payload")).otherwise(F.raise_error("two payloads share a digest").cast("binary"))
     distinct.select("payload_key", "first_id", same.alias("payload")).write.parquet(f"{path}/payloads")
 
     firsts = spark.read.parquet(f"{path}/payloads").select("payload_key", "first_id")
@@ -80,17 +84,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archive with its full payload, revisits included.
 
     Returns page_id, header, payload, payload_bytes, payload_digest,
-    record_type and refers_to.  Payload figures are worked out once for each
-    distinct payload, after its bytes have been checked against their SHA-256.
+    record_type and refers_to.  The payload's bytes are checked against their SHA-256,
+    and its length and SHA-1 against those that each record's header states; a
+    difference fails the job.
     """
     payloads = spark.read.parquet(f"{path}/payloads")
     intact = F.when(F.sha2("payload", 256) == F.col("payload_key"), F.col("payload")).otherwise(F.raise_error("a payload is damaged").cast("binary"))
-    payloads = payloads.select("payload_key", intact.alias("payload")).select(
-        "payload_key", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest")
-    )
+    payloads = payloads.select("payload_key", intact.alias("bytes")).withColumn("payload_digest", base32_sha1(F.col("bytes")))
+    stated = [F.regexp_extract("header", pattern, 1) for pattern in (r"\r\nWARC-Payload-Digest: sha1:(\w+)\r\n", r"\r\nContent-Length: (\d+)\r\n\r\n$")]
+    matches = (stated[0] == F.col("payload_digest")) & (stated[1] == F.octet_length("bytes").cast("string"))
+    payload = F.when(matches, F.col("bytes")).otherwise(F.raise_error("a header does not describe its payload").cast("binary"))
     refers_to = F.regexp_extract("header", r"\r\nWARC-Refers-To: <urn:page:(-?\d+)>\r\n", 1)
-    return spark.read.parquet(f"{path}/headers").join(payloads, "payload_key").select(
-        "page_id", "header", "payload", "payload_bytes", "payload_digest",
+    records = spark.read.parquet(f"{path}/headers").join(payloads, "payload_key").withColumn("payload", payload)
+    return records.select(
+        "page_id", "header", "payload", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest",
         F.regexp_extract("header", r"\r\nWARC-Type: (\w+)\r\n", 1).alias("record_type"),
         F.when(refers_to != "", refers_to).cast("long").alias("refers_to"),
     )

@@ -86,6 +86,25 @@ def test_damaged_frame_is_noticed(tmp_path):
         reader.read(0)
 
 
+def test_archive_notices_headers_that_do_not_fit(spark, tmp_path):
+    warc_archive.write_archive(spark.createDataFrame([(1, "u", "page")], "page_id long, url string, html string"), f"{tmp_path}/a")
+    headers = spark.read.parquet(f"{tmp_path}/a/headers").toPandas()
+    headers["header"] = headers["header"].str.replace("Content-Length: 4\r\n\r\n", "Content-Length: 5\r\n\r\n")
+    spark.createDataFrame(headers).write.parquet(f"{tmp_path}/b/headers")
+    spark.read.parquet(f"{tmp_path}/a/payloads").write.parquet(f"{tmp_path}/b/payloads")
+    with pytest.raises(Exception, match="does not describe its payload"):
+        warc_archive.read_archive(spark, f"{tmp_path}/b").select("payload_bytes").collect()
+
+
+def test_token_files_are_read_in_slices_of_bounded_size(tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "SLICE_BYTES", 40)
+    writer = token_files.TokenFileWriter(pa.OSFile(str(tmp_path / "f"), "wb"))
+    for doc_id, count in enumerate([3, 4, 3, 100, 1, 1, 9]):
+        writer.add(doc_id, bytes(4 * count))
+    writer.close()
+    assert list(token_files.TokenFileReader(pa.OSFile(str(tmp_path / "f"), "rb")).slices()) == [(0, 3), (3, 4), (4, 6), (6, 7)]
+
+
 def test_archive_gives_back_every_record(spark, docs, tmp_path):
     pages = [(3, "http://a/", "<p>é</p>"), (1, "http://b/", "<p>é</p>"), (2, None, None), (5, "http://c/\n", ""), (4, "x", "<p>z</p>")]
     warc_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/a")
@@ -102,6 +121,7 @@ def test_archive_gives_back_every_record(spark, docs, tmp_path):
         length = int(header.rpartition(b"Content-Length: ")[2])
         assert header.startswith(b"WARC/1.1\r\n") and rest[length : length + 4] == b"\r\n\r\n"
         content = rest[length + 4 :]
+    assert all(("WARC-Profile: http" in r.header) == (r.record_type == "revisit") for r in rows.values())
     warc_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{tmp_path}/b")
     assert warc_archive.read_archive(spark, f"{tmp_path}/b").count() == 0
 
