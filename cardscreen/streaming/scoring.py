@@ -297,7 +297,8 @@ class BatchFanOut:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
+            # Counting scores all partitions side by side; a look for the first row would score one of them alone.
+            if not batch.count():
                 return
             write_batch_folder(batch, f"{self.output_root}/json", batch_id)
             batch.write.mode("overwrite").parquet(f"{self.output_root}/scored/batch_id={batch_id}")
