@@ -52,7 +52,7 @@ from cardscreen.functions.geo import KM_PER_DEGREE
 from cardscreen.functions.timeparse import epoch_seconds
 from cardscreen.operators.rules import decode_messages
 from cardscreen.schemas import LOOKUP_COLUMNS, TXN_FIELDS
-from cardscreen.session import checkpoint_root, ship_package
+from cardscreen.session import checkpoint_root, partitioned, ship_package
 from cardscreen.settings import (
     BAD_TIMESTAMP,
     DEFAULT_SETTINGS,
@@ -447,15 +447,16 @@ def fold_in_arrival_order(union: DataFrame, settings: ScreeningSettings = DEFAUL
     """Scored messages of a ``fold_input`` frame.
 
     Messages and lookup rows are range-partitioned and checkpointed together
-    (one shuffle); the frame is persisted while the range partitioner samples
-    it, so decoding runs once.
+    (one shuffle); the frame is persisted while it is counted and the range
+    partitioner samples it, so decoding runs once.  Large tables get more chunks,
+    not larger ones.
     """
     spark = union.sparkSession
     checkpoint_root(spark)
     upstream = union.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ranged = (
-            upstream.repartitionByRange(*SORT_COLUMNS)
+            partitioned(upstream, upstream.count(), SORT_COLUMNS, by_range=True)
             .sortWithinPartitions(*SORT_COLUMNS)
             .withColumn("_chunk", F.spark_partition_id())
             .checkpoint(eager=True)

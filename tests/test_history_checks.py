@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 import fixtures
+from cardscreen import session
 from cardscreen.functions.timeparse import epoch_seconds
 from cardscreen.operators import lookup as lk
 from cardscreen.operators import profile as pf
@@ -87,3 +88,12 @@ def test_a_limit_that_moves_by_one_cent_is_a_change(spark):
     lookup = spark.createDataFrame([("moved", "h", 500, "1", "t", 10.01), ("same", "h", 500, "1", "t", 10.01)], LOOKUP)
     profile = spark.createDataFrame([("moved", Decimal("10.02"), "1", "t"), ("same", Decimal("10.01"), "1", "t")], "card_id string, ucl decimal(12,2), postcode string, transaction_dt string")
     assert [(r.card_id, r.ucl) for r in lk.changed_profiles(lookup, profile).collect()] == [("moved", 10.02)]
+
+
+def test_large_tables_are_scored_in_more_chunks(spark, monkeypatch):
+    messages, lookup, coords = fixtures.scoring_inputs(spark)
+    expected = score_backlog(messages, lookup, coords)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 3)
+    found = score_backlog(messages, lookup, coords)
+    assert found.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
