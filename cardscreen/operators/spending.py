@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardscreen.functions.timeparse import epoch_seconds
 from cardscreen.operators.pieces import PIECE_ROWS, split_busy_cards
 from cardscreen.operators.profile import is_genuine, ucl_column
+from cardscreen.session import partitioned
 from cardscreen.settings import DEFAULT_SETTINGS, ScreeningSettings
 
 #: What a row on the other side of the level takes off a sum, and the sum that makes a shift.
@@ -91,7 +92,7 @@ def limit_backtest(history: DataFrame, settings: ScreeningSettings = DEFAULT_SET
     rows = rows.unionByName(_before_pieces(rows, settings.max_rank), allowMissingColumns=True)
 
     # One shuffle of the rows: a card's seconds stay where its piece is.
-    seconds = rows.repartition(*PIECE).groupBy(*PIECE, "at").agg(
+    seconds = partitioned(rows, history.count(), PIECE).groupBy(*PIECE, "at").agg(
         F.collect_list(F.when(~F.col("earlier"), F.struct(*columns[1:]))).alias("rows"),
         F.sum(F.col("counts").cast("long")).alias("n"),
         F.collect_list(F.when(F.col("counts"), F.col("amount"))).alias("amounts"),

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from cardscreen import session
 from cardscreen.operators import profile as pf
 from cardscreen.operators.pieces import split_busy_cards
 from cardscreen.operators.spending import limit_backtest, spending_shifts
@@ -122,3 +123,13 @@ def test_empty_history(spark):
     nothing = spark.createDataFrame([], TXN_HISTORY)
     assert spending_shifts(nothing).collect() == []
     assert limit_backtest(nothing).collect() == []
+
+
+def test_past_limits_of_a_large_history_take_more_tasks(spark, monkeypatch):
+    history = spark.createDataFrame(made_up_history(3, 500), TXN_HISTORY)
+    expected = limit_backtest(history).collect()
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    found = limit_backtest(history)
+    tasks = -(-history.count() // 20)
+    assert tasks > 8 and f", {tasks}), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected))
