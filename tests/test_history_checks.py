@@ -90,6 +90,13 @@ def test_a_limit_that_moves_by_one_cent_is_a_change(spark):
     assert [(r.card_id, r.ucl) for r in lk.changed_profiles(lookup, profile).collect()] == [("moved", 10.02)]
 
 
+def test_appending_moves_the_history_once(spark):
+    history = spark.createDataFrame([("card", None, 1, None, None, None, "x")], TXN_HISTORY)
+    messages, lookup, coords = fixtures.scoring_inputs(spark)
+    plan = pf.append_scored(history, score_backlog(messages, lookup, coords))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_large_tables_are_scored_in_more_chunks(spark, monkeypatch):
     messages, lookup, coords = fixtures.scoring_inputs(spark)
     expected = score_backlog(messages, lookup, coords)
