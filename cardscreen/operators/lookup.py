@@ -31,6 +31,10 @@ _TYPES = {f.name: f.dataType for f in LOOKUP.fields}
 
 # Optional lookup column naming the profile publish that last set a card's position.
 PROFILE_VERSION = "profile_version"
+
+# Column that spreads cards over the groups in which a scoring stream keeps their positions.
+CARD_GROUP = "card_id_group"
+CARD_GROUPS = 1024
 #: Half a cent: limits are whole cents, so any smaller difference is one of binary fractions.
 UCL_TOLERANCE = 0.005
 
@@ -243,19 +247,25 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType = LOOKUP)
     return spark.read.schema(schema).parquet(path)
 
 
+def card_group() -> Column:
+    """The group, of CARD_GROUPS, whose state holds the card's position in a scoring stream."""
+    return F.pmod(F.hash("card_id"), F.lit(CARD_GROUPS))
+
+
 def write_bucketed_lookup(df: DataFrame, name: str, location: str, buckets: int) -> DataFrame:
-    """Write a lookup snapshot as table ``name`` bucketed and sorted by card_id; return the table.
+    """Write a lookup snapshot as table ``name`` bucketed and sorted by its cards' groups; return the table.
 
     A scoring stream whose state has ``buckets`` partitions joins such a
-    table without shuffling it: only the stream is shuffled, once, by card.
+    table without shuffling it: only the stream is shuffled, once, by card group.
     Give every snapshot its own name and location; an earlier table of the
     same name is dropped from the catalog first (its files stay).
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     (
-        df.write.bucketBy(buckets, "card_id")
-        .sortBy("card_id")
+        df.withColumn(CARD_GROUP, card_group())
+        .write.bucketBy(buckets, CARD_GROUP)
+        .sortBy(CARD_GROUP, "card_id")
         .format("parquet")
         .option("path", location)
         .saveAsTable(name)

@@ -58,13 +58,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return decode_txn_json(messages, "value", keep=RECORD_META)
 
 
-def enrich(decoded: DataFrame, lookup: DataFrame) -> DataFrame:
+def enrich(decoded: DataFrame, lookup: DataFrame, on: str | list[str] = "card_id") -> DataFrame:
     """Attach each transaction's lookup record (NULLs for unknown or NULL card ids).
 
     Lookup columns beyond the standard ones (such as a profile version) ride along.
     """
     rec = lookup.select(*LOOKUP_COLUMNS, *[c for c in lookup.columns if c not in LOOKUP_COLUMNS])
-    return decoded.join(rec, "card_id", "left")
+    return decoded.join(rec, on, "left")
 
 
 def add_coordinates(enriched: DataFrame, coordinates: DataFrame) -> DataFrame:

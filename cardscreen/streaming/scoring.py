@@ -3,19 +3,23 @@
 The streaming plan mirrors the batch one.  Records are decoded and joined
 with the static lookup and postcode dimension (stream-static joins); every
 case that does not depend on the position is decided by column
-expressions.  Rows are then grouped by card and folded by
-``applyInPandasWithState`` (decided rows only pass through): within a
-micro-batch a card's rows are sorted
-by arrival order, the fold starts from the card's state (or, for a card
-seen for the first time, from the lookup), and the final position is
+expressions.  Rows are then folded by ``applyInPandasWithState`` (decided
+rows only pass through): within a micro-batch rows are taken in arrival
+order, each card starts from its position in the state (or, for a card
+seen for the first time, from the lookup), and its final position is
 stored back.  State never expires, because a card that fell back to a
 stale lookup seed would be scored against the wrong position.  Late rows
 are never dropped: there is no watermark, and order is arrival order, not
 event time.
 
-A card's group holds only its rows of one micro-batch, so the work per
+Spark calls the fold once for each group of a micro-batch, and that call costs
+far more than a row.  Cards therefore share CARD_GROUPS groups by a hash of
+their id, and a group's state holds the positions of its cards: the number of
+calls does not grow with that of cards.
+
+A group holds only its rows of one micro-batch, so the work per
 group is bounded by the trigger size (``maxOffsetsPerTrigger`` for Kafka,
-``maxFilesPerTrigger`` for files), not by the card's total activity.
+``maxFilesPerTrigger`` for files), not by the cards' total activity.
 
 ``foreachBatch`` scores each micro-batch once and fans it out: JSON lines
 into ``<output>/batch_id=<n>``, console lines, the scored rows for
@@ -26,7 +30,6 @@ so a micro-batch retried after a failure leaves one copy.
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,7 +40,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
-from cardscreen.operators.lookup import PROFILE_VERSION
+from cardscreen.operators.lookup import CARD_GROUP, PROFILE_VERSION, card_group
 from cardscreen.operators.rules import add_coordinates, add_times, decode_messages, enrich, position_free_reason
 from cardscreen.operators.scoring import SCORED_INTERNAL, SCORED_SCHEMA, STATUS_OF, seed_position, step
 from cardscreen.schemas import LOOKUP_COLUMNS, SCORED_COLUMNS
@@ -56,22 +59,14 @@ from cardscreen.streaming.starting import start_with_partitions
 from cardscreen.sinks.outputs import print_lines, write_batch_folder
 from cardscreen.sources.postcodes import broadcast_if_small
 
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("usable", T.BooleanType()),
-        T.StructField("lat", T.DoubleType()),
-        T.StructField("lon", T.DoubleType()),
-        T.StructField("epoch_s", T.LongType()),
-        T.StructField("postcode", T.StringType()),
-        T.StructField("transaction_dt", T.StringType()),
-        T.StructField("profile_version", T.StringType()),
-    ]
-)
+# JSON text: each card's position (as in ``scoring.seed_position``) and the profile version it was seeded with.
+STATE_SCHEMA = T.StructType([T.StructField("positions", T.StringType())])
 
 # The fold's input and output per record travel as JSON text: a grouped
 # pandas function pays per column and per group, so three narrow text
 # columns in and two out cost far less than a dozen typed ones.
 _ROW_FIELDS = [
+    "card_id",
     "_ts_us",
     "topic",
     "kafka_partition",
@@ -139,18 +134,10 @@ _PASS_SCHEMA = T.StructType(
 )
 _SEED_FIELDS = ["prev_lat", "prev_lon", "last_epoch_s", "last_postcode", "last_transaction_dt"]
 
-# Records without a card id are grouped by stretches of this many offsets.
+# Records without a card id get a stand-in for each stretch of this many offsets.
 CARDLESS_OFFSETS = 1000
 
 
-def _value(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v
-
-
 def _fold_group(settings: ScreeningSettings):
     max_speed = float(settings.max_speed_kmps)
     mod60 = settings.elapsed_mode == "mod60"
@@ -179,16 +166,18 @@ def _fold_group(settings: ScreeningSettings):
             fold_rows,
             key=lambda i: (rows[i]["_ts_us"], rows[i]["topic"], rows[i]["kafka_partition"], rows[i]["kafka_offset"]),
         )
-        first = rows[order[0]]
-        version = first.get("_version")
-        if state.exists and (version is None or state.get[6] == version):
-            s = state.get
-            position = (bool(s[0]), _value(s[1]), _value(s[2]), None if _value(s[3]) is None else int(s[3]), s[4], s[5])
-        else:
-            # A new card, or a card whose profile was republished since its state was seeded.
-            position = seed_position(*(first.get(f) for f in _SEED_FIELDS))
+        stored = loads(state.get[0]) if state.exists else {}
+        current = {}
         for i in order:
             r = rows[i]
+            card = r["card_id"]
+            if card not in current:
+                version, known = r["_version"], stored.get(card)
+                if known is None or (version is not None and known[1] != version):
+                    # A new card, or a card whose profile was republished since its state was seeded.
+                    known = [seed_position(*(r[f] for f in _SEED_FIELDS))]
+                current[card] = (known[0], version)
+            position, version = current[card]
             prev_pc, prev_dt = position[4], position[5]
             epoch = r["epoch_s"]
             reason, km, gap, advances = step(position, r["lat"], r["lon"], epoch, max_speed, mod60)
@@ -203,8 +192,8 @@ def _fold_group(settings: ScreeningSettings):
                 }
             )
             if advances:
-                position = (True, r["lat"], r["lon"], epoch, r["postcode"], r["transaction_dt"])
-        state.update(position + (version,))
+                current[card] = ((True, r["lat"], r["lon"], epoch, r["postcode"], r["transaction_dt"]), version)
+        state.update((dumps(stored | current),))
         yield pd.DataFrame({"_pass": passes, "_out": outs})
 
     return run
@@ -244,27 +233,31 @@ def score_stream(
 ) -> DataFrame:
     """Streaming scored rows (internal columns) of a stream of broker records.
 
-    One stateful operator, grouped by card, sees every record once, so the
-    source is read and decoded once per batch.  Rows decided without the
-    position pass straight through their card's group; records without a
-    card id spread over many groups that hold no state.  Grouping by the join key
-    itself lets a shuffle join with a large lookup and the state operator
-    share one partitioning of the stream.
+    One stateful operator, grouped by a hash of the card id, sees every record
+    once, so the source is read and decoded once per batch.  Rows decided without
+    the position pass straight through their card's group; records without a
+    card id spread over the groups and leave no state.  The lookup is joined on the
+    same group and the card id, so that a shuffle join with a large lookup and the
+    state operator share one partitioning of the stream (start_scoring_stream lets
+    Spark partition a join by one of its keys).
     """
     ship_package(records.sparkSession)
     if PROFILE_VERSION in lookup.columns:
         lookup = lookup.withColumn("_version", F.col(PROFILE_VERSION).cast("string"))
     else:
         lookup = lookup.withColumn("_version", F.lit(None).cast("string"))
-    enriched = enrich(_with_group_keys(decode_messages(records)), lookup.select(*LOOKUP_COLUMNS, "_version"))
+    if CARD_GROUP not in lookup.columns:
+        lookup = lookup.withColumn(CARD_GROUP, card_group())
+    keyed = _with_group_keys(decode_messages(records)).withColumn(CARD_GROUP, card_group()).repartition(CARD_GROUP)
+    enriched = enrich(keyed, lookup.select(*LOOKUP_COLUMNS, CARD_GROUP, "_version"), [CARD_GROUP, "card_id"])
     screen = add_times(add_coordinates(enriched, coordinates), settings)
     pre = screen.withColumn("_pre", position_free_reason(settings))
     grouped_in = pre.withColumn("_ts_us", F.unix_micros("kafka_ts")).select(
-        "card_id",
+        CARD_GROUP,
         F.to_json(F.struct(*[F.col(c) for c in _ROW_FIELDS]), {"ignoreNullFields": "false"}).alias("_row"),
         F.to_json(F.struct(*[_pass_field(c) for c in _PASS_FIELDS]), {"ignoreNullFields": "false"}).alias("_pass"),
     )
-    folded = grouped_in.groupBy("card_id").applyInPandasWithState(
+    folded = grouped_in.groupBy(CARD_GROUP).applyInPandasWithState(
         _fold_group(settings), _GROUP_OUTPUT, STATE_SCHEMA, "append", "NoTimeout"
     )
     unpacked = folded.select(F.from_json("_pass", _PASS_SCHEMA).alias("_p"), F.from_json("_out", _OUT_SCHEMA).alias("_o"))
@@ -339,7 +332,7 @@ def start_scoring_stream(
     if cache_static:
         # The postcode dimension is bounded and derived (parsed and deduplicated),
         # so it is kept, and broadcast once its row count is known: a broadcast
-        # join keeps the stream partitioned by card for the state operator.  The lookup stays a file scan: small lookups are
+        # join keeps the stream partitioned for the state operator.  The lookup stays a file scan: small lookups are
         # broadcast anyway, and for a large one Spark can prune the scan with a
         # runtime filter built from each micro-batch's card ids.
         coordinates = broadcast_if_small(coordinates.persist(StorageLevel.MEMORY_AND_DISK))
@@ -353,7 +346,7 @@ def start_scoring_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return start_with_partitions(records.sparkSession, writer, state_partitions)
+    return start_with_partitions(records.sparkSession, writer, state_partitions, {"spark.sql.requireAllClusterKeysForCoPartition": "false"})
 
 
 def read_scored(spark: SparkSession, output_root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 import fixtures
-from cardscreen.operators.lookup import advance_lookup, card_last_seen, write_snapshot
+from cardscreen.operators.lookup import CARD_GROUPS, advance_lookup, card_last_seen, write_snapshot
 from cardscreen.operators.rules import decode_messages
 from cardscreen.operators.scoring import score_backlog
 from cardscreen.schemas import LOOKUP, SCORED_COLUMNS, TXN_MESSAGES
@@ -87,6 +87,28 @@ def test_restart_resumes_state(spark, tmp_path):
     assert _rows(read_scored_view(spark, str(tmp_path / "replay"))) == _rows(score_backlog(messages, lookup, coords))
 
 
+def test_cards_share_state_groups(spark, tmp_path):
+    """3,000 made-up cards with two records each: far fewer calls of the fold, and each card keeps its own position."""
+    value = F.to_json(F.struct(
+        F.col("card").alias("card_id"), F.lit("1").alias("member_id"), F.lit(1).alias("amount"), F.lit("1").alias("pos_id"),
+        F.when((F.col("id") >= 3000) & (F.col("id") % 2 == 0), "10003").otherwise("10001").alias("postcode"),
+        F.when(F.col("id") < 3000, "10-01-2024 12:00:00").otherwise("10-01-2024 12:00:10").alias("transaction_dt"),
+    ))
+    cards = spark.range(6000).withColumn("card", (900000000000000 + F.col("id") % 3000).cast("string"))
+    messages = cards.select(
+        F.lit("pos-txn").alias("topic"), F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+        F.timestamp_seconds(1704888000 + F.col("id")).alias("kafka_ts"), F.col("card").alias("msg_key"), value.alias("value"),
+    )
+    lookup = cards.where("id < 3000").select(F.col("card").alias("card_id"), F.lit("1").alias("holder_id"), F.lit(500).alias("score"))
+    lookup = spark.createDataFrame([], LOOKUP).unionByName(lookup, allowMissingColumns=True)
+    coords = spark.createDataFrame([("10001", 40.0, -75.0), ("10003", 10.0, -75.0)], "postcode string, lat double, lon double")
+    _stage(messages, str(tmp_path / "in"), 2)
+    query = _run(spark, str(tmp_path / "in"), lookup, coords, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= CARD_GROUPS
+    reasons = {(r["reason"], r["count"]) for r in read_scored(spark, str(tmp_path / "out")).groupBy("reason").count().collect()}
+    assert reasons == {("no_history", 3000), ("ok", 1500), ("speed", 1500)}
+
+
 def test_published_positions(spark, tmp_path):
     messages, lookup, coords = fixtures.scoring_inputs(spark)
     base = write_snapshot(lookup, str(tmp_path / "lookup"))
