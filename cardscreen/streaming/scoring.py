@@ -30,6 +30,7 @@ so a micro-batch retried after a failure leaves one copy.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -41,20 +42,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState
 
 from cardscreen.operators.lookup import CARD_GROUP, PROFILE_VERSION, card_group
-from cardscreen.operators.rules import add_coordinates, add_times, decode_messages, enrich, position_free_reason
-from cardscreen.operators.scoring import SCORED_INTERNAL, SCORED_SCHEMA, STATUS_OF, seed_position, step
+from cardscreen.operators.rules import add_coordinates, add_times, decode_messages, enrich, position_free_reason, status_of
+from cardscreen.operators.scoring import SCORED_INTERNAL, SCORED_SCHEMA, seed_position, step
 from cardscreen.schemas import LOOKUP_COLUMNS, SCORED_COLUMNS
 from cardscreen.session import ship_package
-from cardscreen.settings import (
-    BAD_TIMESTAMP,
-    DEFAULT_SETTINGS,
-    LOW_SCORE,
-    MALFORMED,
-    MISSING_SCORE,
-    UNKNOWN_CARD,
-    UNKNOWN_POSTCODE,
-    ScreeningSettings,
-)
+from cardscreen.settings import DEFAULT_SETTINGS, ScreeningSettings
 from cardscreen.streaming.starting import start_with_partitions
 from cardscreen.sinks.outputs import print_lines, write_batch_folder
 from cardscreen.sources.postcodes import broadcast_if_small
@@ -62,139 +54,64 @@ from cardscreen.sources.postcodes import broadcast_if_small
 # JSON text: each card's position (as in ``scoring.seed_position``) and the profile version it was seeded with.
 STATE_SCHEMA = T.StructType([T.StructField("positions", T.StringType())])
 
-# The fold's input and output per record travel as JSON text: a grouped
-# pandas function pays per column and per group, so three narrow text
-# columns in and two out cost far less than a dozen typed ones.
-_ROW_FIELDS = [
-    "card_id",
-    "_ts_us",
-    "topic",
-    "kafka_partition",
-    "kafka_offset",
-    "_pre",
-    "lat",
-    "lon",
-    "epoch_s",
-    "postcode",
-    "transaction_dt",
-    "prev_lat",
-    "prev_lon",
-    "last_epoch_s",
-    "last_postcode",
-    "last_transaction_dt",
-    "_version",
-]
-
-_GROUP_OUTPUT = T.StructType([T.StructField("_pass", T.StringType()), T.StructField("_out", T.StringType())])
-
-_OUT_SCHEMA = T.StructType(
-    [
-        T.StructField("status", T.StringType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("prev_postcode", T.StringType()),
-        T.StructField("prev_transaction_dt", T.StringType()),
-        T.StructField("km", T.DoubleType()),
-        T.StructField("elapsed_s", T.LongType()),
-    ]
-)
-
-# Fields that ride through the fold as one JSON text: pandas conversion
-# costs per column and per group, and a 64-bit amount stays exact in text.
-_PASS_FIELDS = [
-    "topic",
-    "kafka_partition",
-    "kafka_offset",
-    "kafka_ts",
-    "card_id",
-    "member_id",
-    "amount",
-    "pos_id",
-    "postcode",
-    "transaction_dt",
-    "ucl",
-    "last_postcode",
-    "last_transaction_dt",
-]
-_PASS_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("kafka_partition", T.IntegerType()),
-        T.StructField("kafka_offset", T.LongType()),
-        T.StructField("kafka_ts_us", T.LongType()),
-        T.StructField("card_id", T.StringType()),
-        T.StructField("member_id", T.StringType()),
-        T.StructField("amount", T.LongType()),
-        T.StructField("pos_id", T.StringType()),
-        T.StructField("postcode", T.StringType()),
-        T.StructField("transaction_dt", T.StringType()),
-        T.StructField("ucl", T.DoubleType()),
-        T.StructField("last_postcode", T.StringType()),
-        T.StructField("last_transaction_dt", T.StringType()),
-    ]
-)
+# Columns that leave the fold as they came.  A 64-bit amount travels as text: next to
+# NULLs pandas would turn it into a double.
+_KEPT = "topic string, kafka_partition int, kafka_offset long, kafka_ts_us long, card_id string, member_id string, amount string, pos_id string, postcode string, transaction_dt string, ucl double"
+_KEPT_FIELDS = [field.split()[0] for field in _KEPT.split(", ")]
+_GROUP_OUTPUT = f"{_KEPT}, reason string, prev_postcode string, prev_transaction_dt string, km double, elapsed_s double"
 _SEED_FIELDS = ["prev_lat", "prev_lon", "last_epoch_s", "last_postcode", "last_transaction_dt"]
+_FOLD_FIELDS = [*_KEPT_FIELDS, "_pre", "lat", "lon", "epoch_s", *_SEED_FIELDS, "_version"]
 
 # Records without a card id get a stand-in for each stretch of this many offsets.
 CARDLESS_OFFSETS = 1000
 
 
+def _known(number: float) -> float | None:
+    """pandas writes a missing number as NaN."""
+    return None if number != number else number
+
+
 def _fold_group(settings: ScreeningSettings):
     max_speed = float(settings.max_speed_kmps)
     mod60 = settings.elapsed_mode == "mod60"
-    dumps = json.dumps
-    loads = json.loads
 
     def run(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        passes = []
-        rows = []
-        for pdf in pdfs:
-            passes.extend(pdf["_pass"].tolist())
-            rows.extend(loads(r) for r in pdf["_row"].tolist())
-        if not rows:
+        pieces = [pdf for pdf in pdfs if len(pdf)]
+        if not pieces:
             return
-        outs = [None] * len(rows)
-        fold_rows = [i for i, r in enumerate(rows) if r["_pre"] is None]
-        for i, r in enumerate(rows):
-            if r["_pre"] is not None:
-                # Decided without the position: passes through, moves nothing.
-                outs[i] = dumps({"status": STATUS_OF[r["_pre"]], "reason": r["_pre"]})
-        if not fold_rows:
-            yield pd.DataFrame({"_pass": passes, "_out": outs})
-            return
-        # Arrival order: broker time, then topic (by code point), partition and offset.
-        order = sorted(
-            fold_rows,
-            key=lambda i: (rows[i]["_ts_us"], rows[i]["topic"], rows[i]["kafka_partition"], rows[i]["kafka_offset"]),
-        )
-        stored = loads(state.get[0]) if state.exists else {}
-        current = {}
-        for i in order:
-            r = rows[i]
-            card = r["card_id"]
-            if card not in current:
-                version, known = r["_version"], stored.get(card)
-                if known is None or (version is not None and known[1] != version):
-                    # A new card, or a card whose profile was republished since its state was seeded.
-                    known = [seed_position(*(r[f] for f in _SEED_FIELDS))]
-                current[card] = (known[0], version)
-            position, version = current[card]
-            prev_pc, prev_dt = position[4], position[5]
-            epoch = r["epoch_s"]
-            reason, km, gap, advances = step(position, r["lat"], r["lon"], epoch, max_speed, mod60)
-            outs[i] = dumps(
-                {
-                    "status": STATUS_OF[reason],
-                    "reason": reason,
-                    "prev_postcode": prev_pc,
-                    "prev_transaction_dt": prev_dt,
-                    "km": km,
-                    "elapsed_s": gap,
-                }
+        rows = pieces[0] if len(pieces) == 1 else pd.concat(pieces, ignore_index=True)
+        # Rows decided without the position pass through and move nothing.
+        reasons, prev_postcodes, prev_times = (rows[c].tolist() for c in ("_pre", "last_postcode", "last_transaction_dt"))
+        kms, gaps = [math.nan] * len(rows), [math.nan] * len(rows)
+        undecided = [i for i, reason in enumerate(reasons) if reason is None]
+        if undecided:
+            # Arrival order: broker time, then topic (by code point), partition and offset.
+            arrival = list(zip(*(rows[c].tolist() for c in ("kafka_ts_us", "topic", "kafka_partition", "kafka_offset"))))
+            undecided.sort(key=arrival.__getitem__)
+            cards, versions, lats, lons, epochs, postcodes, times = (
+                rows[c].tolist() for c in ("card_id", "_version", "lat", "lon", "epoch_s", "postcode", "transaction_dt")
             )
-            if advances:
-                current[card] = ((True, r["lat"], r["lon"], epoch, r["postcode"], r["transaction_dt"]), version)
-        state.update((dumps(stored | current),))
-        yield pd.DataFrame({"_pass": passes, "_out": outs})
+            seeds = list(zip(*(rows[c].tolist() for c in _SEED_FIELDS)))
+            stored = json.loads(state.get[0]) if state.exists else {}
+            current = {}
+            for i in undecided:
+                card = cards[i]
+                if card not in current:
+                    version, known = versions[i], stored.get(card)
+                    if known is None or (version is not None and known[1] != version):
+                        # A new card, or a card whose profile was republished since its state was seeded.
+                        lat, lon, epoch, postcode, time = seeds[i]
+                        known = [seed_position(_known(lat), _known(lon), _known(epoch), postcode, time)]
+                    current[card] = (known[0], version)
+                position, version = current[card]
+                prev_postcodes[i], prev_times[i] = position[4], position[5]
+                reasons[i], km, gap, advances = step(position, lats[i], lons[i], epochs[i], max_speed, mod60)
+                if km is not None:
+                    kms[i], gaps[i] = km, gap
+                if advances:
+                    current[card] = ((True, lats[i], lons[i], epochs[i], postcodes[i], times[i]), version)
+            state.update((json.dumps(stored | current),))
+        yield rows[_KEPT_FIELDS].assign(reason=reasons, prev_postcode=prev_postcodes, prev_transaction_dt=prev_times, km=kms, elapsed_s=gaps)
 
     return run
 
@@ -210,21 +127,6 @@ def _with_group_keys(decoded: DataFrame) -> DataFrame:
     return marked.withColumn("malformed", F.col("malformed") | F.col("_cardless")).withColumn("card_id", F.coalesce("card_id", stand_in))
 
 
-def _pass_field(name: str) -> F.Column:
-    # Broker time travels as microseconds: JSON timestamps keep only milliseconds.
-    if name == "kafka_ts":
-        return F.unix_micros("kafka_ts").alias("kafka_ts_us")
-    if name == "card_id":
-        return F.when(~F.col("_cardless"), F.col("card_id")).alias("card_id")
-    return F.col(name)
-
-
-def _unpacked(name: str) -> F.Column:
-    if name == "kafka_ts":
-        return F.timestamp_micros(F.col("_p.kafka_ts_us")).alias("kafka_ts")
-    return F.col(f"_p.{name}").alias(name)
-
-
 def score_stream(
     records: DataFrame,
     lookup: DataFrame,
@@ -252,25 +154,24 @@ def score_stream(
     enriched = enrich(keyed, lookup.select(*LOOKUP_COLUMNS, CARD_GROUP, "_version"), [CARD_GROUP, "card_id"])
     screen = add_times(add_coordinates(enriched, coordinates), settings)
     pre = screen.withColumn("_pre", position_free_reason(settings))
-    grouped_in = pre.withColumn("_ts_us", F.unix_micros("kafka_ts")).select(
-        CARD_GROUP,
-        F.to_json(F.struct(*[F.col(c) for c in _ROW_FIELDS]), {"ignoreNullFields": "false"}).alias("_row"),
-        F.to_json(F.struct(*[_pass_field(c) for c in _PASS_FIELDS]), {"ignoreNullFields": "false"}).alias("_pass"),
-    )
+    typed = {
+        "kafka_ts_us": F.unix_micros("kafka_ts"),
+        "card_id": F.when(~F.col("_cardless"), F.col("card_id")),
+        "amount": F.col("amount").cast("string"),
+        "epoch_s": F.col("epoch_s").cast("double"),
+        "last_epoch_s": F.col("last_epoch_s").cast("double"),
+    }
+    grouped_in = pre.select(CARD_GROUP, *[typed.get(c, F.col(c)).alias(c) for c in _FOLD_FIELDS])
     folded = grouped_in.groupBy(CARD_GROUP).applyInPandasWithState(
         _fold_group(settings), _GROUP_OUTPUT, STATE_SCHEMA, "append", "NoTimeout"
     )
-    unpacked = folded.select(F.from_json("_pass", _PASS_SCHEMA).alias("_p"), F.from_json("_out", _OUT_SCHEMA).alias("_o"))
-    decided = F.col("_o.reason").isin(MALFORMED, UNKNOWN_CARD, MISSING_SCORE, LOW_SCORE, UNKNOWN_POSTCODE, BAD_TIMESTAMP)
-    return unpacked.select(
-        *[_unpacked(c) for c in SCORED_INTERNAL if c in _PASS_FIELDS],
-        F.col("_o.status").alias("status"),
-        F.col("_o.reason").alias("reason"),
-        F.when(decided, F.col("_p.last_postcode")).otherwise(F.col("_o.prev_postcode")).alias("prev_postcode"),
-        F.when(decided, F.col("_p.last_transaction_dt")).otherwise(F.col("_o.prev_transaction_dt")).alias("prev_transaction_dt"),
-        F.col("_o.km").alias("km"),
-        F.col("_o.elapsed_s").alias("elapsed_s"),
-    ).select(*SCORED_INTERNAL)
+    unpacked = {
+        "kafka_ts": F.timestamp_micros("kafka_ts_us"),
+        "amount": F.col("amount").cast("long"),
+        "status": status_of(F.col("reason")),
+        "elapsed_s": F.col("elapsed_s").cast("long"),
+    }
+    return folded.select(*[unpacked.get(c, F.col(c)).alias(c) for c in SCORED_INTERNAL])
 
 
 class BatchFanOut:

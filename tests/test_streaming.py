@@ -13,7 +13,7 @@ from cardscreen.schemas import LOOKUP, SCORED_COLUMNS, TXN_MESSAGES
 from cardscreen.sinks.outputs import read_batch_folders
 from cardscreen.sources.messages import read_record_stream
 from cardscreen.streaming.positions import PositionPublisher
-from cardscreen.streaming.scoring import CARDLESS_OFFSETS, _with_group_keys, read_scored, read_scored_view, start_scoring_stream
+from cardscreen.streaming.scoring import CARDLESS_OFFSETS, _with_group_keys, read_scored, read_scored_view, score_stream, start_scoring_stream
 
 
 def _stage(messages, folder, parts, start=0):
@@ -73,6 +73,23 @@ def test_records_without_card_spread_over_groups(spark, tmp_path):
     assert sorted(map(str, streamed.drop("km").collect())) == sorted(map(str, batch.select(streamed.columns).drop("km").collect()))
 
 
+def test_records_keep_their_types_through_the_state(spark, tmp_path):
+    """No record is turned into text for the state function, and a long amount next to an empty one stays exact."""
+    messages, lookup, coords = fixtures.scoring_inputs(spark)
+    card = lookup.where("holder_id IS NOT NULL").first()["card_id"]
+    # Made-up records, the first with an amount that no double holds.
+    amounts = [2**53 + 1, None]
+    values = [json.dumps({"card_id": card, "member_id": "1", "amount": a, "pos_id": "1", "postcode": "10001", "transaction_dt": "10-01-2024 12:00:00"}) for a in amounts]
+    when = messages.first()["kafka_ts"]
+    records = spark.createDataFrame([("pos-txn", 0, 10_000 + i, when, None, v) for i, v in enumerate(values)], TXN_MESSAGES)
+    _stage(records, str(tmp_path / "in"), 1)
+    stream = read_record_stream(spark, str(tmp_path / "in" / "part-*" / "*.parquet"), TXN_MESSAGES, 1)
+    assert "to_json" not in score_stream(stream, lookup, coords)._jdf.queryExecution().analyzed().toString()
+    _run(spark, str(tmp_path / "in"), lookup, coords, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    scored = read_scored(spark, str(tmp_path / "out")).orderBy("kafka_offset").collect()
+    assert [r["amount"] for r in scored] == amounts
+
+
 def test_restart_resumes_state(spark, tmp_path):
     messages, lookup, coords = fixtures.scoring_inputs(spark)
     cut = messages.agg(F.percentile_approx("kafka_offset", 0.5)).first()[0]
