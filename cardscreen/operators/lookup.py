@@ -33,8 +33,9 @@ _TYPES = {f.name: f.dataType for f in LOOKUP.fields}
 PROFILE_VERSION = "profile_version"
 
 # Column that spreads cards over the groups in which a scoring stream keeps their positions.
+# Each group costs a call per micro-batch, about as long as a thousand records take.
 CARD_GROUP = "card_id_group"
-CARD_GROUPS = 1024
+CARD_GROUPS = 256
 #: Half a cent: limits are whole cents, so any smaller difference is one of binary fractions.
 UCL_TOLERANCE = 0.005
 

@@ -121,7 +121,7 @@ def test_cards_share_state_groups(spark, tmp_path):
     coords = spark.createDataFrame([("10001", 40.0, -75.0), ("10003", 10.0, -75.0)], "postcode string, lat double, lon double")
     _stage(messages, str(tmp_path / "in"), 2)
     query = _run(spark, str(tmp_path / "in"), lookup, coords, str(tmp_path / "out"), str(tmp_path / "ckpt"))
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= CARD_GROUPS
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= CARD_GROUPS <= 256
     reasons = {(r["reason"], r["count"]) for r in read_scored(spark, str(tmp_path / "out")).groupBy("reason").count().collect()}
     assert reasons == {("no_history", 3000), ("ok", 1500), ("speed", 1500)}
 
