@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +32,17 @@ def json_lines(scored: DataFrame) -> DataFrame:
     return scored.select(*KEY_COLUMNS, encode_txn_json().alias("json"))
 
 
-def _print_partition(rows) -> None:
-    for row in rows:
-        print(row[0])
+def _print_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            # One write for all lines, so that tasks printing side by side do not break each other's.
+            sys.stdout.write("\n".join(batch.column(0).to_pylist()) + "\n")
+        yield batch.slice(0, 0)
 
 
 def print_lines(scored: DataFrame) -> None:
     """Print one console line per scored transaction, on the executors that hold them."""
-    scored.select(console_line().alias("line")).foreachPartition(_print_partition)
+    scored.select(console_line().alias("line")).mapInArrow(_print_batches, "line string").write.format("noop").mode("overwrite").save()
 
 
 def write_batch_folder(scored: DataFrame, output_root: str, batch_id: int) -> str:
