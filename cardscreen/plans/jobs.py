@@ -63,10 +63,12 @@ def coordinates(spark: SparkSession, folder: str) -> DataFrame:
     return postcode_coordinates(read_table(spark, folder, "zip_lines"))
 
 
-def assembled_lookup(spark: SparkSession, folder: str, settings: ScreeningSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The card lookup built from the card master, card scores and profiles of the history."""
+def assembled_lookup(spark: SparkSession, folder: str, settings: ScreeningSettings = DEFAULT_SETTINGS, profile: DataFrame | None = None) -> DataFrame:
+    """The card lookup built from the card master, card scores and profiles of the history, or ``profile`` if it is at hand."""
     c = cards(spark, folder)
-    return lk.assemble_lookup(c, lk.card_score_join(c, scores(spark, folder)), pf.card_profile(history(spark, folder), settings))
+    if profile is None:
+        profile = pf.card_profile(history(spark, folder), settings)
+    return lk.assemble_lookup(c, lk.card_score_join(c, scores(spark, folder)), profile)
 
 
 def lookup_snapshot(spark: SparkSession, folder: str) -> DataFrame:
